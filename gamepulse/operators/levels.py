@@ -29,7 +29,8 @@ def _attempt_events(events: DataFrame, min_level: int | None) -> DataFrame:
     return rows
 
 
-def _finish(grouped: DataFrame, keys: list[str]) -> DataFrame:
+def with_lose_rate(grouped: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop groups without a start and add the unclamped rate and its rounded percent."""
     return grouped.where(F.col("level_starts") > 0).select(
         *keys,
         "level_starts",
@@ -68,7 +69,7 @@ def lose_rate_by_level(events: DataFrame, devices: DataFrame, min_level: int | N
         F.sum("starts").cast("long").alias("level_starts"),
         F.sum("fails").cast("long").alias("level_fails"),
     )
-    return _finish(grouped, ["level", "country"])
+    return with_lose_rate(grouped, ["level", "country"])
 
 
 def lose_rate_by_level_pooled(events: DataFrame, min_level: int | None = None) -> DataFrame:
@@ -81,4 +82,4 @@ def lose_rate_by_level_pooled(events: DataFrame, min_level: int | None = None) -
             F.count_if(event_is(LEVEL_FAILED)).alias("level_fails"),
         )
     )
-    return _finish(grouped, ["level"])
+    return with_lose_rate(grouped, ["level"])

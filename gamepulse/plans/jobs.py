@@ -20,6 +20,7 @@ from gamepulse.sinks import csv_export, storage
 from gamepulse.sinks import tables as table_sinks
 from gamepulse.sources import saved, schemas
 from gamepulse.sources.tables import Tables
+from gamepulse.streaming import marts as streaming_marts
 
 # The dashboard's mart names and the files its exports write.
 RETENTION_MART = "retention_by_country"
@@ -394,3 +395,40 @@ def devices_calendar_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     target = f"{output_dir(spark, 'devices_calendar_merge')}/devices"
     return table_sinks.replace_table(calendar.merge_calendars(t.devices, t.game_events), target)
+
+
+# Streams ---------------------------------------------------------------------
+
+
+def _run_stream(spark: SparkSession, job: str, start) -> DataFrame:
+    out = output_dir(spark, job)
+    query = start(f"{out}/checkpoint", f"{out}/published")
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return streaming_marts.published(spark, f"{out}/published")
+
+
+def lose_rate_by_level_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    events = streaming_marts.event_source(spark, tables_dir)
+    return _run_stream(
+        spark, "lose_rate_by_level_stream", lambda ck, pub: streaming_marts.lose_rate_stream(events, t.devices, ck, pub)
+    )
+
+
+def session_duration_by_number_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    events = streaming_marts.event_source(spark, tables_dir)
+    return _run_stream(
+        spark,
+        "session_duration_by_number_stream",
+        lambda ck, pub: streaming_marts.session_duration_stream(events, t.devices, ck, pub),
+    )
+
+
+def cohort_retention_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    devices = streaming_marts.devices_source(spark, tables_dir)
+    return _run_stream(
+        spark, "cohort_retention_stream", lambda ck, pub: streaming_marts.retention_stream(devices, ck, pub)
+    )

@@ -128,15 +128,14 @@ def clean_events_path(out_dir: str) -> str:
     return f"{out_dir}/events_by_reason/reason={maintenance.VALID}"
 
 
-class SpanStore:
-    """A stored session-span table, one committed version per applied event batch.
-
-    Batch ``n`` is merged into version ``n - 1`` and written as version ``n``
-    in a fresh attempt folder; it counts as applied once that attempt carries
-    Spark's ``_SUCCESS`` marker. Rerunning after a stop therefore skips
-    applied batches and redoes only the interrupted one, so no batch is lost
-    or applied twice, and each version is read back from storage, which keeps
-    the lineage short.
+class BatchVersions:
+    """A table kept as one committed version per batch number.
+
+    Version ``n`` is written into a fresh attempt folder under ``batch=n`` and
+    counts as committed once Spark's ``_SUCCESS`` marker is there. Writing an
+    already committed version is a no-op, so replaying a batch after a restart
+    neither duplicates nor changes anything, and nothing is ever deleted.
+    Readers take the highest committed version.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -144,39 +143,69 @@ class SpanStore:
         self.root = root.rstrip("/")
 
     def _batch_dir(self, n: int) -> str:
-        return f"{self.root}/batch={n:08d}"
+        return f"{self.root}/batch={n:010d}"
 
-    def _committed(self, n: int) -> str | None:
+    def committed(self, n: int) -> str | None:
         d = self._batch_dir(n)
         for name in sorted(storage.list_names(self.spark, d)):
             if storage.exists(self.spark, f"{d}/{name}/_SUCCESS"):
                 return f"{d}/{name}"
         return None
 
+    def numbers(self) -> list[int]:
+        """Batch numbers with a committed version, ascending."""
+        found = []
+        for name in storage.list_names(self.spark, self.root):
+            if name.startswith("batch=") and self.committed(int(name[len("batch="):])) is not None:
+                found.append(int(name[len("batch="):]))
+        return sorted(found)
+
+    def latest(self) -> DataFrame | None:
+        nums = self.numbers()
+        return None if not nums else self.spark.read.parquet(self.committed(nums[-1]))
+
+    def write(self, n: int, df: DataFrame) -> bool:
+        """Commit ``df`` as version ``n``; False when that version was already committed."""
+        if self.committed(n) is not None:
+            return False
+        df.write.mode("errorifexists").parquet(f"{self._batch_dir(n)}/attempt={uuid.uuid4().hex}")
+        return True
+
+
+class SpanStore:
+    """A stored session-span table that event batches are merged into, one version per batch.
+
+    Batch ``n`` is merged into version ``n - 1`` and committed as version
+    ``n``. Rerunning after a stop skips batches already committed and redoes
+    only the interrupted one, so no batch is lost or applied twice. Each
+    version is read back from storage, which keeps the lineage short.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.versions = BatchVersions(spark, root)
+
     def applied_batches(self) -> int:
-        """Number of batches applied so far (versions 0 .. n-1 are committed)."""
         n = 0
-        while self._committed(n) is not None:
+        while self.versions.committed(n) is not None:
             n += 1
         return n
 
     def current(self) -> DataFrame | None:
         n = self.applied_batches()
-        return None if n == 0 else self.spark.read.parquet(self._committed(n - 1))
+        return None if n == 0 else self.spark.read.parquet(self.versions.committed(n - 1))
 
     def apply(self, n: int, batch_events: DataFrame) -> bool:
         """Merge batch ``n``; returns False when it was already applied."""
-        if self._committed(n) is not None:
+        if self.versions.committed(n) is not None:
             return False
         previous = None
         if n > 0:
-            prev_path = self._committed(n - 1)
+            prev_path = self.versions.committed(n - 1)
             if prev_path is None:
                 raise ValueError(f"batch {n - 1} must be applied before batch {n}")
             previous = self.spark.read.parquet(prev_path)
-        merged = merge_session_spans(previous, batch_events)
-        merged.write.mode("errorifexists").parquet(f"{self._batch_dir(n)}/attempt={uuid.uuid4().hex}")
-        return True
+        return self.versions.write(n, merge_session_spans(previous, batch_events))
 
     def apply_all(self, batches: Iterable[DataFrame]) -> DataFrame:
         for n, batch in enumerate(batches):
