@@ -68,9 +68,16 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def copy_over(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy one file onto ``dst``, replacing its content if it exists, and drop the source."""
+    """Copy one file onto ``dst``, replacing its content if it exists, and drop the source.
+
+    On a local disk the copy goes through the raw file system, so no ``.crc``
+    checksum file appears next to the exported file.
+    """
     sp, sfs = _path(spark, src)
     dp, dfs = _path(spark, dst)
+    checksummed = _jvm(spark).org.apache.hadoop.fs.ChecksumFileSystem
+    if checksummed._java_lang_class.isInstance(dfs):
+        dfs = dfs.getRawFileSystem()
     ok = _jvm(spark).org.apache.hadoop.fs.FileUtil.copy(sfs, sp, dfs, dp, True, True, _hadoop_conf(spark))
     if not ok:
         raise OSError(f"could not copy {src} to {dst}")
