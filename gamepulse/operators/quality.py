@@ -22,7 +22,6 @@ from gamepulse.functions.columns import (
     LEVEL_FAILED,
     LEVEL_STARTED,
     active_on_day,
-    event_is,
     is_missing_country,
     is_placeholder_country,
     normalized_country,
@@ -84,17 +83,22 @@ def reconcile_retention(mart: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def recount_lose_rate(events: DataFrame, devices: DataFrame) -> DataFrame:
-    """Starts and failures per (level, country) straight from raw event rows joined to players.
+    """Starts and failures per (level, country), recounted along a second path.
 
-    Deliberately a different path from the mart (no per-player pre-aggregate),
-    so that the two can be compared.
+    Rows are counted per (player, level, event name), joined to the players,
+    and only then spread into start and failure columns - a different route
+    from the mart's conditional counts. Counting per player first also keeps
+    the hot test device from reaching the join as raw rows.
     """
-    rows = events.where(F.col("event").isin(LEVEL_STARTED, LEVEL_FAILED)).join(
-        devices.select("device_id", "country"), "device_id", "left"
+    per_name = (
+        events.where(F.col("event").isin(LEVEL_STARTED, LEVEL_FAILED))
+        .groupBy("device_id", "level", "event")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(devices.select("device_id", "country"), "device_id", "left")
     )
-    counts = rows.groupBy(F.col("level"), normalized_country().alias("country")).agg(
-        F.count_if(event_is(LEVEL_STARTED)).alias("recount_starts"),
-        F.count_if(event_is(LEVEL_FAILED)).alias("recount_fails"),
+    counts = per_name.groupBy(F.col("level"), normalized_country().alias("country")).agg(
+        F.coalesce(F.sum(F.when(F.col("event") == LEVEL_STARTED, F.col("_n"))), F.lit(0)).cast("long").alias("recount_starts"),
+        F.coalesce(F.sum(F.when(F.col("event") == LEVEL_FAILED, F.col("_n"))), F.lit(0)).cast("long").alias("recount_fails"),
     )
     counts = counts.where(F.col("recount_starts") > 0)
     return counts.withColumn("recount_rate", ratio("recount_fails", "recount_starts"))
