@@ -67,3 +67,29 @@ def gameplay_funnel(devices: DataFrame, events: DataFrame) -> DataFrame:
         percent("players", "installs").alias("percent_of_installs"),
     )
     return out
+
+
+def level_churn(devices: DataFrame, events: DataFrame) -> DataFrame:
+    """Where installed players stop: players per country by their furthest completed level.
+
+    ``furthest_level`` is the highest level >= 1 with a 'level_completed' row
+    for the player, 0 when none; players without any event count at 0.
+    ``percent_of_players`` is relative to the country's installs. Completions
+    are reduced to one maximum per player before meeting the player table.
+    """
+    furthest = (
+        events.where((F.col("event") == F.lit(LEVEL_COMPLETED)) & (F.col("level") >= 1))
+        .groupBy("device_id")
+        .agg(F.max("level").alias("_furthest"))
+    )
+    players = devices.select("device_id", normalized_country().alias("country")).join(furthest, "device_id", "left")
+    counts = players.groupBy("country", F.coalesce("_furthest", F.lit(0)).alias("furthest_level")).agg(
+        F.count(F.lit(1)).alias("players")
+    )
+    installs = counts.groupBy("country").agg(F.sum("players").alias("_installs"))
+    return counts.join(installs, "country").select(
+        "country",
+        F.col("furthest_level").cast("int").alias("furthest_level"),
+        "players",
+        percent("players", "_installs").alias("percent_of_players"),
+    )

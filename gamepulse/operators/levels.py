@@ -19,7 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamepulse.functions.columns import LEVEL_FAILED, LEVEL_STARTED, event_is, normalized_country, percent, ratio
+from gamepulse.functions.columns import (
+    LEVEL_COMPLETED,
+    LEVEL_FAILED,
+    LEVEL_STARTED,
+    event_is,
+    normalized_country,
+    percent,
+    ratio,
+)
 
 
 def _attempt_events(events: DataFrame, min_level: int | None) -> DataFrame:
@@ -83,3 +91,23 @@ def lose_rate_by_level_pooled(events: DataFrame, min_level: int | None = None) -
         )
     )
     return with_lose_rate(grouped, ["level"])
+
+
+def level_time_spent(events: DataFrame, max_sec: float = 3600.0) -> DataFrame:
+    """Seconds spent per attempt on each level, from ``param1`` of completions and failures.
+
+    A duration is usable when it lies in (0, ``max_sec``]; NULL, zero,
+    negative and absurdly large values are counted in ``invalid_rows`` and
+    left out of the means. A NULL level is its own row.
+    """
+    sec = F.col("param1")
+    valid = sec.isNotNull() & (sec > 0) & (sec <= F.lit(max_sec))
+    done, failed = event_is(LEVEL_COMPLETED), event_is(LEVEL_FAILED)
+    rows = events.where(F.col("event").isin(LEVEL_COMPLETED, LEVEL_FAILED))
+    return rows.groupBy("level").agg(
+        F.count_if(done & valid).alias("completions"),
+        F.avg(F.when(done & valid, sec)).alias("avg_complete_sec"),
+        F.count_if(failed & valid).alias("fails"),
+        F.avg(F.when(failed & valid, sec)).alias("avg_fail_sec"),
+        F.count_if(~valid).alias("invalid_rows"),
+    )

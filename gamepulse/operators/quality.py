@@ -162,13 +162,24 @@ def reconcile_lose_rate_group(
     The level filter reaches the event scan. A side lacking the group shows
     NULLs, and its flags are false unless both sides lack it.
     """
-    spark = mart.sparkSession
-    key = spark.range(1).select(F.lit(level).cast("int").alias("level"), F.lit(country).alias("country"))
     in_group = (F.col("level") == F.lit(level)) & (F.col("country") == F.lit(country))
     mart_side = _lose_rate_mart_side(mart).where(in_group)
     recount = recount_lose_rate(events.where(F.col("level") == F.lit(level)), devices).where(in_group)
-    j = key.join(mart_side, ["level", "country"], "left").join(recount, ["level", "country"], "left")
-    return _lose_rate_comparison(j, tol, absent_ok=True)
+    # Keys are unique, so each side holds at most one row; its values travel as
+    # one struct-valued scalar subquery (NULL when the side lacks the group).
+    m = mart_side.select(F.max(F.struct("mart_starts", "mart_fails", "mart_rate"))).scalar()
+    r = recount.select(F.max(F.struct("recount_starts", "recount_fails", "recount_rate"))).scalar()
+    one = mart.sparkSession.range(1).select(
+        F.lit(level).cast("int").alias("level"),
+        F.lit(country).alias("country"),
+        m["mart_starts"].alias("mart_starts"),
+        m["mart_fails"].alias("mart_fails"),
+        m["mart_rate"].alias("mart_rate"),
+        r["recount_starts"].alias("recount_starts"),
+        r["recount_fails"].alias("recount_fails"),
+        r["recount_rate"].alias("recount_rate"),
+    )
+    return _lose_rate_comparison(one, tol, absent_ok=True)
 
 
 def reconcile_session_duration(

@@ -113,6 +113,15 @@ def gameplay_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnel.gameplay_funnel(t.devices, t.game_events)
 
 
+def level_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return funnel.level_churn(t.devices, t.game_events)
+
+
+def level_time_spent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return levels.level_time_spent(Tables(spark, tables_dir).game_events)
+
+
 # Dashboard -------------------------------------------------------------------
 
 
