@@ -1,22 +1,25 @@
 """Keep the three marts current while input files keep arriving.
 
 Each stream watches a folder for new Parquet files (``pathGlobFilter`` picks
-the table's files), aggregates with Structured Streaming's state store, and
-after every micro-batch publishes the whole current mart as a new committed
-version of a table (``BatchVersions``). Progress and aggregation state live
-in the checkpoint folder, so a stopped stream restarts where it left off: a
-file is never counted twice or skipped, and replaying the last micro-batch
-republishes the same version.
-
-- Lose rate: event rows joined to the static player table, then counted per
-  (level, country). The state holds one row per (level, country).
-- Retention: arriving player rows counted per cohort; a cohort that gets more
-  players is updated in place, never duplicated. One state row per cohort.
-- Session duration: the state holds each (player, session) span as min/max of
-  ``server_time``, so a late row widens its session. Because a late row can
-  renumber all of a player's later sessions, the mart is re-derived after each
-  batch from the full span state with the batch operators (skew-safe
-  numbering included).
+the table's files) and, after every micro-batch, publishes the whole current
+mart as a new committed version of a table (``BatchVersions``). File progress
+lives in the stream's checkpoint folder, so a stopped stream restarts where it
+left off and a replayed micro-batch carries the same batch id and files.
+
+- Lose rate and retention are additive counts. Each micro-batch is reduced
+  with the batch operators (events first per player and level, so a very
+  active player never reaches the join with ``devices`` as raw rows), and the
+  small delta is added to the previous committed counts, stored as version
+  ``batch_id`` next to the checkpoint. A version that is already committed is
+  never recomputed, so a replayed batch is counted exactly once. The counts
+  keep groups the mart hides (a level seen only failing so far), so later
+  starts complete them. A cohort that receives more players is updated in
+  place, never duplicated.
+- Session duration: Structured Streaming's state store holds each
+  (player, session) span as min/max of ``server_time``, so a late row widens
+  its session. Because a late row can renumber all of a player's later
+  sessions, the mart is re-derived after each batch from the full span state
+  with the batch operators (skew-safe numbering included).
 
 No watermark is set: late rows must count whenever they arrive, so state is
 never evicted. On large deployments use the RocksDB state store provider.
@@ -28,9 +31,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gamepulse.functions.columns import LEVEL_FAILED, LEVEL_STARTED, event_is, normalized_country, percent, ratio
-from gamepulse.operators import retention, sessions
-from gamepulse.operators.levels import with_lose_rate
+from gamepulse.functions.columns import percent, ratio
+from gamepulse.operators import levels, retention, sessions
 from gamepulse.sinks.tables import BatchVersions
 from gamepulse.sources import schemas
 
@@ -69,6 +71,43 @@ def _start(
     return writer.start()
 
 
+class _AddCounts:
+    """foreachBatch handler: add one batch's counts to the stored totals and publish the mart."""
+
+    def __init__(self, spark: SparkSession, state_root: str, publish_root: str, keys, counts, delta, finish):
+        self.spark = spark
+        self.state = BatchVersions(spark, state_root)
+        self.published = BatchVersions(spark, publish_root)
+        self.keys, self.counts, self.delta, self.finish = list(keys), list(counts), delta, finish
+
+    def _totals_before(self, batch_id: int) -> DataFrame | None:
+        earlier = [n for n in self.state.numbers() if n < batch_id]
+        return None if not earlier else self.spark.read.parquet(self.state.committed(earlier[-1]))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.state.committed(batch_id) is None:
+            totals = self.delta(batch)
+            previous = self._totals_before(batch_id)
+            if previous is not None:
+                totals = totals.unionByName(previous).groupBy(*self.keys).agg(
+                    *[F.sum(c).cast("long").alias(c) for c in self.counts]
+                )
+            self.state.write(batch_id, totals)
+        if self.published.committed(batch_id) is None:
+            self.published.write(batch_id, self.finish(self.spark.read.parquet(self.state.committed(batch_id))))
+
+
+def _start_batches(
+    source: DataFrame, handler, checkpoint_dir: str, available_now: bool, processing_time: str | None
+) -> StreamingQuery:
+    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def lose_rate_stream(
     events: DataFrame,
     devices: DataFrame,
@@ -78,14 +117,23 @@ def lose_rate_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Maintain ``lose_rate_by_level`` over a stream of event rows; see the module notes."""
-    rows = events.where(F.col("event").isin(LEVEL_STARTED, LEVEL_FAILED)).join(
-        devices.select("device_id", "country"), "device_id", "left"
-    )
-    counts = rows.groupBy(F.col("level"), normalized_country().alias("country")).agg(
-        F.count_if(event_is(LEVEL_STARTED)).alias("level_starts"),
-        F.count_if(event_is(LEVEL_FAILED)).alias("level_fails"),
+
+    def delta(batch: DataFrame) -> DataFrame:
+        per_player = levels.with_country(levels.attempts_per_player(batch), devices)
+        return per_player.groupBy("level", "country").agg(
+            F.sum("starts").cast("long").alias("level_starts"), F.sum("fails").cast("long").alias("level_fails")
+        )
+
+    handler = _AddCounts(
+        events.sparkSession,
+        f"{checkpoint_dir.rstrip('/')}/mart_counts",
+        publish_root,
+        ["level", "country"],
+        ["level_starts", "level_fails"],
+        delta,
+        lambda totals: levels.with_lose_rate(totals, ["level", "country"]),
     )
-    return _start(counts, lambda b: with_lose_rate(b, ["level", "country"]), checkpoint_dir, publish_root, available_now, processing_time)
+    return _start_batches(events, handler, checkpoint_dir, available_now, processing_time)
 
 
 def retention_stream(
@@ -96,14 +144,12 @@ def retention_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Maintain ``cohort_retention`` over a stream of arriving player rows."""
-    counts = devices.groupBy(F.col("first_date"), normalized_country().alias("country")).agg(
-        F.count(F.lit(1)).alias("installs"),
-        F.count_if(retention.active_on_day(1)).alias("retained_d1"),
-        F.count_if(retention.active_on_day(7)).alias("retained_d7"),
-    )
 
-    def finish(b: DataFrame) -> DataFrame:
-        return b.select(
+    def delta(batch: DataFrame) -> DataFrame:
+        return retention.cohort_retention(batch).select("first_date", "country", "installs", "retained_d1", "retained_d7")
+
+    def finish(totals: DataFrame) -> DataFrame:
+        return totals.select(
             "first_date",
             "country",
             "installs",
@@ -115,7 +161,16 @@ def retention_stream(
             percent("retained_d7", "installs").alias("retention_d7_percent"),
         )
 
-    return _start(counts, finish, checkpoint_dir, publish_root, available_now, processing_time)
+    handler = _AddCounts(
+        devices.sparkSession,
+        f"{checkpoint_dir.rstrip('/')}/mart_counts",
+        publish_root,
+        ["first_date", "country"],
+        ["installs", "retained_d1", "retained_d7"],
+        delta,
+        finish,
+    )
+    return _start_batches(devices, handler, checkpoint_dir, available_now, processing_time)
 
 
 def session_duration_stream(

@@ -110,3 +110,17 @@ def test_calendar_merge_is_idempotent(spark, sf001):
     once = calendar.merge_calendars(t.devices, t.game_events)
     twice = calendar.merge_calendars(once, t.game_events)
     assert _rows(once) == _rows(twice)
+
+
+def test_lose_rate_stream_keeps_groups_seen_only_failing(spark, tmp_path):
+    from tests import fixtures
+
+    events, devices = fixtures.lose_rate_events(spark), fixtures.devices(spark)
+    landing, ck, pub = str(tmp_path / "landing"), str(tmp_path / "ck"), str(tmp_path / "pub")
+    os.makedirs(landing)
+    fails_first = F.col("event") == "level_failed"
+    _land(events.where(fails_first), landing, "game_events-1.parquet")
+    _land(events.where(~fails_first), landing, "game_events-2.parquet")
+    source = streaming.event_source(spark, landing, max_files_per_trigger=1)
+    streaming.lose_rate_stream(source, devices, ck, pub).awaitTermination()
+    assert _rows(streaming.published(spark, pub)) == _rows(levels.lose_rate_by_level(events, devices))
