@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.operators import calendar, dashboard, funnel, levels, maintenance, quality, retention, sessions
+from gamepulse.operators import calendar, dashboard, funnel, levels, quality, retention, sessions
 from gamepulse.sinks import csv_export, storage
 from gamepulse.sinks import tables as table_sinks
 from gamepulse.sources import saved, schemas
@@ -339,13 +339,13 @@ def saved_session_duration_query(spark: SparkSession, tables_dir: str) -> DataFr
 # Exports ---------------------------------------------------------------------
 
 
-def _export(spark: SparkSession, mart_name: str, mart: DataFrame, out_dir: str) -> csv_export.ExportReport:
+def _export(mart_name: str, mart: DataFrame, out_dir: str) -> csv_export.ExportReport:
     return csv_export.export_csv(mart, out_dir, f"{mart_name}.csv", MART_ORDER[mart_name])
 
 
 def _export_and_read_back(spark: SparkSession, tables_dir: str, mart_name: str) -> DataFrame:
     mart = _marts(Tables(spark, tables_dir))[mart_name]
-    report = _export(spark, mart_name, mart, output_dir(spark, f"export_{mart_name}"))
+    report = _export(mart_name, mart, output_dir(spark, f"export_{mart_name}"))
     return csv_export.read_csv(spark, report.path, schemas.MARTS[mart_name][0])
 
 
@@ -363,7 +363,7 @@ def export_session_duration_mart(spark: SparkSession, tables_dir: str) -> DataFr
 
 def refresh_dashboard_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = output_dir(spark, "dashboard_marts")
-    reports = [_export(spark, name, mart, out_dir) for name, mart in _marts(Tables(spark, tables_dir)).items()]
+    reports = [_export(name, mart, out_dir) for name, mart in _marts(Tables(spark, tables_dir)).items()]
     return csv_export.reports_frame(spark, reports)
 
 
@@ -373,7 +373,7 @@ def mart_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, mart in _marts(Tables(spark, tables_dir)).items():
         schema, keys = schemas.MARTS[name]
         stored = table_sinks.materialize(mart, f"{work}/{name}.parquet")
-        report = _export(spark, name, stored, work)
+        report = _export(name, stored, work)
         back = csv_export.read_csv(spark, report.path, schema)
         parts.append(table_sinks.compare_tables(stored, back, keys).select(F.lit(name).alias("mart"), "*"))
     out = parts[0]
