@@ -46,7 +46,8 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return f"{base.rstrip('/')}/{job}" if base else storage.new_run_dir(spark, job)
 
 
-def _marts(t: Tables) -> dict[str, DataFrame]:
+def marts(t: Tables) -> dict[str, DataFrame]:
+    """The three dashboard marts over one set of tables, by mart name."""
     return {
         RETENTION_MART: retention.cohort_retention(t.devices),
         LOSE_RATE_MART: levels.lose_rate_by_level(t.game_events, t.devices),
@@ -173,13 +174,13 @@ def session_curve_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def country_filtered_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return dashboard.country_filtered_marts(_marts(t), t.dashboard_countries)
+    return dashboard.country_filtered_marts(marts(t), t.dashboard_countries)
 
 
 def dashboard_country_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     count_columns = {RETENTION_MART: "retention_rows", LOSE_RATE_MART: "lose_rate_rows", SESSION_MART: "session_rows"}
-    return dashboard.dashboard_country_list(_marts(t), count_columns)
+    return dashboard.dashboard_country_list(marts(t), count_columns)
 
 
 # Audits ----------------------------------------------------------------------
@@ -216,7 +217,7 @@ def reconcile_session_duration(spark: SparkSession, tables_dir: str) -> DataFram
 
 def country_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return quality.country_audit(t.devices, _marts(t))
+    return quality.country_audit(t.devices, marts(t))
 
 
 def country_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,8 +233,8 @@ def level_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    marts = _marts(Tables(spark, tables_dir))
-    return quality.mart_key_audit({name: (df, MART_ORDER[name]) for name, df in marts.items()})
+    by_name = marts(Tables(spark, tables_dir))
+    return quality.mart_key_audit({name: (df, MART_ORDER[name]) for name, df in by_name.items()})
 
 
 def device_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,7 +345,7 @@ def _export(mart_name: str, mart: DataFrame, out_dir: str) -> csv_export.ExportR
 
 
 def _export_and_read_back(spark: SparkSession, tables_dir: str, mart_name: str) -> DataFrame:
-    mart = _marts(Tables(spark, tables_dir))[mart_name]
+    mart = marts(Tables(spark, tables_dir))[mart_name]
     report = _export(mart_name, mart, output_dir(spark, f"export_{mart_name}"))
     return csv_export.read_csv(spark, report.path, schemas.MARTS[mart_name][0])
 
@@ -363,14 +364,14 @@ def export_session_duration_mart(spark: SparkSession, tables_dir: str) -> DataFr
 
 def refresh_dashboard_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = output_dir(spark, "dashboard_marts")
-    reports = [_export(name, mart, out_dir) for name, mart in _marts(Tables(spark, tables_dir)).items()]
+    reports = [_export(name, mart, out_dir) for name, mart in marts(Tables(spark, tables_dir)).items()]
     return csv_export.reports_frame(spark, reports)
 
 
 def mart_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = output_dir(spark, "mart_csv_round_trip")
     parts = []
-    for name, mart in _marts(Tables(spark, tables_dir)).items():
+    for name, mart in marts(Tables(spark, tables_dir)).items():
         schema, keys = schemas.MARTS[name]
         stored = table_sinks.materialize(mart, f"{work}/{name}.parquet")
         report = _export(name, stored, work)
@@ -384,7 +385,7 @@ def mart_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dashboard_extract_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     out_dir = output_dir(spark, "dashboard_extract")
-    return table_sinks.write_extract(_marts(Tables(spark, tables_dir)), out_dir)
+    return table_sinks.write_extract(marts(Tables(spark, tables_dir)), out_dir)
 
 
 # Stored tables ---------------------------------------------------------------

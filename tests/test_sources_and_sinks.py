@@ -74,3 +74,12 @@ def test_refresh_reports_three_files(spark, sf001):
     assert {k: v[1] for k, v in got.items()} == {
         "retention_by_country.csv": 9, "lose_rate_by_level.csv": 6, "session_duration_by_number.csv": 5}
     assert got["retention_by_country.csv"][0] == jobs.cohort_retention(spark, sf001).count()
+
+
+def test_command_line_export(spark, sf001, tmp_path, capsys):
+    from gamepulse.__main__ import main
+
+    out = str(tmp_path / "dash")
+    assert main(["export", "--tables", sf001, "--out", out, "--mart", "lose_rate_by_level"]) == 0
+    assert os.listdir(out) == ["lose_rate_by_level.csv"]
+    assert "lose_rate_by_level.csv" in capsys.readouterr().out
