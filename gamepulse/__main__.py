@@ -1,6 +1,6 @@
 """Command line: export the dashboard marts as CSV files.
 
-    spark-submit -m gamepulse export --tables /data/game --out /exports/dashboard
+    python -m gamepulse export --tables /data/game --out /exports/dashboard
     python -m gamepulse export --tables /data/game --out /exports/dashboard --mart lose_rate_by_level
 
 Each export computes its mart from ``devices.parquet`` and

@@ -211,3 +211,16 @@ class SpanStore:
         for n, batch in enumerate(batches):
             self.apply(n, batch)
         return self.current()
+
+
+def save_players_bucketed(devices: DataFrame, table: str, buckets: int) -> DataFrame:
+    """Store the player table as a catalog table bucketed and sorted by ``device_id``.
+
+    Every mart joins ``devices`` on ``device_id``. Stored this way, the join
+    reads each bucket in place instead of shuffling the whole player table for
+    every mart; only the (already reduced) event side is shuffled, into
+    ``buckets`` partitions. Choose ``buckets`` like the shuffle partition count
+    of the jobs that read it. Replaces the table if it exists.
+    """
+    devices.write.bucketBy(buckets, "device_id").sortBy("device_id").mode("overwrite").saveAsTable(table)
+    return devices.sparkSession.table(table)

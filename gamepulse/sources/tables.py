@@ -58,17 +58,26 @@ def load_dashboard_countries(spark: SparkSession, source: str | DataFrame) -> Da
 
 
 class Tables:
-    """The three input tables of one folder of Parquet files, loaded lazily."""
+    """The three input tables of one folder of Parquet files, loaded lazily.
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    ``devices_table`` names a catalog table to use as the player table instead
+    of ``devices.parquet`` - typically one stored bucketed by ``device_id``
+    (``gamepulse.sinks.tables.save_players_bucketed``), so that joins with it
+    need no shuffle of the players.
+    """
+
+    def __init__(self, spark: SparkSession, tables_dir: str, devices_table: str | None = None):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.devices_table = devices_table
 
     def path(self, name: str) -> str:
         return table_path(self.tables_dir, name)
 
     @property
     def devices(self) -> DataFrame:
+        if self.devices_table:
+            return load_devices(self.spark, self.spark.table(self.devices_table))
         return load_devices(self.spark, self.path("devices"))
 
     @property

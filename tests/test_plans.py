@@ -81,3 +81,25 @@ def test_session_numbering_never_sorts_a_player_in_one_partition(spark, sf001, c
     windows = re.findall(r"\(\d+\) Window\n(?:.*\n)*?Arguments: \[(.*)\]", plan)
     row_numbers = [w for w in windows if "row_number()" in w]
     assert row_numbers and all("_day" in w.split("windowspecdefinition(")[1].split(",")[1] for w in row_numbers)
+
+
+def test_bucketed_players_are_joined_without_a_shuffle(spark, sf001, capsys):
+    from gamepulse.operators import levels
+    from gamepulse.sinks.tables import save_players_bucketed
+    from gamepulse.sources.tables import Tables
+
+    plain = Tables(spark, sf001)
+    save_players_bucketed(plain.devices, "players_by_device", 8)
+    bucketed = Tables(spark, sf001, devices_table="players_by_device")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        before = plan_text(levels.lose_rate_by_level(plain.game_events, plain.devices), capsys)
+        after_df = levels.lose_rate_by_level(bucketed.game_events, bucketed.devices)
+        after = plan_text(after_df, capsys)
+        assert "Bucketed: true" in after
+        assert after.count("Exchange (") == before.count("Exchange (") - 1
+        assert sorted(after_df.collect(), key=repr) == sorted(
+            levels.lose_rate_by_level(plain.game_events, plain.devices).collect(), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
