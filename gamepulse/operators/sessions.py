@@ -10,15 +10,16 @@ first and the survivors are numbered, so "session 1" is a player's first valid
 session. With ``number_first=True`` every session is numbered and outliers are
 removed afterwards, which leaves gaps in the numbers.
 
-Scale: numbering is a per-player running position, and one test device sends
-a tenth of all events in many sessions. A plain ``row_number`` partitioned by
-player would sort all of that player's sessions in one task. Instead sessions
-are numbered inside (player, start day) groups, each group's size is summed
-into a per-player running offset over days (a small table: one row per active
-player-day), and the two are added. The heaviest task then holds one player's
-sessions of a single day, and the result is exactly the global numbering.
-The country is attached to the per-day offsets, not to every session, so the
-``devices`` join also stays free of the hot player's volume.
+Scale: numbering is a per-player running position, and one test device may
+send a large share of all events in many sessions. A plain ``row_number``
+partitioned by player would sort all of that player's sessions in one task.
+Instead sessions are numbered inside (player, start hour) groups, each group's
+size is summed into a per-player running offset over hours (one row per active
+player-hour, at most one per session), and the two are added. The heaviest
+task then holds one player's sessions of a single hour, and the result is
+exactly the global numbering, because the hour is a non-decreasing function of
+the start time. The country is attached to the per-hour offsets, not to every
+session, so the ``devices`` join also stays free of the hot player's volume.
 """
 
 from __future__ import annotations
@@ -53,20 +54,25 @@ def is_valid_duration(min_sec: int = MIN_SESSION_SEC, max_sec: int = MAX_SESSION
     return F.col("session_duration_sec").between(min_sec, max_sec)
 
 
-def number_sessions(spans: DataFrame, devices: DataFrame | None = None) -> DataFrame:
+def number_sessions(spans: DataFrame, devices: DataFrame | None = None, grain: str = "hour") -> DataFrame:
     """Add ``session_number`` (1, 2, ... per player by start, ties by session id).
 
     When ``devices`` is given, also add the player's normalised ``country``
-    ('Unknown' for players without a row).
+    ('Unknown' for players without a row). ``grain`` ('day', 'hour' or
+    'minute') sets the time slice numbered in one task; finer slices bound the
+    hot player's task more tightly at the cost of a larger offset table.
     """
-    day = F.to_date("session_start")
-    in_day = Window.partitionBy("device_id", "_day").orderBy("session_start", "session")
-    ranked = spans.withColumn("_day", day).withColumn("_pos", F.row_number().over(in_day))
-
-    per_day = ranked.groupBy("device_id", "_day").agg(F.count(F.lit(1)).alias("_n"))
-    earlier_days = Window.partitionBy("device_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_day.select(
-        "device_id", "_day", F.coalesce(F.sum("_n").over(earlier_days), F.lit(0)).alias("_offset")
+    if grain not in ("day", "hour", "minute"):
+        raise ValueError(f"grain must be 'day', 'hour' or 'minute', not {grain!r}")
+    in_slice = Window.partitionBy("device_id", "_slice").orderBy("session_start", "session")
+    ranked = spans.withColumn("_slice", F.date_trunc(grain, "session_start")).withColumn(
+        "_pos", F.row_number().over(in_slice)
+    )
+
+    per_slice = ranked.groupBy("device_id", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("device_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
+        "device_id", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
     extra = []
     if devices is not None:
@@ -75,7 +81,7 @@ def number_sessions(spans: DataFrame, devices: DataFrame | None = None) -> DataF
         )
         extra = ["country"]
 
-    numbered = ranked.join(offsets, ["device_id", "_day"])
+    numbered = ranked.join(offsets, ["device_id", "_slice"])
     return numbered.select(
         *[c for c in spans.columns],
         (F.col("_offset") + F.col("_pos")).cast("long").alias("session_number"),

@@ -80,7 +80,7 @@ def test_session_numbering_never_sorts_a_player_in_one_partition(spark, sf001, c
     plan = plan_text(jobs.numbered_sessions(spark, sf001), capsys)
     windows = re.findall(r"\(\d+\) Window\n(?:.*\n)*?Arguments: \[(.*)\]", plan)
     row_numbers = [w for w in windows if "row_number()" in w]
-    assert row_numbers and all("_day" in w.split("windowspecdefinition(")[1].split(",")[1] for w in row_numbers)
+    assert row_numbers and all("_slice" in w.split("windowspecdefinition(")[1].split(",")[1] for w in row_numbers)
 
 
 def test_bucketed_players_are_joined_without_a_shuffle(spark, sf001, capsys):

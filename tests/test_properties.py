@@ -19,7 +19,7 @@ span_rows = st.lists(
     st.tuples(
         st.integers(min_value=1, max_value=4),  # player
         st.integers(min_value=0, max_value=30),  # session id
-        st.integers(min_value=0, max_value=5 * 24 * 60),  # start, in minutes from BASE
+        st.integers(min_value=0, max_value=600),  # start, in steps of 437 s from BASE (ties likely)
     ),
     min_size=1,
     max_size=60,
@@ -27,18 +27,20 @@ span_rows = st.lists(
 )
 
 
-@settings(max_examples=20, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(rows=span_rows)
-def test_day_split_numbering_equals_row_number(spark, rows):
-    data = [(d, s, BASE + timedelta(minutes=m)) for d, s, m in rows]
+def test_sliced_numbering_equals_row_number(spark, rows):
+    data = [(d, s, BASE + timedelta(seconds=437 * m)) for d, s, m in rows]
     spans = spark.createDataFrame(data, "device_id long, session long, session_start timestamp_ntz").select(
         "device_id", "session", "session_start", F.col("session_start").alias("session_end"),
         F.lit(0).cast("long").alias("session_duration_sec"),
     )
-    got = {(r.device_id, r.session): r.session_number for r in sessions.number_sessions(spans).collect()}
     by_start = Window.partitionBy("device_id").orderBy("session_start", "session")
     want = {(r.device_id, r.session): r.n for r in spans.withColumn("n", F.row_number().over(by_start)).collect()}
-    assert got == want
+    for grain in ("day", "hour", "minute"):
+        numbered = sessions.number_sessions(spans, grain=grain).collect()
+        got = {(r.device_id, r.session): r.session_number for r in numbered}
+        assert got == want, grain
 
 
 fractions = st.lists(
