@@ -164,11 +164,18 @@ class BatchVersions:
         nums = self.numbers()
         return None if not nums else self.spark.read.parquet(self.committed(nums[-1]))
 
-    def write(self, n: int, df: DataFrame) -> bool:
-        """Commit ``df`` as version ``n``; False when that version was already committed."""
+    def write(self, n: int, df: DataFrame, partition_by: Sequence[str] = ()) -> bool:
+        """Commit ``df`` as version ``n``; False when that version was already committed.
+
+        ``partition_by`` stores the version as one sub-folder per value, so a
+        reader can load single partitions of it.
+        """
         if self.committed(n) is not None:
             return False
-        df.write.mode("errorifexists").parquet(f"{self._batch_dir(n)}/attempt={uuid.uuid4().hex}")
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self._batch_dir(n)}/attempt={uuid.uuid4().hex}")
         return True
 
 

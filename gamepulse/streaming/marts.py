@@ -15,14 +15,18 @@ left off and a replayed micro-batch carries the same batch id and files.
   keep groups the mart hides (a level seen only failing so far), so later
   starts complete them. A cohort that receives more players is updated in
   place, never duplicated.
-- Session duration: Structured Streaming's state store holds each
-  (player, session) span as min/max of ``server_time``, so a late row widens
-  its session. Because a late row can renumber all of a player's later
-  sessions, the mart is re-derived after each batch from the full span state
-  with the batch operators (skew-safe numbering included).
-
-No watermark is set: late rows must count whenever they arrive, so state is
-never evicted. On large deployments use the RocksDB state store provider.
+- Session duration: a late row can widen an earlier session and renumber
+  all of that player's later sessions, so numbering needs the player's whole
+  span history. Spans are therefore stored in hash buckets of ``device_id``
+  (all of a player's sessions share one bucket), and a micro-batch rewrites
+  only the buckets its rows touch: their stored spans are widened with the
+  batch, renumbered with the batch operators (skew-safe numbering included)
+  and stored with the bucket's share of the mart. The published mart sums
+  the shares of all buckets, so a batch costs work proportional to the
+  history of the buckets it touches, not to all history.
+
+No watermark is set: late rows must count whenever they arrive, so nothing is
+ever evicted.
 """
 
 from __future__ import annotations
@@ -32,7 +36,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gamepulse.functions.columns import percent, ratio
-from gamepulse.operators import levels, retention, sessions
+from gamepulse.operators import levels, maintenance, retention, sessions
+from gamepulse.sinks import storage
 from gamepulse.sinks.tables import BatchVersions
 from gamepulse.sources import schemas
 
@@ -45,32 +50,6 @@ def watch(spark: SparkSession, folder: str, file_glob: str, schema, max_files_pe
     return reader.parquet(folder)
 
 
-def _start(
-    counts: DataFrame,
-    finish,
-    checkpoint_dir: str,
-    publish_root: str,
-    available_now: bool,
-    processing_time: str | None,
-) -> StreamingQuery:
-    spark = counts.sparkSession
-    published = BatchVersions(spark, publish_root)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        published.write(batch_id, finish(batch))
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
 class _AddCounts:
     """foreachBatch handler: add one batch's counts to the stored totals and publish the mart."""
 
@@ -173,6 +152,111 @@ def retention_stream(
     return _start_batches(devices, handler, checkpoint_dir, available_now, processing_time)
 
 
+class SessionBuckets:
+    """foreachBatch handler: merge a batch into the span buckets it touches and publish the mart.
+
+    Batch ``n`` is applied in three committed steps, each skipped when a
+    replay finds it already done: the touched buckets' new spans (their
+    stored spans widened with the batch), those buckets' shares of the mart
+    (sessions and total seconds per session number and country), and last a
+    manifest naming the version that holds each bucket. Stored spans are read
+    from the manifest of the latest applied batch, so a replayed batch is
+    merged exactly once. The manifest has one row per bucket.
+    """
+
+    def __init__(self, spark: SparkSession, state_root: str, publish_root: str, devices: DataFrame, buckets: int):
+        self.spark, self.devices, self.buckets = spark, devices, buckets
+        self.spans = BatchVersions(spark, f"{state_root}/spans")
+        self.shares = BatchVersions(spark, f"{state_root}/shares")
+        self.manifest = BatchVersions(spark, f"{state_root}/manifest")
+        self.published = BatchVersions(spark, publish_root)
+
+    def _bucket(self):
+        return F.pmod(F.xxhash64("device_id"), F.lit(self.buckets)).cast("int")
+
+    def _manifest_before(self, batch_id: int) -> dict[int, tuple[int, bool]]:
+        earlier = [n for n in self.manifest.numbers() if n < batch_id]
+        if not earlier:
+            return {}
+        rows = self.spark.read.parquet(self.manifest.committed(earlier[-1])).collect()
+        if any(r["buckets"] != self.buckets for r in rows):
+            raise ValueError(f"this checkpoint stores spans in {rows[0]['buckets']} buckets, not {self.buckets}")
+        return {r["bucket"]: (r["version"], r["has_shares"]) for r in rows}
+
+    def _read_buckets(self, versions: BatchVersions, where: dict[int, int]) -> DataFrame | None:
+        roots = {v: versions.committed(v) for v in set(where.values())}
+        paths = [f"{roots[v]}/bucket={b}" for b, v in sorted(where.items())]
+        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths) if paths else None
+
+    @staticmethod
+    def _written_buckets(versions: BatchVersions, n: int) -> set[int]:
+        names = storage.list_names(versions.spark, versions.committed(n))
+        return {int(name[len("bucket="):]) for name in names if name.startswith("bucket=")}
+
+    def _merge_spans(self, batch: DataFrame, batch_id: int, before: dict[int, tuple[int, bool]]) -> None:
+        touched = {r["b"] for r in batch.select(self._bucket().alias("b")).distinct().collect()}
+        stored = self._read_buckets(self.spans, {b: before[b][0] for b in touched if b in before})
+        merged = maintenance.merge_session_spans(stored, batch).withColumn("bucket", self._bucket())
+        self.spans.write(batch_id, merged, partition_by=["bucket"])
+
+    def _write_shares(self, batch_id: int) -> None:
+        if not self._written_buckets(self.spans, batch_id):
+            shares = self.spark.createDataFrame([], SHARE_SCHEMA)
+        else:
+            spans = self.spark.read.parquet(self.spans.committed(batch_id))
+            numbered = sessions.numbered_sessions(spans, self.devices)
+            shares = numbered.groupBy("bucket", "session_number", "country").agg(
+                F.count(F.lit(1)).alias("sessions_count"),
+                F.sum("session_duration_sec").alias("total_sec"),
+            )
+        self.shares.write(batch_id, shares, partition_by=["bucket"])
+
+    def _write_manifest(self, batch_id: int, before: dict[int, tuple[int, bool]]) -> None:
+        after = dict(before)
+        with_shares = self._written_buckets(self.shares, batch_id)
+        for b in self._written_buckets(self.spans, batch_id):
+            after[b] = (batch_id, b in with_shares)
+        rows = [(b, v, has, self.buckets) for b, (v, has) in sorted(after.items())]
+        schema = "bucket int, version long, has_shares boolean, buckets int"
+        self.manifest.write(batch_id, self.spark.createDataFrame(rows, schema))
+
+    def _mart(self, batch_id: int) -> DataFrame:
+        current = self._manifest_before(batch_id + 1)
+        shares = self._read_buckets(self.shares, {b: v for b, (v, has) in current.items() if has})
+        if shares is None:
+            return self.spark.createDataFrame([], MART_SCHEMA)
+        totals = shares.groupBy("session_number", "country").agg(
+            F.sum("sessions_count").cast("long").alias("sessions_count"),
+            F.sum("total_sec").alias("_total_sec"),
+        )
+        avg_sec = F.col("_total_sec").cast("double") / F.col("sessions_count").cast("double")
+        return totals.select(
+            "session_number",
+            "country",
+            "sessions_count",
+            avg_sec.alias("avg_session_duration_sec"),
+            (avg_sec / F.lit(60.0)).alias("avg_session_duration_min"),
+        )
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.manifest.committed(batch_id) is None:
+            before = self._manifest_before(batch_id)
+            if self.spans.committed(batch_id) is None:
+                self._merge_spans(batch, batch_id, before)
+            if self.shares.committed(batch_id) is None:
+                self._write_shares(batch_id)
+            self._write_manifest(batch_id, before)
+        if self.published.committed(batch_id) is None:
+            self.published.write(batch_id, self._mart(batch_id))
+
+
+MART_SCHEMA = (
+    "session_number bigint, country string, sessions_count bigint, "
+    "avg_session_duration_sec double, avg_session_duration_min double"
+)
+SHARE_SCHEMA = "bucket int, session_number bigint, country string, sessions_count bigint, total_sec bigint"
+
+
 def session_duration_stream(
     events: DataFrame,
     devices: DataFrame,
@@ -180,19 +264,19 @@ def session_duration_stream(
     publish_root: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    buckets: int = 64,
 ) -> StreamingQuery:
-    """Maintain ``session_duration_by_number`` over a stream of event rows."""
-    spans = events.groupBy("device_id", "session").agg(
-        F.min("server_time").alias("session_start"), F.max("server_time").alias("session_end")
+    """Maintain ``session_duration_by_number`` over a stream of event rows; see the module notes.
+
+    ``buckets`` sets how finely the span history is split: a batch rewrites
+    the buckets holding the players it touches, so more buckets mean smaller
+    rewrites for batches that touch few players, at the cost of more folders.
+    Keep it fixed for the life of a checkpoint.
+    """
+    handler = SessionBuckets(
+        events.sparkSession, f"{checkpoint_dir.rstrip('/')}/span_buckets", publish_root, devices, buckets
     )
-
-    def finish(b: DataFrame) -> DataFrame:
-        full = b.withColumn(
-            "session_duration_sec", sessions.seconds_between("session_start", "session_end").cast("long")
-        )
-        return sessions.duration_by_number(sessions.numbered_sessions(full, devices))
-
-    return _start(spans, finish, checkpoint_dir, publish_root, available_now, processing_time)
+    return _start_batches(events, handler, checkpoint_dir, available_now, processing_time)
 
 
 def published(spark: SparkSession, publish_root: str) -> DataFrame | None:

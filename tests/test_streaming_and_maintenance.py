@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from gamepulse.operators import calendar, levels, retention, sessions
 from gamepulse.sinks import tables as table_sinks
+from gamepulse.sources import schemas
 from gamepulse.sources.tables import Tables
 from gamepulse.streaming import marts as streaming
 
@@ -124,3 +127,72 @@ def test_lose_rate_stream_keeps_groups_seen_only_failing(spark, tmp_path):
     source = streaming.event_source(spark, landing, max_files_per_trigger=1)
     streaming.lose_rate_stream(source, devices, ck, pub).awaitTermination()
     assert _rows(streaming.published(spark, pub)) == _rows(levels.lose_rate_by_level(events, devices))
+
+
+def _session_rows(spark, rows):
+    """(device, session, 'HH:MM:SS' on one made-up day) rows as app_start events."""
+    out = []
+    for device, session, hms in rows:
+        ts = datetime.strptime(f"2021-11-17 {hms}", "%Y-%m-%d %H:%M:%S")
+        out.append((device, session, ts, ts.date(), "app_start", 0, None))
+    return spark.createDataFrame(out, schemas.GAME_EVENTS)
+
+
+def test_session_buckets_renumber_widen_and_replay(spark, tmp_path):
+    devices = spark.createDataFrame([(1, None, None, "AD"), (2, None, None, "")], schemas.DEVICES)
+    first = _session_rows(spark, [
+        (1, 10, "08:00:00"), (1, 10, "08:00:30"),  # 30 s
+        (1, 11, "09:00:00"), (1, 11, "09:01:00"),  # 60 s
+        (2, 20, "08:00:00"), (2, 20, "08:00:05"),  # 5 s: too short so far
+        (None, 30, "07:00:00"), (None, 30, "07:00:40"),  # no player id
+        (3, 40, "06:00:00"), (3, 40, "06:00:20"),  # no player row
+    ])
+    second = _session_rows(spark, [
+        (1, 12, "07:00:00"), (1, 12, "07:00:15"),  # late: becomes player 1's first session
+        (2, 20, "08:00:50"),  # widens session 20 to 50 s: now valid
+        (3, 40, "11:00:00"),  # widens session 40 past 4 h: now dropped
+    ])
+    handler = streaming.SessionBuckets(spark, str(tmp_path / "state"), str(tmp_path / "pub"), devices, 4)
+    handler(first, 0)
+    assert _rows(streaming.published(spark, str(tmp_path / "pub"))) == _rows(
+        sessions.session_duration_by_number(first, devices)
+    )
+    # A stop after the spans of batch 1 were stored: the replay finishes the batch without merging it twice.
+    before = handler._manifest_before(1)
+    handler._merge_spans(second, 1, before)
+    handler(second, 1)
+    handler(second, 1)
+    both = first.unionByName(second)
+    assert _rows(streaming.published(spark, str(tmp_path / "pub"))) == _rows(
+        sessions.session_duration_by_number(both, devices)
+    )
+    spans = spark.read.parquet(handler.spans.committed(1)).select("device_id", "session", "session_duration_sec")
+    assert spans.count() == spans.select("device_id", "session").distinct().count()
+
+
+def test_session_batch_rewrites_only_touched_buckets(spark, tmp_path):
+    devices = spark.createDataFrame([(d, None, None, "AD") for d in range(40)], schemas.DEVICES)
+    first = _session_rows(spark, [(d, 1, t) for d in range(40) for t in ("08:00:00", "08:01:00")])
+    later = _session_rows(spark, [(7, 2, "09:00:00"), (7, 2, "09:02:00")])
+    handler = streaming.SessionBuckets(spark, str(tmp_path / "state"), str(tmp_path / "pub"), devices, 16)
+    handler(first, 0)
+    handler(later, 1)
+    assert len(handler._written_buckets(handler.spans, 0)) > 1
+    assert len(handler._written_buckets(handler.spans, 1)) == 1
+    got = streaming.published(spark, str(tmp_path / "pub"))
+    assert _rows(got) == _rows(sessions.session_duration_by_number(first.unionByName(later), devices))
+    resized = streaming.SessionBuckets(spark, str(tmp_path / "state"), str(tmp_path / "pub"), devices, 8)
+    with pytest.raises(ValueError, match="16 buckets"):
+        resized(later, 2)
+
+
+def test_session_stream_empty_file_publishes_unchanged_mart(spark, sf001, tmp_path):
+    t = Tables(spark, sf001)
+    events, devices = t.game_events, t.devices
+    landing, ck, pub = str(tmp_path / "landing"), str(tmp_path / "ck"), str(tmp_path / "pub")
+    os.makedirs(landing)
+    _land(events, landing, "game_events-1.parquet")
+    streaming.session_duration_stream(streaming.event_source(spark, landing), devices, ck, pub).awaitTermination()
+    _land(events.limit(0), landing, "game_events-2.parquet")
+    streaming.session_duration_stream(streaming.event_source(spark, landing), devices, ck, pub).awaitTermination()
+    assert _rows(streaming.published(spark, pub)) == _rows(sessions.session_duration_by_number(events, devices))
