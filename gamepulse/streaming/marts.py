@@ -37,8 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gamepulse.functions.columns import percent, ratio
 from gamepulse.operators import levels, maintenance, retention, sessions
-from gamepulse.sinks import storage
-from gamepulse.sinks.tables import BatchVersions
+from gamepulse.sinks.tables import BatchVersions, BucketedTable
 from gamepulse.sources import schemas
 
 
@@ -155,74 +154,38 @@ def retention_stream(
 class SessionBuckets:
     """foreachBatch handler: merge a batch into the span buckets it touches and publish the mart.
 
-    Batch ``n`` is applied in three committed steps, each skipped when a
-    replay finds it already done: the touched buckets' new spans (their
-    stored spans widened with the batch), those buckets' shares of the mart
-    (sessions and total seconds per session number and country), and last a
-    manifest naming the version that holds each bucket. Stored spans are read
-    from the manifest of the latest applied batch, so a replayed batch is
-    merged exactly once. The manifest has one row per bucket.
+    Spans and each bucket's share of the mart (sessions and total seconds per
+    session number and country) are two parts of one ``BucketedTable``. Batch
+    ``n`` reads the stored spans of the buckets it touches, widens them,
+    renumbers those buckets with the batch operators, stores both parts and
+    commits; every step already done is skipped when a batch is replayed, so
+    a batch is merged exactly once. The mart is the sum of all shares.
     """
 
     def __init__(self, spark: SparkSession, state_root: str, publish_root: str, devices: DataFrame, buckets: int):
-        self.spark, self.devices, self.buckets = spark, devices, buckets
-        self.spans = BatchVersions(spark, f"{state_root}/spans")
-        self.shares = BatchVersions(spark, f"{state_root}/shares")
-        self.manifest = BatchVersions(spark, f"{state_root}/manifest")
+        self.spark, self.devices = spark, devices
+        self.table = BucketedTable(spark, state_root, buckets, parts=("spans", "shares"))
         self.published = BatchVersions(spark, publish_root)
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64("device_id"), F.lit(self.buckets)).cast("int")
-
-    def _manifest_before(self, batch_id: int) -> dict[int, tuple[int, bool]]:
-        earlier = [n for n in self.manifest.numbers() if n < batch_id]
-        if not earlier:
-            return {}
-        rows = self.spark.read.parquet(self.manifest.committed(earlier[-1])).collect()
-        if any(r["buckets"] != self.buckets for r in rows):
-            raise ValueError(f"this checkpoint stores spans in {rows[0]['buckets']} buckets, not {self.buckets}")
-        return {r["bucket"]: (r["version"], r["has_shares"]) for r in rows}
-
-    def _read_buckets(self, versions: BatchVersions, where: dict[int, int]) -> DataFrame | None:
-        roots = {v: versions.committed(v) for v in set(where.values())}
-        paths = [f"{roots[v]}/bucket={b}" for b, v in sorted(where.items())]
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths) if paths else None
-
-    @staticmethod
-    def _written_buckets(versions: BatchVersions, n: int) -> set[int]:
-        names = storage.list_names(versions.spark, versions.committed(n))
-        return {int(name[len("bucket="):]) for name in names if name.startswith("bucket=")}
-
-    def _merge_spans(self, batch: DataFrame, batch_id: int, before: dict[int, tuple[int, bool]]) -> None:
-        touched = {r["b"] for r in batch.select(self._bucket().alias("b")).distinct().collect()}
-        stored = self._read_buckets(self.spans, {b: before[b][0] for b in touched if b in before})
-        merged = maintenance.merge_session_spans(stored, batch).withColumn("bucket", self._bucket())
-        self.spans.write(batch_id, merged, partition_by=["bucket"])
+    def _merge_spans(self, batch: DataFrame, batch_id: int) -> None:
+        stored = self.table.read("spans", batch_id, self.table.touched(batch))
+        merged = maintenance.merge_session_spans(stored, batch)
+        self.table.write(batch_id, "spans", merged.withColumn("bucket", self.table.bucket()))
 
     def _write_shares(self, batch_id: int) -> None:
-        if not self._written_buckets(self.spans, batch_id):
+        spans = self.table.read_version("spans", batch_id)
+        if spans is None:
             shares = self.spark.createDataFrame([], SHARE_SCHEMA)
         else:
-            spans = self.spark.read.parquet(self.spans.committed(batch_id))
             numbered = sessions.numbered_sessions(spans, self.devices)
             shares = numbered.groupBy("bucket", "session_number", "country").agg(
                 F.count(F.lit(1)).alias("sessions_count"),
                 F.sum("session_duration_sec").alias("total_sec"),
             )
-        self.shares.write(batch_id, shares, partition_by=["bucket"])
-
-    def _write_manifest(self, batch_id: int, before: dict[int, tuple[int, bool]]) -> None:
-        after = dict(before)
-        with_shares = self._written_buckets(self.shares, batch_id)
-        for b in self._written_buckets(self.spans, batch_id):
-            after[b] = (batch_id, b in with_shares)
-        rows = [(b, v, has, self.buckets) for b, (v, has) in sorted(after.items())]
-        schema = "bucket int, version long, has_shares boolean, buckets int"
-        self.manifest.write(batch_id, self.spark.createDataFrame(rows, schema))
+        self.table.write(batch_id, "shares", shares)
 
     def _mart(self, batch_id: int) -> DataFrame:
-        current = self._manifest_before(batch_id + 1)
-        shares = self._read_buckets(self.shares, {b: v for b, (v, has) in current.items() if has})
+        shares = self.table.read("shares", batch_id + 1)
         if shares is None:
             return self.spark.createDataFrame([], MART_SCHEMA)
         totals = shares.groupBy("session_number", "country").agg(
@@ -239,13 +202,12 @@ class SessionBuckets:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.manifest.committed(batch_id) is None:
-            before = self._manifest_before(batch_id)
-            if self.spans.committed(batch_id) is None:
-                self._merge_spans(batch, batch_id, before)
-            if self.shares.committed(batch_id) is None:
+        if not self.table.committed(batch_id):
+            if not self.table.is_written(batch_id, "spans"):
+                self._merge_spans(batch, batch_id)
+            if not self.table.is_written(batch_id, "shares"):
                 self._write_shares(batch_id)
-            self._write_manifest(batch_id, before)
+            self.table.commit(batch_id)
         if self.published.committed(batch_id) is None:
             self.published.write(batch_id, self._mart(batch_id))
 

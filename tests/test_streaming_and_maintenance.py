@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gamepulse.operators import calendar, levels, retention, sessions
+from gamepulse.operators import calendar, levels, maintenance, retention, sessions
 from gamepulse.sinks import tables as table_sinks
 from gamepulse.sources import schemas
 from gamepulse.sources.tables import Tables
@@ -108,6 +108,27 @@ def test_span_store_is_idempotent_and_order_free(spark, sf001, tmp_path):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
+def test_span_store_widens_late_rows_and_rewrites_touched_buckets(spark, tmp_path):
+    first = _session_rows(spark, [(d, 1, t) for d in range(20) for t in ("08:00:00", "08:00:30")])
+    late = _session_rows(spark, [(3, 1, "07:59:00"), (3, 1, "08:00:10"), (3, 2, "09:00:00")])
+    store = table_sinks.SpanStore(spark, str(tmp_path / "spans"), buckets=8)
+    assert store.apply(0, first)
+    # A stop after batch 1's spans were stored but before it was committed: applying it again finishes it once.
+    stored = store.table.read("spans", 1, store.table.touched(late))
+    store.table.write(1, "spans", maintenance.merge_session_spans(stored, late).withColumn("bucket", store.table.bucket()))
+    assert store.apply(1, late)
+    assert store.apply(1, late) is False
+    assert store.table.written("spans", 1) == store.table.touched(late)
+    got = store.current()
+    assert got.schema.simpleString() == (
+        "struct<device_id:bigint,session:bigint,session_start:timestamp_ntz,"
+        "session_end:timestamp_ntz,session_duration_sec:bigint>"
+    )
+    assert _rows(got) == _rows(sessions.session_spans(first.unionByName(late)).select(*got.columns))
+    widened = got.where((F.col("device_id") == 3) & (F.col("session") == 1)).collect()
+    assert [r["session_duration_sec"] for r in widened] == [90]
+
+
 def test_calendar_merge_is_idempotent(spark, sf001):
     t = Tables(spark, sf001)
     once = calendar.merge_calendars(t.devices, t.game_events)
@@ -158,15 +179,14 @@ def test_session_buckets_renumber_widen_and_replay(spark, tmp_path):
         sessions.session_duration_by_number(first, devices)
     )
     # A stop after the spans of batch 1 were stored: the replay finishes the batch without merging it twice.
-    before = handler._manifest_before(1)
-    handler._merge_spans(second, 1, before)
+    handler._merge_spans(second, 1)
     handler(second, 1)
     handler(second, 1)
     both = first.unionByName(second)
     assert _rows(streaming.published(spark, str(tmp_path / "pub"))) == _rows(
         sessions.session_duration_by_number(both, devices)
     )
-    spans = spark.read.parquet(handler.spans.committed(1)).select("device_id", "session", "session_duration_sec")
+    spans = handler.table.read("spans", 2).select("device_id", "session", "session_duration_sec")
     assert spans.count() == spans.select("device_id", "session").distinct().count()
 
 
@@ -177,8 +197,8 @@ def test_session_batch_rewrites_only_touched_buckets(spark, tmp_path):
     handler = streaming.SessionBuckets(spark, str(tmp_path / "state"), str(tmp_path / "pub"), devices, 16)
     handler(first, 0)
     handler(later, 1)
-    assert len(handler._written_buckets(handler.spans, 0)) > 1
-    assert len(handler._written_buckets(handler.spans, 1)) == 1
+    assert len(handler.table.written("spans", 0)) > 1
+    assert len(handler.table.written("spans", 1)) == 1
     got = streaming.published(spark, str(tmp_path / "pub"))
     assert _rows(got) == _rows(sessions.session_duration_by_number(first.unionByName(later), devices))
     resized = streaming.SessionBuckets(spark, str(tmp_path / "state"), str(tmp_path / "pub"), devices, 8)
