@@ -81,7 +81,10 @@ def number_sessions(spans: DataFrame, devices: DataFrame | None = None, grain: s
         )
         extra = ["country"]
 
-    numbered = ranked.join(offsets, ["device_id", "_slice"])
+    # Null-safe keys: sessions without a player id are numbered as one group, as a window would.
+    offsets = offsets.withColumnRenamed("device_id", "_o_device").withColumnRenamed("_slice", "_o_slice")
+    same_slice = F.col("device_id").eqNullSafe(F.col("_o_device")) & F.col("_slice").eqNullSafe(F.col("_o_slice"))
+    numbered = ranked.join(offsets, same_slice)
     return numbered.select(
         *[c for c in spans.columns],
         (F.col("_offset") + F.col("_pos")).cast("long").alias("session_number"),

@@ -118,6 +118,25 @@ def test_numbering_spans_days_exactly(spark):
     assert got == want
 
 
+def test_sessions_without_player_id_are_numbered_as_one_player(spark):
+    """A NULL device_id is one group, as in a window partitioned by player, and its country is 'Unknown'."""
+    from pyspark.sql import Window
+
+    rows = [(d, i, f"2021-11-17 {(i * 5) % 24:02d}:00:00", 30 + i) for d in (None, 1) for i in range(6)]
+    df = spark.createDataFrame(rows, "device_id long, session long, ts string, d long").select(
+        "device_id", "session",
+        F.to_timestamp_ntz("ts").alias("session_start"),
+        F.to_timestamp_ntz("ts").alias("session_end"),
+        F.col("d").alias("session_duration_sec"),
+    )
+    numbered = sessions.number_sessions(df, fixtures.devices(spark))
+    w = Window.partitionBy("device_id").orderBy("session_start", "session")
+    want = {(r.device_id, r.session): r.n for r in df.withColumn("n", F.row_number().over(w)).collect()}
+    got = {(r.device_id, r.session): r.session_number for r in numbered.collect()}
+    assert got == want
+    assert {r.country for r in numbered.where(F.col("device_id").isNull()).collect()} == {"Unknown"}
+
+
 def test_weekly_roll_ups(spark):
     mart = retention.cohort_retention(fixtures.devices(spark))
     avg = {r.week_start: (r.cohorts, r.avg_retention_d1_percent, r.avg_retention_d7_percent)
