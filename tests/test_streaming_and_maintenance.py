@@ -196,6 +196,9 @@ def test_session_batch_rewrites_only_touched_buckets(spark, tmp_path):
     later = _session_rows(spark, [(7, 2, "09:00:00"), (7, 2, "09:02:00")])
     handler = streaming.SessionBuckets(spark, str(tmp_path / "state"), str(tmp_path / "pub"), devices, 16)
     handler(first, 0)
+    # A stop after batch 1's spans and shares were stored but before its manifest: the replay only commits.
+    handler._merge_spans(later, 1)
+    handler._write_shares(1)
     handler(later, 1)
     assert len(handler.table.written("spans", 0)) > 1
     assert len(handler.table.written("spans", 1)) == 1
