@@ -6,8 +6,9 @@ the players who started L and the players who completed L. Every stage counts
 distinct players, so retries and repeated rows change nothing, and each
 percent is relative to the country's installs (2 decimals, halves to even).
 
-Events are reduced to one row per (player, level) before meeting the player
-table, so the hot test device never reaches the join as raw rows.
+Events are read once and reduced to one row per (player, level) before
+meeting the player table, so the hot test device never reaches the join as
+raw rows.
 """
 
 from __future__ import annotations
@@ -22,41 +23,43 @@ def gameplay_funnel(devices: DataFrame, events: DataFrame) -> DataFrame:
     players = devices.select("device_id", normalized_country().alias("country"))
     installs = players.groupBy("country").agg(F.count(F.lit(1)).alias("installs"))
 
-    opened = (
-        events.where(F.col("event") == F.lit(APP_START))
-        .select("device_id")
-        .distinct()
-        .join(players, "device_id")
-        .groupBy("country")
-        .agg(F.count(F.lit(1)).alias("players"))
-    )
+    # One pass over the events: app starts are keyed as level 0 (real levels start at 1),
+    # so one pre-aggregate per (player, level) and one join with the players serve every stage.
+    is_open = F.col("event") == F.lit(APP_START)
     per_level = (
-        events.where(F.col("event").isin(LEVEL_STARTED, LEVEL_COMPLETED) & (F.col("level") >= 1))
-        .groupBy("device_id", "level")
+        events.where(is_open | (F.col("event").isin(LEVEL_STARTED, LEVEL_COMPLETED) & (F.col("level") >= 1)))
+        .groupBy("device_id", F.when(is_open, F.lit(0)).otherwise(F.col("level")).alias("level"))
         .agg(
             F.max(event_is(LEVEL_STARTED).cast("int")).alias("_started"),
             F.max(event_is(LEVEL_COMPLETED).cast("int")).alias("_completed"),
         )
         .join(players, "device_id")
         .groupBy("country", "level")
-        .agg(F.sum("_started").alias("_started"), F.sum("_completed").alias("_completed"))
-    )
-    stages = (
-        installs.select("country", F.lit(0).alias("step"), F.lit("install").alias("stage"),
-                        F.lit(None).cast("int").alias("level"), F.col("installs").alias("players"))
-        .unionByName(
-            opened.select("country", F.lit(1).alias("step"), F.lit("app_start").alias("stage"),
-                          F.lit(None).cast("int").alias("level"), "players")
+        .agg(
+            F.count(F.lit(1)).alias("_players"),
+            F.sum("_started").alias("_started"),
+            F.sum("_completed").alias("_completed"),
         )
-        .unionByName(
-            per_level.select("country", (F.col("level") * 2).alias("step"), F.lit("level_started").alias("stage"),
-                             "level", F.col("_started").alias("players"))
+    )
+    # Each aggregate row becomes its stage rows in place (app_start for level 0, started and
+    # completed for real levels), so the single event pass feeds every stage.
+    def stage(step, name, level, players):
+        return F.struct(
+            step.cast("int").alias("step"), F.lit(name).alias("stage"),
+            level.cast("int").alias("level"), players.cast("long").alias("players"),
         )
-        .unionByName(
-            per_level.select("country", (F.col("level") * 2 + 1).alias("step"), F.lit("level_completed").alias("stage"),
-                             "level", F.col("_completed").alias("players"))
+
+    lvl = F.col("level")
+    stage_rows = F.when(lvl == 0, F.array(stage(F.lit(1), "app_start", F.lit(None), F.col("_players")))).otherwise(
+        F.array(
+            stage(lvl * 2, "level_started", lvl, F.col("_started")),
+            stage(lvl * 2 + 1, "level_completed", lvl, F.col("_completed")),
         )
     )
+    stages = installs.select(
+        "country", F.lit(0).alias("step"), F.lit("install").alias("stage"),
+        F.lit(None).cast("int").alias("level"), F.col("installs").cast("long").alias("players"),
+    ).unionByName(per_level.select("country", F.inline(stage_rows)))
     out = stages.join(installs, "country").select(
         "country",
         F.col("step").cast("long").alias("step"),
