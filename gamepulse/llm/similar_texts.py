@@ -9,7 +9,8 @@ Inside each region
 - the most typical document is the pivot, and the others are compared with it;
 - documents linked by now need no further comparison;
 - the rest go on to the next level with a new pivot, and the last level compares
-  what is left with each other, inside windows given by the triangle inequality.
+  what is left with each other inside windows given by the triangle inequality (sets of too different size,
+  or with too many n-grams of their own before the first shared one, lie apart).
 
 Comparisons start from small sketches that bound the distance from below, so no
 link is lost, and only pairs that may be linked are compared n-gram by n-gram.
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from gamepulse.llm.common import map_batches, stored, table, utf8
 
 #: Cells of the table of n-gram frequencies, and bits of the filter of wanted documents.
-CELLS, FILTER_BITS = 1 << 20, 1 << 25
+CELLS, FILTER_BITS = 1 << 22, 1 << 23
 #: Bits of a set's sketch.
 SKETCH_BITS = 2048
 REMEMBERED = 500_000
@@ -63,32 +64,39 @@ def shingles(text: bytes, n: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(out)
 
 
-def _summed(rows: DataFrame, size: int) -> np.ndarray:
-    """Sum of arrays of a fixed size, one in each row (``data``, little-endian 32-bit)."""
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.uint32)
-        for batch in batches:
-            for data in batch["data"]:
-                total += np.frombuffer(data.as_buffer(), "<u4")
-        yield pa.RecordBatch.from_pydict({"data": [total.tobytes()]})
-
-    parts = rows.repartition(8).mapInArrow(add, "data binary").collect()
-    return np.sum([np.frombuffer(x.data, "<u4") for x in parts], axis=0, dtype=np.uint32)
-
-
 def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:
-    """About how many texts hold an n-gram, by the last bits of its hash."""
+    """About how many texts hold an n-gram, by the last bits of its hash.
+
+    Frequencies are logarithms in steps of a twelfth of a doubling, so that the
+    whole table takes ``CELLS`` bytes. Tasks add up their counts in two steps.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells, hashes = np.zeros(CELLS, np.uint32), WordHashes()
+        cells, hashes = np.zeros(CELLS, np.uint16), WordHashes()
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                found = [shingles(x.as_py(), n, hashes) for x in batch["text"].slice(start, 500)]
-                cells += np.bincount((np.concatenate(found) & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS).astype(np.uint32)
-        yield pa.RecordBatch.from_pydict({"data": [cells.tobytes()]})
-
-    return _summed(texts.mapInArrow(count, "data binary"), CELLS)
+            for start in range(0, batch.num_rows, 2000):
+                found = [shingles(x.as_py(), n, hashes) for x in batch["text"].slice(start, 2000)]
+                more = np.bincount((np.concatenate(found) & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
+                cells = np.minimum(cells + more, 65535).astype(np.uint16)
+        if cells.any():
+            yield pa.RecordBatch.from_pydict({"data": [cells.tobytes()]})
+
+    def add(kind: str, last: bool) -> object:
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(CELLS, np.uint32)
+            for batch in batches:
+                for data in batch["data"]:
+                    total += np.frombuffer(data.as_buffer(), kind)
+            if last:
+                total = np.minimum(12 * np.log2(total + 1.0), 255).astype(np.uint8)
+            if total.any():
+                yield pa.RecordBatch.from_pydict({"data": [total.tobytes()]})
+
+        return added
+
+    parts = texts.mapInArrow(count, "data binary").repartition(12).mapInArrow(add("<u2", False), "data binary")
+    found = parts.repartition(1).mapInArrow(add("<u4", True), "data binary").collect()
+    return np.frombuffer(found[0].data, np.uint8) if found else np.zeros(CELLS, np.uint8)
 
 
 def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -106,7 +114,7 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             rarest = np.argsort(often, kind="stable")[: size - -(-percent * size // 100) + 1]
             node = xxhash.xxh3_64_intdigest(found.tobytes()) >> 1
             parity = np.bincount((found >> np.uint64(40)).astype(np.int64) & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
-            typical = int(1000 * np.log2(often + 1.0).mean()) if size else 0
+            typical = int(1000 * often.mean()) if size else 0
             out["n_shingles"].append(size)
             out["node"].append(node if size else None)
             out["keys"].append(found[rarest].view(np.int64))
@@ -149,14 +157,18 @@ class _Join:
 
     def __init__(self, docs: DataFrame, sets: DataFrame, n: int, percent: int):
         self.docs, self.n, self.percent = docs, n, percent
-        keys = sets.select(F.explode("keys").alias("key"), "node", "typical", "n_shingles")
+        keys = sets.select(F.posexplode("keys").alias("place", "key"), "node")
         shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("key")
-        self.members = stored(keys.join(shared, "key").distinct(), "region_members")
-        nodes = self.members.select("node").distinct()
+        found = stored(keys.join(shared, "key").distinct(), "region_members")
+        nodes = found.select("node").distinct()
         self.sketches = stored(
-            sets.join(nodes, "node").groupBy("node").agg(F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")),
+            sets.join(nodes, "node").groupBy("node").agg(
+                F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id"),
+                F.first("n_shingles").alias("size"), F.first("typical").alias("typical"),
+            ),
             "sketches",
         )
+        self.members = found.join(self.sketches.select("node", "size", "typical"), "node")
         self.sets: DataFrame | None = None
         self.links = docs.sparkSession.createDataFrame([], "a long, b long")
         self.components = self.links.select(F.col("a").alias("node"), F.col("b").alias("component"))
@@ -169,7 +181,7 @@ class _Join:
 
     def near(self, pairs: DataFrame) -> DataFrame:
         """Of distinct pairs (a, b), those whose sketches and sizes allow a link."""
-        s = self.sketches.drop("doc_id")
+        s = self.sketches.select("node", "sketch", "size")
         joined = pairs.join(s.select(F.col("node").alias("a"), F.col("sketch").alias("x"), F.col("size").alias("m")), "a")
         joined = joined.join(s.select(F.col("node").alias("b"), F.col("sketch").alias("y"), F.col("size").alias("k")), "b")
         percent = self.percent
@@ -220,6 +232,9 @@ class _Join:
 
     def compare(self, pairs: DataFrame) -> None:
         """Compare pairs n-gram by n-gram, keep the links and bring the components up to date."""
+        pairs = stored(pairs, "compared_pairs")
+        if pairs.isEmpty():
+            return
         sets = self.load_sets()
         joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
         joined = joined.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
@@ -238,25 +253,29 @@ class _Join:
         tied = self.components.select(F.col("node").alias("a"), F.col("component").alias("b"))
         self.components = connected(tied.union(found))
 
+    def _first_shared(self, x: str, y: str) -> str:
+        """Holds at the rarest n-gram that two linked sets share: those before it are in one set only."""
+        less, more = 100 - self.percent, 100 + self.percent
+        sizes = f"100 * least({x}.size, {y}.size) >= {self.percent} * greatest({x}.size, {y}.size)"
+        return f"{more} * ({x}.place + {y}.place) <= {less} * ({x}.size + {y}.size) and {sizes}"
+
     def run(self) -> DataFrame:
         left = self.members
         for _ in range(PIVOT_LEVELS):
-            pivots = left.groupBy("key").agg(F.max_by("node", "typical").alias("pivot"))
-            joined = left.join(pivots.withColumnRenamed("key", "_key"), F.col("key") == F.col("_key")).drop("_key")
-            pairs = joined.where("node != pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b"), "typical").distinct()
-            pairs = stored(self.near(pairs.select("a", "b")), "near_pairs")
+            pivot = F.max_by(F.struct("node", "place", "size"), "typical").alias("p")
+            pivots = left.groupBy(F.col("key").alias("k")).agg(pivot).select("k", "p.*")
+            pairs = left.alias("x").join(pivots.alias("y"), F.expr(f"x.key = y.k and x.node != y.node and {self._first_shared('x', 'y')}"))
+            pairs = stored(self.near(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()), "near_pairs")
             # First one pivot for each document; the others only where that left them apart.
-            first = pairs.groupBy("a").agg(F.min("b").alias("b"))
-            self.compare(first)
-            apart = self.labelled(self.labelled(pairs, "a", "ca"), "b", "cb").where("ca != cb").select("a", "b")
-            self.compare(apart)
-            left = stored(self._open(joined.where("node != pivot").drop("pivot")), "region_members")
-        others = self.labelled(left, "node", "component")
-        x = others.select("key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("n_shingles").alias("m"))
-        y = others.select(F.col("key").alias("k"), F.col("node").alias("b"), F.col("component").alias("cb"), F.col("n_shingles").alias("l"))
-        window = f"a < b and ca != cb and 100 * least(m, l) >= {self.percent} * greatest(m, l)"
-        rest = x.join(y, F.col("key") == F.col("k")).where(window).select("a", "b").distinct()
-        self.compare(stored(self.near(rest), "near_pairs"))
+            self.compare(pairs.groupBy("a").agg(F.min("b").alias("b")))
+            self.compare(self.labelled(self.labelled(pairs, "a", "ca"), "b", "cb").where("ca != cb").select("a", "b"))
+            done = pivots.select("k", F.col("node").alias("done"))
+            left = left.join(done, (F.col("key") == F.col("k")) & (F.col("node") == F.col("done")), "left_anti")
+            left = stored(self._open(left), "region_members")
+        left = self.labelled(left, "node", "component")
+        apart = F.expr(f"x.key = y.key and x.node < y.node and x.component != y.component and {self._first_shared('x', 'y')}")
+        rest = left.alias("x").join(left.alias("y"), apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        self.compare(self.near(rest.distinct()))
         return self.components
 
     def _open(self, left: DataFrame) -> DataFrame:
