@@ -27,7 +27,7 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 #: Pieces whose ids a worker remembers; a full memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 900_000
 
 #: Unicode white space, which the tokenizer's own pattern calls \s.
 SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -59,11 +59,9 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > REMEMBERED:
-            self.known.clear()
         parts = {piece: _without_punctuation(piece) for piece in pieces}
         cores = {core for core in parts.values() if core not in self.known}
-        rests = {piece[len(core):] for piece, core in parts.items()} - self.known.keys()
+        rests = {rest for piece, core in parts.items() if (rest := piece[len(core):]) not in self.known}
         spaced = [x for x in cores if x[0] == " " and len(x) > 1]
         if spaced:  # one text of many words: only the first id of each word holds a space
             ids = np.array(self._encode(["".join(spaced)])[0], "<u4")
@@ -77,13 +75,14 @@ class PieceEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        pieces = PIECE.findall(text)
-        found = list(map(self.known.get, pieces))
-        if None in found:
-            self._learn({piece for piece, ids in zip(pieces, found, strict=True) if ids is None})
-            found = [self.known[piece] if ids is None else ids for piece, ids in zip(pieces, found, strict=True)]
-        return b"".join(found)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [PIECE.findall(text) for text in texts]
+        new = {piece for pieces in split for piece in pieces if piece not in self.known}
+        if len(self.known) + len(new) > REMEMBERED:
+            self.known.clear()
+            new = {piece for pieces in split for piece in pieces}
+        self._learn(new)
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
 def _without_punctuation(piece: str) -> str:
@@ -113,7 +112,7 @@ def write_token_files(
     def encode(batch: dict) -> dict:
         encoder = _encoder(definition)
         end = np.array([end_id], "<u4").tobytes()
-        found = [encoder.encode(text) + end for text in batch["text"].to_pylist()]
+        found = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
         ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(found), "<i4"))
         return {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends), values)}
