@@ -62,7 +62,7 @@ class PieceEncoder:
         parts = {piece: _without_punctuation(piece) for piece in pieces}
         cores = {core for core in parts.values() if core not in self.known}
         rests = {rest for piece, core in parts.items() if (rest := piece[len(core):]) not in self.known}
-        spaced = [x for x in cores if x[0] == " " and len(x) > 1]
+        spaced = [x for x in cores if x[0] == " " and len(x) > 1 and not x[1].isspace()]
         if spaced:  # one text of many words: only the first id of each word holds a space
             ids = np.array(self._encode(["".join(spaced)])[0], "<u4")
             data = ids.tobytes()
