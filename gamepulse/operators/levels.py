@@ -16,7 +16,7 @@ so it is broadcast only when its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.functions.columns import (
@@ -93,21 +93,27 @@ def lose_rate_by_level_pooled(events: DataFrame, min_level: int | None = None) -
     return with_lose_rate(grouped, ["level"])
 
 
-def level_time_spent(events: DataFrame, max_sec: float = 3600.0) -> DataFrame:
+def level_time_spent(events: DataFrame) -> DataFrame:
     """Seconds spent per attempt on each level, from ``param1`` of completions and failures.
 
-    A duration is usable when it lies in (0, ``max_sec``]; NULL, zero,
-    negative and absurdly large values are counted in ``invalid_rows`` and
-    left out of the means. A NULL level is its own row.
+    Every positive duration counts; NULL, zero, negative and non-finite values
+    are counted in ``invalid_rows``. The medians, of whole seconds, resist the
+    extreme values that sway the means. A NULL level is its own row.
     """
     sec = F.col("param1")
-    valid = sec.isNotNull() & (sec > 0) & (sec <= F.lit(max_sec))
+    valid = sec.isNotNull() & (sec > 0) & (sec < F.lit(float("inf")))
+
+    def median(condition: Column) -> Column:
+        return F.percentile(F.when(condition, F.floor(sec)), 0.5)
+
     done, failed = event_is(LEVEL_COMPLETED), event_is(LEVEL_FAILED)
     rows = events.where(F.col("event").isin(LEVEL_COMPLETED, LEVEL_FAILED))
     return rows.groupBy("level").agg(
         F.count_if(done & valid).alias("completions"),
         F.avg(F.when(done & valid, sec)).alias("avg_complete_sec"),
+        median(done & valid).alias("median_complete_sec"),
         F.count_if(failed & valid).alias("fails"),
         F.avg(F.when(failed & valid, sec)).alias("avg_fail_sec"),
+        median(failed & valid).alias("median_fail_sec"),
         F.count_if(~valid).alias("invalid_rows"),
     )

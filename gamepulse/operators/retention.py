@@ -75,39 +75,41 @@ def weekly_retention_weighted(devices: DataFrame, days: Sequence[int] = DEFAULT_
     return _with_rates(agg, ("week_start",), days, with_ratio=False)
 
 
-def _day_mask(max_day: int) -> Column:
-    """Bit d of the result is set when the calendar holds first_date + d (1 <= d <= max_day).
+#: Days that one 64-bit mask holds.
+MASK_DAYS = 62
 
-    One pass over the array per player, however many days are asked for.
-    """
+
+def _day_mask(before: int) -> Column:
+    """Bit d of the result is set when the calendar holds first_date + before + d (1 <= d <= MASK_DAYS)."""
     def offset(d: Column) -> Column:
-        return F.datediff(d, F.col("first_date"))
+        return F.datediff(d, F.col("first_date")) - before
 
-    bits = F.aggregate(
+    return F.aggregate(
         F.coalesce(F.col("dates"), F.array().cast("array<date>")),
         F.lit(0).cast("long"),
         lambda acc, d: F.when(
-            d.isNotNull() & offset(d).between(1, max_day),
+            d.isNotNull() & offset(d).between(1, MASK_DAYS),
             acc.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), offset(d))),
         ).otherwise(acc),
     )
-    return bits
 
 
 def retention_curve(devices: DataFrame, max_day: int = 30) -> DataFrame:
     """Exact-day retention for each day 1..max_day of every cohort.
 
     One row per (first_date, country, day); days a cohort has not reached
-    report 0. Each player's calendar is folded once into a bit mask, the
+    report 0. Each player's calendar is folded into bit masks of 62 days, the
     cohort aggregation counts each bit, and ``unpivot`` turns the per-day
     columns into rows - the calendar is never exploded.
     """
-    if not 1 <= max_day <= 62:
-        raise ValueError("max_day must lie between 1 and 62")
-    masked = devices.select("first_date", normalized_country().alias("country"), _day_mask(max_day).alias("mask"))
+    if max_day < 1:
+        raise ValueError("max_day must be at least 1")
+    masks = [_day_mask(before).alias(f"mask{before}") for before in range(0, max_day, MASK_DAYS)]
+    masked = devices.select("first_date", normalized_country().alias("country"), *masks)
 
     def bit(d: int) -> Column:
-        return F.shiftright(F.col("mask"), d).bitwiseAND(F.lit(1)) == 1
+        before = (d - 1) // MASK_DAYS * MASK_DAYS
+        return F.shiftright(F.col(f"mask{before}"), d - before).bitwiseAND(F.lit(1)) == 1
 
     agg = masked.groupBy("first_date", "country").agg(
         F.count(F.lit(1)).alias("installs"),

@@ -10,6 +10,7 @@ to a fresh folder under the session's shared work folder
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from gamepulse.sources import saved, schemas
 from gamepulse.sources.tables import Tables
 from gamepulse.streaming import marts as streaming_marts
 
+LOG = logging.getLogger(__name__)
+
 # The dashboard's mart names and the files its exports write.
 RETENTION_MART = "retention_by_country"
 LOSE_RATE_MART = "lose_rate_by_level"
@@ -347,6 +350,7 @@ def _export(mart_name: str, mart: DataFrame, out_dir: str) -> csv_export.ExportR
 def _export_and_read_back(spark: SparkSession, tables_dir: str, mart_name: str) -> DataFrame:
     mart = marts(Tables(spark, tables_dir))[mart_name]
     report = _export(mart_name, mart, output_dir(spark, f"export_{mart_name}"))
+    LOG.info("wrote %s: %d rows, columns %s", report.path, report.row_count, ", ".join(report.columns))
     return csv_export.read_csv(spark, report.path, schemas.MARTS[mart_name][0])
 
 
@@ -369,7 +373,7 @@ def refresh_dashboard_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    work = output_dir(spark, "mart_csv_round_trip")
+    work = storage.new_run_dir(spark, "mart_csv_round_trip")
     parts = []
     for name, mart in marts(Tables(spark, tables_dir)).items():
         schema, keys = schemas.MARTS[name]
@@ -410,20 +414,25 @@ def devices_calendar_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Streams ---------------------------------------------------------------------
 
 
-def _run_stream(spark: SparkSession, job: str, start) -> DataFrame:
+def _run_stream(spark: SparkSession, job: str, mart_name: str, start) -> DataFrame:
+    """Run a stream over all files present; the published mart, empty where there were none."""
     out = output_dir(spark, job)
     query = start(f"{out}/checkpoint", f"{out}/published")
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return streaming_marts.published(spark, f"{out}/published")
+    published = streaming_marts.published(spark, f"{out}/published")
+    return spark.createDataFrame([], schemas.MARTS[mart_name][0]) if published is None else published
 
 
 def lose_rate_by_level_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     events = streaming_marts.event_source(spark, tables_dir)
     return _run_stream(
-        spark, "lose_rate_by_level_stream", lambda ck, pub: streaming_marts.lose_rate_stream(events, t.devices, ck, pub)
+        spark,
+        "lose_rate_by_level_stream",
+        LOSE_RATE_MART,
+        lambda ck, pub: streaming_marts.lose_rate_stream(events, t.devices, ck, pub),
     )
 
 
@@ -433,6 +442,7 @@ def session_duration_by_number_stream(spark: SparkSession, tables_dir: str) -> D
     return _run_stream(
         spark,
         "session_duration_by_number_stream",
+        SESSION_MART,
         lambda ck, pub: streaming_marts.session_duration_stream(events, t.devices, ck, pub),
     )
 
@@ -440,5 +450,8 @@ def session_duration_by_number_stream(spark: SparkSession, tables_dir: str) -> D
 def cohort_retention_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     devices = streaming_marts.devices_source(spark, tables_dir)
     return _run_stream(
-        spark, "cohort_retention_stream", lambda ck, pub: streaming_marts.retention_stream(devices, ck, pub)
+        spark,
+        "cohort_retention_stream",
+        RETENTION_MART,
+        lambda ck, pub: streaming_marts.retention_stream(devices, ck, pub),
     )

@@ -1,19 +1,15 @@
 """Single-file CSV exports of the marts, as the dashboard reads them.
 
-Spark writes a folder of part files; the dashboard wants one file. A mart is
-small (one row per cohort, per level and country, or per session number and
-country), so it is gathered into a single sorted partition, written to a
-staging folder created for this run, and its one part file is copied over the
-target file name. A rerun after a stop simply starts again and leaves one
-complete file. The written row count is observed during the write itself,
-after the sort, so the mart is computed once.
+Spark sorts a mart in parallel and writes part files to a staging folder in the
+shared work folder. Their bytes are then joined in order behind one header, and
+the finished file takes its place in one step: a stopped run leaves the older
+file as it was. The row count is observed during the write itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -53,23 +49,26 @@ def export_csv(df: DataFrame, out_dir: str, file_name: str, order_by: Sequence[s
     """
     spark = df.sparkSession
     storage.mkdirs(spark, out_dir)
-    staging = f"{out_dir}/_staging-{file_name}-{uuid.uuid4().hex}"
+    staging = storage.new_run_dir(spark, "csv_staging")
     obs = Observation()
-    ordered = df.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order_by])
+    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     ordered = ordered.observe(obs, F.count(F.lit(1)).alias("rows"))
-    ordered.write.mode("errorifexists").options(**CSV_OPTIONS).csv(staging)
-    parts = [n for n in storage.list_names(spark, staging) if n.startswith("part-")]
-    if len(parts) != 1:
-        raise OSError(f"expected one part file in {staging}, found {len(parts)}")
+    ordered.write.mode("errorifexists").options(**CSV_OPTIONS | {"header": "false"}).csv(staging)
+    parts = sorted(n for n in storage.list_names(spark, staging) if n.startswith("part-"))
+    header = ",".join(_quoted(c) for c in df.columns) + "\n"
     target = f"{out_dir}/{file_name}"
-    storage.copy_over(spark, f"{staging}/{parts[0]}", target)
+    storage.join_files(spark, header.encode(), [f"{staging}/{n}" for n in parts], target)
     storage.remove_own(spark, staging)
     return ExportReport(target, int(obs.get["rows"]), tuple(df.columns))
 
 
+def _quoted(name: str) -> str:
+    return '"' + name.replace('"', '""') + '"' if any(c in name for c in ',"\r\n') else name
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Parse an exported file back with the mart's column types."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST").option("multiLine", "true").csv(path)
 
 
 def reports_frame(spark: SparkSession, reports: Sequence[ExportReport]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Where jobs keep their outputs, and small file-system helpers.
 
-Jobs write under one shared folder: the session's ``spark.checkpoint.dir``
-(on a cluster it names shared storage), or, where that is unset, a folder
-inside the SQL warehouse directory. Each run takes a fresh sub-folder, so a
+Jobs write under one shared folder: the session's ``spark.checkpoint.dir``.
+A cluster must set it to shared storage; a local session that doesn't uses a
+folder inside the SQL warehouse directory. Each run takes a fresh sub-folder, so a
 job never overwrites data it did not make.
 
 File operations go through Hadoop's ``FileSystem``, so the same code works on
@@ -26,6 +26,8 @@ def work_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return f"{root.rstrip('/')}/{WORK_SUBDIR}"
@@ -67,20 +69,38 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-def copy_over(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy one file onto ``dst``, replacing its content if it exists, and drop the source.
+def join_files(spark: SparkSession, head: bytes, sources: list[str], target: str) -> None:
+    """Write ``head`` and then the content of ``sources`` to the file ``target``.
 
-    On a local disk the copy goes through the raw file system, so no ``.crc``
-    checksum file appears next to the exported file.
+    The bytes go to a new file beside the target, which then takes its name, so
+    a stop never leaves a cut-off target. On a local disk the raw file system is
+    used, and no ``.crc`` file appears.
     """
-    sp, sfs = _path(spark, src)
-    dp, dfs = _path(spark, dst)
-    checksummed = _jvm(spark).org.apache.hadoop.fs.ChecksumFileSystem
-    if checksummed._java_lang_class.isInstance(dfs):
-        dfs = dfs.getRawFileSystem()
-    ok = _jvm(spark).org.apache.hadoop.fs.FileUtil.copy(sfs, sp, dfs, dp, True, True, _hadoop_conf(spark))
-    if not ok:
-        raise OSError(f"could not copy {src} to {dst}")
+    jvm, conf = _jvm(spark), _hadoop_conf(spark)
+    path, fs = _path(spark, target)
+    local = jvm.org.apache.hadoop.fs.ChecksumFileSystem._java_lang_class.isInstance(fs)
+    fs = fs.getRawFileSystem() if local else fs
+    made = jvm.org.apache.hadoop.fs.Path(path.getParent(), f".{path.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(made, False)
+    try:
+        out.write(head)
+        for source in sources:
+            p, source_fs = _path(spark, source)
+            data = source_fs.open(p)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(data, out, conf, False)
+            finally:
+                data.close()
+    finally:
+        out.close()
+    if local:
+        if not fs.rename(made, path):
+            raise OSError(f"could not put {target} in place")
+        return
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(path.toUri(), conf).rename(made, path, options)
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

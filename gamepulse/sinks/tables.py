@@ -321,8 +321,14 @@ class SpanStore:
         self.table.commit(n)
         return True
 
-    def apply_all(self, batches: Iterable[DataFrame]) -> DataFrame:
-        for n, batch in enumerate(batches):
+    def apply_all(self, batches: Iterable[DataFrame], first: int | None = None) -> DataFrame:
+        """Merge batches in order and return the stored spans.
+
+        ``first`` is the lasting number of the first batch; those already applied
+        are skipped, so a stopped run is repeated with the same ``first``. Without
+        it the batches are new and follow those already applied.
+        """
+        for n, batch in enumerate(batches, self.applied_batches() if first is None else first):
             self.apply(n, batch)
         return self.current()
 

@@ -41,12 +41,16 @@ from gamepulse.sinks.tables import BatchVersions, BucketedTable
 from gamepulse.sources import schemas
 
 
-def watch(spark: SparkSession, folder: str, file_glob: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of the rows of Parquet files matching ``file_glob`` as they land in ``folder``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def watch(spark: SparkSession, folder: str, table: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of ``table`` as its Parquet files land in ``folder``.
+
+    The table may be a file ``<table>.parquet``, a folder of that name with part
+    files, or any number of files ``<table>-*.parquet``.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}{{.parquet*,-*.parquet}}")
 
 
 class _AddCounts:
@@ -247,8 +251,8 @@ def published(spark: SparkSession, publish_root: str) -> DataFrame | None:
 
 
 def event_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return watch(spark, folder, "game_events*.parquet", schemas.GAME_EVENTS, max_files_per_trigger)
+    return watch(spark, folder, "game_events", schemas.GAME_EVENTS, max_files_per_trigger)
 
 
 def devices_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return watch(spark, folder, "devices*.parquet", schemas.DEVICES, max_files_per_trigger)
+    return watch(spark, folder, "devices", schemas.DEVICES, max_files_per_trigger)
