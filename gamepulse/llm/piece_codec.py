@@ -28,7 +28,7 @@ SPACE = "▁"
 #: Longer words are merged one by one.
 LONGEST = 40
 #: Words whose ids a worker remembers; a full memory starts afresh.
-REMEMBERED = 800_000
+REMEMBERED = 300_000
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 NEVER = np.iinfo(np.int32).max
 LEADING = 20
@@ -221,8 +221,8 @@ class PieceModel:
             by_length[len(word) if regular else 0].append(word)
         for length, words in by_length.items():
             if length:
-                for start in range(0, len(words), 20_000):
-                    part = words[start : start + 20_000]
+                for start in range(0, len(words), 5000):
+                    part = words[start : start + 5000]
                     known.update((w, self._with_bytes(w, ids)) for w, ids in zip(part, self.search(part), strict=True))
             else:
                 known.update((w, self._with_bytes(w, self.merge(w))) for w in words)
@@ -265,8 +265,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", ids
         import pandas as pd
 
         out = []
-        for start in range(0, len(texts), 2000):
-            part = texts.iloc[start : start + 2000].fillna("").tolist()
+        for start in range(0, len(texts), 1000):
+            part = texts.iloc[start : start + 1000].fillna("").tolist()
             out += [np.frombuffer(x, "<i4") for x in sent.value.encode(part)]
         return pd.Series(out, dtype=object)
 
