@@ -182,15 +182,16 @@ def drop_unknown_languages(docs: DataFrame) -> DataFrame:
     """The documents (doc_id, text, lang, source) whose language is known.
 
     A document's ``lang`` is what it declares, and its ``source`` is its host.
-    All columns of ``docs`` stay as they are.
+    All columns of ``docs`` stay as they are. Every row is judged by itself, so
+    missing and repeated ids do no harm.
     """
     model = learn_languages(docs)
     if not model.languages:
-        return docs.limit(0)
-    source = F.col("source")
+        return docs
+    row_key = F.xxhash64("doc_id", "text", "lang", "source")
     rows = docs.select(
-        F.col("doc_id").cast("long").alias("id"), utf8("text").alias("text"), F.col("lang").alias("declared"),
-        F.lit("").alias("suffix"), F.lit("").alias("site"), source.alias("host"),
+        row_key.alias("id"), utf8("text").alias("text"), F.col("lang").alias("declared"),
+        F.lit("").alias("suffix"), F.lit("").alias("site"), F.col("source").alias("host"),
     )
-    known = identify_languages(rows, model).where("known").select(F.col("id").alias("_known_id")).distinct()
-    return docs.join(known, F.col("doc_id") == F.col("_known_id"), "left_semi")
+    known = identify_languages(rows, model).where("known").select(F.col("id").alias("_known")).distinct()
+    return docs.join(known, row_key == F.col("_known"), "left_semi")

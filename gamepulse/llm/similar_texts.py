@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm.common import map_batches, stored, table, utf8
@@ -100,7 +100,7 @@ def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Of (doc_id, text): the set's size, ``node`` (a hash of the set, null if empty), its rarest
+    """Of (doc_id, row_key, text): the set's size, ``node`` (a hash of the set, null if empty), its rarest
     n-grams as ``keys``, a sketch, and how typical its n-grams are."""
     sent = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(docs.select("text"), n))
     hashes = WordHashes()
@@ -123,7 +123,7 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             out["typical"].append((typical << 40) + (node & ((1 << 40) - 1)))
         return batch | out
 
-    schema = "doc_id long, n_shingles long, node long, keys array<long>, sketch binary, typical long"
+    schema = "doc_id long, row_key long, n_shingles long, node long, keys array<long>, sketch binary, typical long"
     return map_batches(docs, schema, describe)
 
 
@@ -163,7 +163,7 @@ class _Join:
         nodes = found.select("node").distinct()
         self.sketches = stored(
             sets.join(nodes, "node").groupBy("node").agg(
-                F.first("sketch").alias("sketch"), F.min("doc_id").alias("doc_id"),
+                F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key"),
                 F.first("n_shingles").alias("size"), F.first("typical").alias("typical"),
             ),
             "sketches",
@@ -205,12 +205,10 @@ class _Join:
             def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 bits = np.zeros(FILTER_BITS, bool)
                 for batch in batches:
-                    bits[_slots(batch["doc_id"].to_numpy())] = True
+                    bits[_slots(batch["row_key"].to_numpy())] = True
                 yield pa.RecordBatch.from_pydict({"data": [np.packbits(bits).tobytes()]})
 
-            # Bits are joined by "or": each task marks its own ids, and ids are dealt out by slot.
-            wanted = self.sketches.select("doc_id").where("doc_id is not null")
-            dealt = wanted.repartition(8, F.xxhash64("doc_id"))
+            dealt = self.sketches.select("row_key").repartition(8, "row_key")
             parts = dealt.mapInArrow(mark, "data binary").collect()
             bits = np.zeros(FILTER_BITS // 8, np.uint8)
             for part in parts:
@@ -218,15 +216,15 @@ class _Join:
             sent = self.docs.sparkSession.sparkContext.broadcast(np.unpackbits(bits).astype(bool))
 
             def pick(batch: dict) -> dict:
-                ids = batch["doc_id"]
-                rows = np.flatnonzero(sent.value[_slots(ids.fill_null(0).to_numpy())])
+                keys = batch["row_key"]
+                rows = np.flatnonzero(sent.value[_slots(keys.to_numpy())])
                 found = [shingles(batch["text"][i].as_py(), n, hashes) for i in rows.tolist()]
                 nodes = [xxhash.xxh3_64_intdigest(x.tobytes()) >> 1 for x in found]
-                return {"node": nodes, "doc_id": ids.take(pa.array(rows)), "grams": [(x >> np.uint64(32)).astype("<u4").tobytes() for x in found]}
+                return {"node": nodes, "row_key": keys.take(pa.array(rows)), "grams": [(x >> np.uint64(32)).astype("<u4").tobytes() for x in found]}
 
-            picked = map_batches(self.docs, "node long, doc_id long, grams binary", pick)
-            chosen = self.sketches.select(F.col("node").alias("_node"), F.col("doc_id").alias("_id"))
-            same = (F.col("node") == F.col("_node")) & (F.col("doc_id") == F.col("_id"))
+            picked = map_batches(self.docs, "node long, row_key long, grams binary", pick)
+            chosen = self.sketches.select(F.col("node").alias("_node"), F.col("row_key").alias("_key"))
+            same = (F.col("node") == F.col("_node")) & (F.col("row_key") == F.col("_key"))
             self.sets = stored(picked.join(chosen, same, "left_semi").dropDuplicates(["node"]), "region_sets")
         return self.sets
 
@@ -285,8 +283,26 @@ class _Join:
         return left.join(regions.select("key"), "key", "left_semi")
 
 
-def _slots(ids: np.ndarray) -> np.ndarray:
-    return ((ids.astype(np.uint64) * MIXERS[0]) >> np.uint64(64 - FILTER_BITS.bit_length() + 1)).astype(np.int64)
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return ((keys.astype(np.uint64) * MIXERS[0]) >> np.uint64(64 - FILTER_BITS.bit_length() + 1)).astype(np.int64)
+
+
+def _row_key(id_col: str, text_col: str) -> Column:
+    """Tells rows apart even where ids are missing or repeated."""
+    return F.xxhash64(F.col(id_col).cast("long"), utf8(text_col))
+
+
+def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """Every row's id, key, set size, ``node``, ``component`` and the ``smallest`` id in it."""
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), _row_key(id_col, text_col).alias("row_key"), utf8(text_col).alias("text")
+    )
+    sets = stored(describe_sets(texts, n, percent), "ngram_sets")
+    join = _Join(texts, sets, n, percent)
+    rows = sets.select("doc_id", "row_key", "n_shingles", "node")
+    grouped = stored(_with_component(rows, join.run()), "document_components")
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest")).withColumnRenamed("component", "_component")
+    return grouped.join(smallest, F.col("component") == F.col("_component"), "left").drop("_component")
 
 
 def similar_groups(
@@ -297,23 +313,18 @@ def similar_groups(
     Words are lower-cased (A-Z) and cut at ASCII white space. Returns one row per
     input row: doc_id, ``n_shingles`` (size of its set of word ``n``-grams) and
     ``component_id``, the smallest id that it reaches over links. Texts without
-    words are linked with nothing and keep their own id. Other columns of
-    ``docs`` are not read.
+    words are linked with nothing and keep their own id. Rows without an id link
+    like others, and have no ``component_id`` only if they reach no id. Other
+    columns of ``docs`` are not read.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), utf8(text_col).alias("text"))
-    sets = stored(describe_sets(texts, n, percent), "ngram_sets")
-    join = _Join(texts, sets, n, percent)
-    rows = sets.select("doc_id", "n_shingles", "node")
-    grouped = stored(_with_component(rows, join.run()), "document_components")
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest")).withColumnRenamed("component", "_component")
-    return grouped.join(smallest, F.col("component") == F.col("_component"), "left").select(
+    return _grouped(docs, n, percent, id_col, text_col).select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
     )
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     found = rows.join(components.withColumnRenamed("node", "_node"), F.col("node") == F.col("_node"), "left")
-    return found.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component"))
+    return found.withColumn("component", F.coalesce("component", "node")).drop("_node")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,7 +335,12 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """One document (doc_id, text) of each group of similar ones: that with the smallest id.
 
-    All columns stay; repeated rows of that document stay too.
+    All columns stay; repeated rows of that document stay too, and so do texts
+    without words. In a group without any id, one text and its copies stay.
     """
-    kept = similar_groups(docs, n, percent).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select(F.col("doc_id").alias("_kept")).distinct(), F.col("doc_id") == F.col("_kept"), "left_semi")
+    rows = _grouped(docs, n, percent, "doc_id", "text")
+    stays = F.when(F.col("smallest").isNull(), F.col("node").isNull() | (F.col("node") == F.col("component")))
+    kept = rows.where(stays.otherwise(F.col("doc_id") == F.col("smallest")))
+    kept = kept.select(F.col("doc_id").alias("_kept"), F.col("row_key").alias("_key")).distinct()
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_kept")) & (_row_key("doc_id", "text") == F.col("_key"))
+    return docs.join(kept, same, "left_semi")
