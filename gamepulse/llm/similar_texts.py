@@ -32,7 +32,7 @@ from gamepulse.llm.common import map_batches, stored, table, utf8
 #: Cells of the table of n-gram frequencies, and bits of the filter of wanted documents.
 CELLS, FILTER_BITS = 1 << 22, 1 << 23
 #: Bits of a set's sketch.
-SKETCH_BITS = 2048
+SKETCH_BITS = 512
 REMEMBERED = 500_000
 PIVOT_LEVELS = 2
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -133,15 +133,15 @@ def connected(links: DataFrame) -> DataFrame:
     Nodes are tied to ever smaller neighbours until each hangs on the smallest.
     """
     edges = links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi != lo").distinct()
-    before = None
     while True:
         edges = stored(edges, "component_links")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
-        if now == before or not now[0]:
+        # Done when every node hangs on one other, which hangs on none.
+        ends = edges.select(F.col("hi").alias("node"), F.lit(2).alias("up")).union(edges.select("lo", F.lit(0)))
+        times = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+        if times.where("up > 2 or up = 2 and least = 0").isEmpty():
             return edges.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
                 edges.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
             )
-        before = now
         both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(edges.select("lo", "hi"))
         least = both.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("w"), F.least("u", "m").alias("m"))
         large = both.join(least, F.col("u") == F.col("w")).where("v > u and v != m").select("v", "m").distinct()
@@ -169,7 +169,6 @@ class _Join:
             "sketches",
         )
         self.members = found.join(self.sketches.select("node", "size", "typical"), "node")
-        self.sets: DataFrame | None = None
         self.links = docs.sparkSession.createDataFrame([], "a long, b long")
         self.components = self.links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
@@ -197,43 +196,48 @@ class _Join:
         sizes = "100 * least(m, k) >= {0} * greatest(m, k)".format(percent)
         return map_batches(joined.where(sizes), "a long, b long, keep boolean", bound).where("keep").select("a", "b")
 
-    def load_sets(self) -> DataFrame:
-        """(node, grams) of the documents in regions, with 32 bits of every n-gram."""
-        if self.sets is None:
-            n, hashes = self.n, WordHashes()
-
-            def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                bits = np.zeros(FILTER_BITS, bool)
-                for batch in batches:
-                    bits[_slots(batch["row_key"].to_numpy())] = True
-                yield pa.RecordBatch.from_pydict({"data": [np.packbits(bits).tobytes()]})
-
-            dealt = self.sketches.select("row_key").repartition(8, "row_key")
-            parts = dealt.mapInArrow(mark, "data binary").collect()
-            bits = np.zeros(FILTER_BITS // 8, np.uint8)
-            for part in parts:
-                bits |= np.frombuffer(part.data, np.uint8)
-            sent = self.docs.sparkSession.sparkContext.broadcast(np.unpackbits(bits).astype(bool))
-
-            def pick(batch: dict) -> dict:
-                keys = batch["row_key"]
-                rows = np.flatnonzero(sent.value[_slots(keys.to_numpy())])
-                found = [shingles(batch["text"][i].as_py(), n, hashes) for i in rows.tolist()]
-                nodes = [xxhash.xxh3_64_intdigest(x.tobytes()) >> 1 for x in found]
-                return {"node": nodes, "row_key": keys.take(pa.array(rows)), "grams": [(x >> np.uint64(32)).astype("<u4").tobytes() for x in found]}
-
-            picked = map_batches(self.docs, "node long, row_key long, grams binary", pick)
-            chosen = self.sketches.select(F.col("node").alias("_node"), F.col("row_key").alias("_key"))
-            same = (F.col("node") == F.col("_node")) & (F.col("row_key") == F.col("_key"))
-            self.sets = stored(picked.join(chosen, same, "left_semi").dropDuplicates(["node"]), "region_sets")
-        return self.sets
+    def sets_of(self, pairs: DataFrame) -> DataFrame:
+        """(node, grams) of the documents in ``pairs``, with 32 bits of every n-gram.
+
+        The texts are read again, and a bit filter of the wanted rows spares the
+        others the work. The filter may let through more; an exact join follows.
+        """
+        n, hashes = self.n, WordHashes()
+        nodes = pairs.select(F.col("a").alias("_node")).union(pairs.select("b")).distinct()
+        rows = self.sketches.select(F.col("node").alias("_node"), F.col("row_key").alias("_key"))
+        wanted = stored(rows.join(nodes, "_node", "left_semi"), "compared_rows")
+
+        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            bits = np.zeros(FILTER_BITS, bool)
+            for batch in batches:
+                bits[_slots(batch["_key"].to_numpy())] = True
+            yield pa.RecordBatch.from_pydict({"data": [np.packbits(bits, bitorder="little").tobytes()]})
+
+        bits = np.zeros(FILTER_BITS // 8, np.uint8)
+        for part in wanted.select("_key").repartition(8, "_key").mapInArrow(mark, "data binary").collect():
+            bits |= np.frombuffer(part.data, np.uint8)
+        sent = self.docs.sparkSession.sparkContext.broadcast(bits)
+
+        def pick(batch: dict) -> dict:
+            slots = _slots(batch["row_key"].to_numpy())
+            chosen = np.flatnonzero(sent.value[slots >> 3] >> (slots & 7) & 1)
+            found = [shingles(batch["text"][i].as_py(), n, hashes) for i in chosen.tolist()]
+            return {
+                "node": [xxhash.xxh3_64_intdigest(x.tobytes()) >> 1 for x in found],
+                "row_key": batch["row_key"].take(pa.array(chosen)),
+                "grams": [(x >> np.uint64(32)).astype("<u4").tobytes() for x in found],
+            }
+
+        picked = map_batches(self.docs.select("row_key", "text"), "node long, row_key long, grams binary", pick)
+        same = (F.col("node") == F.col("_node")) & (F.col("row_key") == F.col("_key"))
+        return stored(picked.join(wanted, same, "left_semi").dropDuplicates(["node"]), "compared_sets")
 
     def compare(self, pairs: DataFrame) -> None:
         """Compare pairs n-gram by n-gram, keep the links and bring the components up to date."""
         pairs = stored(pairs, "compared_pairs")
         if pairs.isEmpty():
             return
-        sets = self.load_sets()
+        sets = self.sets_of(pairs)
         joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
         joined = joined.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
         percent = self.percent
