@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.common import map_batches, table
+from gamepulse.llm.common import map_batches, stored, table
 
 ASSIGN = re.compile(
     r"(?ai:(?:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -157,7 +157,8 @@ def labelled_credentials(docs: DataFrame, text_col: str = "text", most: int = LE
         return {"kind": [x for x, _ in rows], "value": [x[:200] for _, x in rows]}
 
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).cast("string").alias("text"))
-    found = map_batches(texts, "kind string, value string", collect).withColumn("h", F.xxhash64("value"))
+    found = stored(map_batches(texts, "kind string, value string", collect), "labelled_credentials")
+    found = found.withColumn("h", F.xxhash64("value"))
     # Keep about 1 in 2^k values, with k from the number of distinct ones, before the exact choice.
     counted = found.groupBy("kind").agg(F.approx_count_distinct("value").alias("n")).collect()
     kept: list[tuple[str, str]] = []
