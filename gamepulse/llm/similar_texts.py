@@ -127,14 +127,13 @@ def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
     return map_batches(docs, schema, describe)
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """(node, component) of every node in links (a, b); a component is named by its smallest node.
+def connected(edges: DataFrame) -> DataFrame:
+    """(node, component) of every node in the distinct stored ``edges`` (hi, lo), where hi > lo.
 
-    Nodes are tied to ever smaller neighbours until each hangs on the smallest.
+    A component is named by its smallest node. Nodes are tied to ever smaller
+    neighbours until each hangs on the smallest.
     """
-    edges = links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).where("hi != lo").distinct()
     while True:
-        edges = stored(edges, "component_links")
         # Done when every node hangs on one other, which hangs on none.
         ends = edges.select(F.col("hi").alias("node"), F.lit(2).alias("up")).union(edges.select("lo", F.lit(0)))
         times = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
@@ -149,7 +148,8 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(lowest, F.col("v") == F.col("w"))
         edges = small.select(F.col("v").alias("hi"), F.col("lowest").alias("lo")).union(
             small.where("m != lowest").select("m", "lowest")
-        ).distinct()
+        )
+        edges = stored(edges.distinct(), "component_links")
 
 
 class _Join:
@@ -169,8 +169,7 @@ class _Join:
             "sketches",
         )
         self.members = found.join(self.sketches.select("node", "size", "typical"), "node")
-        self.links = docs.sparkSession.createDataFrame([], "a long, b long")
-        self.components = self.links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+        self.components = docs.sparkSession.createDataFrame([], "node long, component long")
 
     def labelled(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """``rows`` with the component of the node in ``column``, by now."""
@@ -252,8 +251,21 @@ class _Join:
             return {"a": batch["a"], "b": batch["b"], "keep": keep}
 
         found = map_batches(joined, "a long, b long, keep boolean", linked).where("keep").select("a", "b")
-        tied = self.components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        self.components = connected(tied.union(found))
+        self._merge(found)
+
+    def _merge(self, links: DataFrame) -> None:
+        """Join the components between which there are links (a, b)."""
+        between = self.labelled(self.labelled(links, "a", "ca"), "b", "cb").where("ca != cb")
+        edges = between.select(F.greatest("ca", "cb").alias("hi"), F.least("ca", "cb").alias("lo")).distinct()
+        edges = stored(edges, "component_links")
+        if edges.isEmpty():
+            return
+        moved = stored(connected(edges), "moved_components")
+        # A component that moves is named by one of its nodes, which may have been alone until now.
+        nodes = self.components.union(moved.select("node", "node")).distinct()
+        moved = moved.select(F.col("node").alias("_from"), F.col("component").alias("_to"))
+        nodes = nodes.join(moved, F.col("component") == F.col("_from"), "left")
+        self.components = stored(nodes.select("node", F.coalesce("_to", "component").alias("component")), "components")
 
     def _first_shared(self, x: str, y: str) -> str:
         """Holds at the rarest n-gram that two linked sets share: those before it are in one set only."""
