@@ -59,7 +59,9 @@ def round_percent(r: str | Column) -> Column:
 
     The ratio is multiplied by 100, then scaled by 100 again and rounded to the
     nearest integer with ties to even (``rint``), then scaled back: 1/32 gives
-    3.12 and 1/8 gives 12.5. ``F.round`` would round ties up instead.
+    3.12 and 1/8 gives 12.5. ``F.round`` would round ties up instead. Whether a
+    value is a half is decided on the scaled double: 1/4000 is 2.5 hundredths of a
+    percent and gives 0.02, though the double nearest 0.025 lies just above it.
     """
     return F.rint(as_column(r) * F.lit(100) * F.lit(100)) / F.lit(100)
 

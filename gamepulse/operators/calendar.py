@@ -1,8 +1,8 @@
 """Activity calendars: rebuild, audit and merge players' active days from the event log.
 
-Per-player date sets come from ``collect_set`` on (device_id, server_date):
-partial aggregation removes repeated days map-side, so even the hot test device
-reaches the shuffle as at most one set per task, bounded by the number of days.
+Events are first reduced to distinct (player, day) pairs. Partial aggregation
+removes repeated days before the shuffle, so even a very active player's
+calendar is gathered from one row per day.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ def _no_null_dates(arr: Column) -> Column:
 
 def event_calendar(events: DataFrame) -> DataFrame:
     """Per player seen in the log: earliest server_date and the ascending distinct server_dates."""
-    return events.groupBy("device_id").agg(
+    return events.select("device_id", "server_date").distinct().groupBy("device_id").agg(
         F.min("server_date").alias("first_date"),
-        F.array_sort(F.collect_set("server_date")).alias("dates"),
+        F.array_sort(F.collect_list("server_date")).alias("dates"),
     )
 
 

@@ -432,15 +432,16 @@ def table_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
-def table_sample(df: DataFrame, k: int = 5, order_by: Sequence[str] = ("device_id",)) -> DataFrame:
-    """A small, reproducible sample: the first ``k`` rows by ``order_by`` (a distributed top-k)."""
-    return df.orderBy(*order_by).limit(k)
+def table_sample(df: DataFrame, k: int = 5) -> DataFrame:
+    """Any ``k`` rows. Without an order, Spark stops reading once it has them."""
+    return df.limit(k)
 
 
 def mart_preview(mart: DataFrame, order_by: Sequence[str], k: int = 10) -> DataFrame:
     """The first ``k`` rows of a sorted mart with the mart's total row count on every row.
 
-    Ascending sorts put NULL first; strings compare by code point.
+    Ascending sorts put NULL first; strings compare by code point. The mart is
+    read twice, so pass a stored one.
     """
     total = mart.select(F.count(F.lit(1))).scalar()
     return mart.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(k).withColumn("total_rows", total)

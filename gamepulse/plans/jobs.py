@@ -306,6 +306,7 @@ def session_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     mart = levels.lose_rate_by_level(t.game_events, t.devices)
+    mart = table_sinks.materialize(mart, storage.new_run_dir(spark, "mart_preview"))
     preview = quality.mart_preview(mart, order_by=("level", "country"), k=10)
     return preview.select("level", "country", "level_starts", "level_fails", "lose_rate_percent", "total_rows")
 
@@ -406,9 +407,11 @@ def game_events_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def devices_calendar_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the player table, then update it from the event log."""
     t = Tables(spark, tables_dir)
-    target = f"{output_dir(spark, 'devices_calendar_merge')}/devices"
-    return table_sinks.replace_table(calendar.merge_calendars(t.devices, t.game_events), target)
+    players = table_sinks.PlayerTable(spark, f"{storage.new_run_dir(spark, 'devices_calendar_merge')}/devices")
+    players.create(t.devices)
+    return players.merge(1, t.game_events)
 
 
 # Streams ---------------------------------------------------------------------

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gamepulse.operators import maintenance
+from gamepulse.operators.calendar import merge_calendars
 from gamepulse.operators.maintenance import merge_session_spans
 from gamepulse.operators.sessions import SPAN_COLUMNS
 from gamepulse.sinks import storage
@@ -30,12 +31,6 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the table at ``path`` (replacing this job's earlier output) and read it back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _values_equal(field: T.StructField, a, b):
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         close = F.abs(a - b) <= F.lit(REL_TOLERANCE) * F.greatest(F.abs(a), F.abs(b))
@@ -91,10 +86,12 @@ def load_partitioned_by_date(events: DataFrame, path: str) -> DataFrame:
 
     Dynamic partition overwrite replaces only the dates present in ``events``,
     so loading the same input again rewrites those dates instead of appending,
-    and other dates stay as they were.
+    and other dates stay as they were. Rows are grouped by date before the write,
+    so a date becomes a few files; adaptive execution splits large dates.
     """
     (
-        events.write.mode("overwrite")
+        events.hint("rebalance", "server_date")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("server_date")
         .parquet(path)
@@ -106,27 +103,31 @@ def load_partitioned_by_date(events: DataFrame, path: str) -> DataFrame:
 
 
 def quarantine_events(events: DataFrame, out_dir: str) -> DataFrame:
-    """Split events into usable rows and quarantined rows with a reason, in one pass.
+    """Split events into a clean table and a quarantine table, in one pass.
 
-    The classified rows are written once, partitioned by ``reason``:
-    ``events_by_reason/reason=valid`` is the clean event table (the original
-    seven columns), and the other partitions, read from ``events_by_reason``,
-    are the quarantine with its ``reason`` column. Counts per reason are
-    observed during the write. Returns one row per reason that occurs.
+    Read the clean events (their original columns) from ``clean_events_path`` and
+    the others, with their ``reason``, from ``quarantined_events_path``. A table
+    without rows has no folder. Counts per reason are observed during the write.
+    Returns one row per reason that occurs.
     """
     spark = events.sparkSession
     reasons = (maintenance.UNKNOWN_EVENT, maintenance.MISSING_LEVEL, maintenance.VALID)
     classified = maintenance.quarantine_reason(events)
     obs = Observation()
     observed = classified.observe(obs, *[F.count_if(F.col("reason") == r).alias(r) for r in reasons])
-    observed.write.mode("overwrite").partitionBy("reason").parquet(f"{out_dir}/events_by_reason")
+    kind = F.when(F.col("reason") == maintenance.VALID, "clean").otherwise("quarantine")
+    observed.withColumn("kind", kind).write.mode("overwrite").partitionBy("kind", "reason").parquet(f"{out_dir}/events")
     counts = obs.get
     rows = [(r, int(counts[r])) for r in reasons if int(counts[r]) > 0]
     return spark.createDataFrame(rows, "reason string, rows bigint")
 
 
 def clean_events_path(out_dir: str) -> str:
-    return f"{out_dir}/events_by_reason/reason={maintenance.VALID}"
+    return f"{out_dir}/events/kind=clean/reason={maintenance.VALID}"
+
+
+def quarantined_events_path(out_dir: str) -> str:
+    return f"{out_dir}/events/kind=quarantine"
 
 
 class BatchVersions:
@@ -180,6 +181,33 @@ class BatchVersions:
         return True
 
 
+class PlayerTable:
+    """The stored player table, whose calendars are updated from batches of events.
+
+    Each merge starts from the stored players and commits a new version, so a
+    stopped merge leaves the previous version in place and is simply repeated.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.versions = BatchVersions(spark, root)
+
+    def create(self, devices: DataFrame) -> None:
+        """Store the first players, unless the table exists."""
+        self.versions.write(0, devices)
+
+    def current(self) -> DataFrame | None:
+        return self.versions.latest()
+
+    def merge(self, n: int, events: DataFrame) -> DataFrame:
+        """Update and insert the players of event batch ``n`` (1, 2, ...), once, and return the table."""
+        if self.versions.committed(n) is None:
+            before = self.versions.committed(n - 1)
+            if before is None:
+                raise ValueError(f"version {n - 1} must be stored before batch {n} is merged")
+            self.versions.write(n, merge_calendars(self.versions.spark.read.parquet(before), events))
+        return self.current()
+
+
 class BucketedTable:
     """Player tables kept in hash buckets of ``device_id``, where each batch rewrites only some buckets.
 

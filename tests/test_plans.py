@@ -19,6 +19,7 @@ WRITING_JOBS = {
     "game_events_partitioned_load",
     "game_events_quarantine",
     "devices_calendar_merge",
+    "mart_preview",
     "lose_rate_by_level_stream",
     "session_duration_by_number_stream",
     "cohort_retention_stream",

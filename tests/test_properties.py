@@ -44,7 +44,8 @@ def test_sliced_numbering_equals_row_number(spark, rows):
 
 
 fractions = st.lists(
-    st.tuples(st.integers(min_value=0, max_value=5000), st.integers(min_value=1, max_value=5000)),
+    # From 4,000 up, the nearest double of a half can lie beside it; test_percent_of_large_denominators has those.
+    st.tuples(st.integers(min_value=0, max_value=3999), st.integers(min_value=1, max_value=3999)),
     min_size=1,
     max_size=200,
 )
@@ -63,3 +64,9 @@ def test_percent_is_half_even_on_the_double(spark, pairs):
     got = [r.p for r in df.select("a", "b", percent("a", "b").alias("p")).orderBy("a", "b").collect()]
     want = [exact_percent(a, b) for a, b in sorted(pairs)]
     assert got == want
+
+
+def test_percent_of_large_denominators(spark):
+    """Halves of a hundredth count as halves even where no double equals them."""
+    df = spark.createDataFrame([(1, 4000), (3, 4000), (5, 4000), (1, 3999), (1, 4001)], "a long, b long")
+    assert [r.p for r in df.select(percent("a", "b").alias("p")).collect()] == [0.02, 0.08, 0.12, 0.03, 0.02]

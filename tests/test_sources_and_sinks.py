@@ -83,3 +83,12 @@ def test_command_line_export(spark, sf001, tmp_path, capsys):
     assert main(["export", "--tables", sf001, "--out", out, "--mart", "lose_rate_by_level"]) == 0
     assert os.listdir(out) == ["lose_rate_by_level.csv"]
     assert "lose_rate_by_level.csv" in capsys.readouterr().out
+
+
+def test_sample_holds_unchanged_players(spark, sf001):
+    devices = load_devices(spark, f"{sf001}/devices.parquet")
+    sample = jobs.table_sample(spark, sf001)
+    rows = sample.collect()
+    assert len({r.device_id for r in rows}) == 5
+    stored = {r.device_id: r for r in devices.where(devices.device_id.isin([r.device_id for r in rows])).collect()}
+    assert all(stored[r.device_id] == r for r in rows)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 import os
 
 import pytest
@@ -84,7 +84,7 @@ def test_partitioned_load_replaces_dates_on_rerun(spark, sf001, tmp_path):
     table_sinks.load_partitioned_by_date(events, path)
     report = table_sinks.load_partitioned_by_date(events.where(F.col("server_date") < "2026-03-10"), path)
     back = spark.read.parquet(path)
-    assert back.count() == events.count()
+    assert _rows(back.select(*events.columns)) == _rows(events)
     assert report.agg(F.sum("rows")).first()[0] == events.where(F.col("server_date") < "2026-03-10").count()
 
 
@@ -93,7 +93,11 @@ def test_quarantine_splits_rows_once(spark, sf001, tmp_path):
     counts = {r.reason: r.rows for r in table_sinks.quarantine_events(events, str(tmp_path)).collect()}
     assert sum(counts.values()) == events.count()
     clean = spark.read.parquet(table_sinks.clean_events_path(str(tmp_path)))
-    assert clean.columns == events.columns and clean.count() == counts["valid"]
+    assert clean.columns == events.columns
+    reasons = maintenance.quarantine_reason(events)
+    assert _rows(clean) == _rows(reasons.where("reason = 'valid'").drop("reason"))
+    quarantined = spark.read.parquet(table_sinks.quarantined_events_path(str(tmp_path)))
+    assert _rows(quarantined.select(*reasons.columns)) == _rows(reasons.where("reason != 'valid'"))
 
 
 def test_span_store_is_idempotent_and_order_free(spark, sf001, tmp_path):
@@ -136,6 +140,28 @@ def test_calendar_merge_is_idempotent(spark, sf001):
     assert _rows(once) == _rows(twice)
 
 
+def test_player_table_is_updated_from_its_stored_rows(spark, tmp_path):
+    def day(n: int) -> date:
+        return date(2026, 3, n)
+
+    players = spark.createDataFrame(
+        [(1, day(5), [day(5)], "US"), (2, day(6), None, "")],
+        "device_id bigint, first_date date, dates array<date>, country string",
+    )
+    seen = "device_id bigint, server_date date"
+    table = table_sinks.PlayerTable(spark, str(tmp_path / "players"))
+    table.create(players)
+    table.merge(1, spark.createDataFrame([(1, day(4)), (1, day(4)), (3, day(9))], seen))
+    second = spark.createDataFrame([(1, day(7)), (3, day(8))], seen)
+    table.merge(2, second)
+    got = [tuple(r) for r in table.merge(2, second).orderBy("device_id").collect()]
+    assert got == [
+        (1, day(4), [day(4), day(5), day(7)], "US"),
+        (2, day(6), [], ""),
+        (3, day(8), [day(8), day(9)], None),
+    ]
+
+
 def test_lose_rate_stream_keeps_groups_seen_only_failing(spark, tmp_path):
     from tests import fixtures
 
