@@ -5,7 +5,7 @@ as the next one's input, so a lost executor repeats at most one stage.
 
 1. Documents in no known language go.
 2. Of each group of near duplicates (five-word sequences, similarity of 80% or
-   more) the document with the smallest id stays.
+   more) one row with the smallest id stays.
 3. Credentials in the texts are masked.
 4. Sources are mixed to their target weights: documents are left out or repeated.
 5. Texts get their SentencePiece ids, in the column ``piece_ids``.

@@ -309,16 +309,14 @@ def _row_key(id_col: str, text_col: str) -> Column:
 
 
 def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """Every row's id, key, set size, ``node``, ``component`` and the ``smallest`` id in it."""
+    """Every row's id, key, set size, ``node`` and ``component`` (both null without words)."""
     texts = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), _row_key(id_col, text_col).alias("row_key"), utf8(text_col).alias("text")
     )
     sets = stored(describe_sets(texts, n, percent), "ngram_sets")
     join = _Join(texts, sets, n, percent)
     rows = sets.select("doc_id", "row_key", "n_shingles", "node")
-    grouped = stored(_with_component(rows, join.run()), "document_components")
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest")).withColumnRenamed("component", "_component")
-    return grouped.join(smallest, F.col("component") == F.col("_component"), "left").drop("_component")
+    return stored(_with_component(rows, join.run()), "document_components")
 
 
 def similar_groups(
@@ -333,7 +331,9 @@ def similar_groups(
     like others, and have no ``component_id`` only if they reach no id. Other
     columns of ``docs`` are not read.
     """
-    return _grouped(docs, n, percent, id_col, text_col).select(
+    grouped = _grouped(docs, n, percent, id_col, text_col)
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("smallest")).withColumnRenamed("component", "_component")
+    return grouped.join(smallest, F.col("component") == F.col("_component"), "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
     )
 
@@ -349,14 +349,19 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One document (doc_id, text) of each group of similar ones: that with the smallest id.
+    """One row (doc_id, text) of each group of similar documents: one with the smallest id.
 
-    All columns stay; repeated rows of that document stay too, and so do texts
-    without words. In a group without any id, one text and its copies stay.
+    Rows without an id stay only where their group has none. Texts without words
+    are similar to nothing, so of these only repeats of id and text go. All
+    columns stay.
     """
     rows = _grouped(docs, n, percent, "doc_id", "text")
-    stays = F.when(F.col("smallest").isNull(), F.col("node").isNull() | (F.col("node") == F.col("component")))
-    kept = rows.where(stays.otherwise(F.col("doc_id") == F.col("smallest")))
-    kept = kept.select(F.col("doc_id").alias("_kept"), F.col("row_key").alias("_key")).distinct()
+    alone = F.when(F.col("node").isNull(), F.col("row_key")).alias("alone")
+    different = rows.groupBy("component", alone, "doc_id", "row_key").agg(F.count("*").alias("times"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "times")).alias("first")
+    kept = stored(different.groupBy("component", "alone").agg(first).select("first.*"), "kept_rows")
+    kept = kept.select(F.col("doc_id").alias("_kept"), F.col("row_key").alias("_key"), "times")
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("_kept")) & (_row_key("doc_id", "text") == F.col("_key"))
-    return docs.join(kept, same, "left_semi")
+    repeated = docs.join(kept.where("times > 1"), same, "left_semi")
+    one = repeated.groupBy(_row_key("doc_id", "text")).agg(F.first(F.struct("*")).alias("_row")).select("_row.*")
+    return docs.join(kept.where("times = 1"), same, "left_semi").unionByName(one)
