@@ -22,6 +22,8 @@ from gamepulse.llm.common import map_batches, stored, table, utf8
 LEARNED_TEXTS = 400
 #: Character pairs count as if only every so many were seen: neighbours depend on each other.
 DEPENDENCE = 8.0
+#: Pairs as which a longer text counts when languages are learned.
+HEAVIEST = 8000
 #: Chance that a declared language is right.
 DECLARED_RIGHT = 0.9
 #: Weight, in rows, of the level above when host shares are smoothed.
@@ -42,15 +44,22 @@ def _pairs(text: bytes) -> np.ndarray:
 
 
 class PairModel:
-    """Log-probabilities of byte pairs per language."""
+    """Log-probabilities of byte pairs per language.
 
-    def __init__(self, labelled: list[tuple[str, bytes]]):
-        self.languages = sorted({language for language, _ in labelled})
+    Learns from (language, pair codes, their counts) of each text. Long texts
+    weigh as much as one of ``HEAVIEST`` pairs.
+    """
+
+    def __init__(self, labelled: list[tuple[str, np.ndarray, np.ndarray]]):
+        self.languages = sorted({language for language, _, _ in labelled})
         counts = np.full((len(self.languages), 1 << 16), 0.05)
-        for language, text in labelled:
-            counts[self.languages.index(language)] += np.bincount(_pairs(text), minlength=1 << 16)
+        for language, codes, times in labelled:
+            counts[self.languages.index(language), codes] += times * min(1.0, HEAVIEST / max(1, times.sum()))
         self.table = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32).T.copy()
-        means = [self.score(text)[self.languages.index(language)] for language, text in labelled if text.strip()]
+        means = [
+            float(self.table[codes, self.languages.index(language)] @ times / times.sum())
+            for language, codes, times in labelled if len(codes)
+        ]
         self.usual = float(np.median(means)) if means else 0.0
 
     def score(self, text: bytes) -> np.ndarray:
@@ -63,20 +72,29 @@ class PairModel:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", texts: int = LEARNED_TEXTS) -> PairModel:
-    """Fit character pairs on at most ``texts`` labelled texts per language.
+    """Fit character pairs on at most ``texts`` different labelled texts per language.
 
-    Of each language, the texts with the smallest hashes are taken, in pieces of
-    at most 8,000 bytes, so the sample is bounded and reruns agree.
+    Of each language, the texts with the smallest hashes are taken, so the
+    sample is bounded and reruns agree. Copies count as one text, and each text
+    is learned from as a whole.
     """
-    text = F.substring(utf8(text_col), 1, 8000)
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    hashed = rows.select(F.col(lang_col).alias("l"), F.xxhash64(F.col(text_col)).alias("h"), text.alias("t"))
-    count = hashed.groupBy("l").agg(F.count("*").alias("n")).withColumnRenamed("l", "ll")
+    hashed = rows.select(F.col(lang_col).alias("l"), F.xxhash64(F.col(text_col)).alias("h"), utf8(text_col).alias("t"))
+    count = hashed.groupBy("l").agg(F.approx_count_distinct("h").alias("n")).withColumnRenamed("l", "ll")
     # About twice as many as needed, by hash, before the exact choice.
     share = F.pmod("h", F.lit(1 << 30)) < (2 * texts + 50) / F.col("n") * (1 << 30)
-    near = hashed.join(count, F.col("l") == F.col("ll")).where(share)
-    chosen = near.groupBy("l").agg(F.slice(F.array_sort(F.collect_set(F.struct("h", "t"))), 1, texts).alias("x"))
-    return PairModel([(r.l, bytes(x.t)) for r in chosen.collect() for x in r.x])
+    near = hashed.select("l", "h").join(F.broadcast(count), F.col("l") == F.col("ll")).where(share).select("l", "h").distinct()
+    chosen = near.groupBy("l").agg(F.slice(F.array_sort(F.collect_list("h")), 1, texts).alias("x"))
+    chosen = chosen.select(F.col("l").alias("ll"), F.explode("x").alias("hh"))
+    picked = hashed.join(F.broadcast(chosen), (F.col("l") == F.col("ll")) & (F.col("h") == F.col("hh")), "left_semi")
+
+    def count_pairs(batch: dict) -> dict:
+        found = [np.unique(_pairs(x), return_counts=True) for x in batch["t"].to_pylist()]
+        return {"l": batch["l"], "h": batch["h"], "codes": [x for x, _ in found], "times": [x for _, x in found]}
+
+    learned = map_batches(picked.dropDuplicates(["l", "h"]), "l string, h long, codes array<int>, times array<long>", count_pairs)
+    found = sorted(learned.collect(), key=lambda r: (r.l, r.h))
+    return PairModel([(r.l, np.array(r.codes, np.int64), np.array(r.times, np.int64)) for r in found])
 
 
 def _smoothed(rows: DataFrame, levels: list[str], languages: list[str]) -> DataFrame:
