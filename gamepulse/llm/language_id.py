@@ -4,6 +4,7 @@ For every text three sources of evidence are combined by Bayes' rule: the
 likelihood of its character pairs under each language, the language that it
 declares, and how common each language is at its host. Host shares are smoothed
 from the top down: the whole collection, the address suffix, the site, the host.
+An unknown language is one more outcome, weighed by the same evidence.
 All of these counts are grouped aggregations over all rows.
 """
 
@@ -28,10 +29,8 @@ HEAVIEST = 8000
 DECLARED_RIGHT = 0.9
 #: Weight, in rows, of the level above when host shares are smoothed.
 SMOOTHING = 5.0
-#: Least mean log-likelihood of a pair, below the learned texts' own, for a known language.
+#: Mean log-likelihood of a pair in an unknown language, below the learned texts' own.
 STRANGE = 4.0
-#: With fewer pairs than this a text can't tell its language, and the declared one decides.
-LEAST_PAIRS = 20
 MARKUP = re.compile(rb"(?is)<(script|style)\b.*?</\1\s*>|<[^>]*>|&\w+;")
 UNKNOWN = "und"
 
@@ -122,37 +121,36 @@ def identify_languages(rows: DataFrame, model: PairModel) -> DataFrame:
     """Most probable language of each row of (id, text, declared, suffix, site, host).
 
     Returns id, ``language``, its ``probability``, ``text_language`` (by the text
-    alone) and ``known``. A row is not known, and its language ``und``, where the
-    text is unlike every language learned, and where it is too short to tell and
-    declares none of them. Missing evidence counts for nothing; a missing host is
-    a host of its own.
+    alone) and ``known``. A row is not known, and its language ``und``, where an
+    unknown language is the most probable, and where there are neither letters
+    nor a declared language. Other missing evidence counts for nothing; a missing
+    host is a host of its own.
     """
     languages = model.languages
+    outcomes = [*languages, UNKNOWN]
     context = rows.sparkSession.sparkContext
     sent = context.broadcast(model)
 
     def weigh(batch: dict) -> dict:
         found = np.array([sent.value.score(x) for x in batch["text"].to_pylist()]).reshape(-1, len(languages) + 1)
         means, pairs = found[:, :-1], found[:, -1:]
-        known = means.max(axis=1) > sent.value.usual - STRANGE
-        known = [bool(k) if n >= LEAST_PAIRS else None for k, n in zip(known, pairs[:, 0], strict=True)]
-        logs = means * pairs / DEPENDENCE
+        logs = np.hstack([means, np.full_like(pairs, sent.value.usual - STRANGE)]) * pairs / DEPENDENCE
         logs -= logs.max(axis=1, keepdims=True)
         likely = np.exp(np.maximum(logs, -60))
         text_language = np.array(languages)[means.argmax(axis=1)] if len(means) else []
-        return batch | {"likelihood": list(likely), "known": known, "text_language": pa.array(text_language, pa.string())}
+        return batch | {"likelihood": list(likely), "letters": pairs[:, 0] > 0, "text_language": pa.array(text_language, pa.string())}
 
     schema = (
         "id long, declared string, suffix string, site string, host string, likelihood array<double>,"
-        " known boolean, text_language string"
+        " letters boolean, text_language string"
     )
-    scored = stored(map_batches(rows, schema, weigh), "text_likelihoods")
+    scored = stored(map_batches(rows, schema, weigh), "text_likelihoods").withColumn("all", F.lit(0))
     primary = F.coalesce(F.regexp_extract(F.lower("declared"), "^[a-z]+", 0), F.lit(""))
-    scored = scored.withColumn("known", F.coalesce("known", primary.isin(languages))).withColumn("all", F.lit(0))
-    other = (1 - DECLARED_RIGHT) / max(1, len(languages) - 1)
-    told = F.when(primary.isin(languages), F.array(*(
-        F.when(primary == x, DECLARED_RIGHT).otherwise(other) for x in languages
-    ))).otherwise(F.array(*(F.lit(1.0) for _ in languages)))
+    meant = F.when(primary.isin(languages), primary).otherwise(UNKNOWN)
+    other = (1 - DECLARED_RIGHT) / max(1, len(languages))
+    told = F.when(primary != "", F.array(*(
+        F.when(meant == x, DECLARED_RIGHT).otherwise(other) for x in outcomes
+    ))).otherwise(F.array(*(F.lit(1.0) for _ in outcomes)))
 
     def normal(x: Column) -> Column:
         return F.transform(x, lambda p: p / F.aggregate(x, F.lit(0.0), lambda a, b: a + b))
@@ -160,15 +158,15 @@ def identify_languages(rows: DataFrame, model: PairModel) -> DataFrame:
     def product(a: Column, b: Column) -> Column:
         return F.zip_with(a, b, lambda p, q: p * q)
 
-    likely = F.when(F.col("known"), normal(product(F.col("likelihood"), told))).otherwise(
-        F.array(*(F.lit(1 / len(languages)) for _ in languages))
-    )
-    fused = _smoothed(scored.withColumn("likely", likely), ["all", "suffix", "site", "host"], languages)
+    scored = scored.withColumn("likely", normal(product(F.col("likelihood"), told)))
+    fused = _smoothed(scored, ["all", "suffix", "site", "host"], outcomes)
     posterior = fused.withColumn("posterior", normal(product(F.col("likely"), F.col("prior"))))
     best = F.array_max("posterior")
-    names = F.array(*map(F.lit, languages))
-    return posterior.select(
-        "id", F.when(F.col("known"), names[(F.array_position("posterior", best) - 1).cast("int")]).otherwise(UNKNOWN).alias("language"),
+    names = F.array(*map(F.lit, outcomes))
+    judged = posterior.withColumn("best", names[(F.array_position("posterior", best) - 1).cast("int")])
+    judged = judged.withColumn("known", (F.col("best") != UNKNOWN) & (F.col("letters") | (primary != "")))
+    return judged.select(
+        "id", F.when(F.col("known"), F.col("best")).otherwise(UNKNOWN).alias("language"),
         F.when(F.col("known"), best).otherwise(0.0).alias("probability"), "text_language", "known",
     )
 
