@@ -34,13 +34,15 @@ PRIOR_WORDS, PRIOR_CHARS = 50, 250
 FEATURES = ("f_length", "f_symbols", "f_lines", "f_repeats")
 PAIRS = tuple(combinations_with_replacement(range(len(FEATURES)), 2))
 #: Least standard deviation of each feature: differences below it mean nothing.
-#: Short texts may repeat a line or a phrase, so the last two are wide.
+#: Short texts may repeat a line or a phrase, so the last two are wide. Texts
+#: that pass the base rules still reach log(51) and more there, six times the floor.
 FLOORS = (0.12, 0.12, 0.6, 0.6)
 CORE_SHARE = 0.75
 STEPS = 4
-#: Median of the chi-squared distribution with 4 degrees of freedom.
-CHI2_MEDIAN = 3.3567
-MAX_DISTANCE = 9.0
+#: Covariance of normal data over that of its closest three quarters, for 4 statistics.
+CONSISTENCY = 1.486
+#: Root of the 99.9% point of the chi-squared distribution with 4 degrees of freedom.
+MAX_DISTANCE = 18.467**0.5
 
 STATS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -105,8 +107,7 @@ def concentrate(bands: pd.DataFrame) -> pd.DataFrame:
     spread = np.zeros((len(FEATURES),) * 2)
     for i, j in PAIRS:
         spread[i, j] = spread[j, i] = core[f"s{i}{j}"].sum() / n / SCALE**2 - centre[i] * centre[j]
-    middle = 2 ** (bands["band"].iloc[int(np.searchsorted(total, total[-1] / 2))] / 16) - 1
-    spread = spread * min(max(middle / CHI2_MEDIAN, 1.0), 4.0) + np.diag(np.square(FLOORS))
+    spread = spread * CONSISTENCY + np.diag(np.square(FLOORS))
     out = {"g0": [bands["g0"].iloc[0]], "g1": [bands["g1"].iloc[0]]}
     return pd.DataFrame(out | {"centre": [centre.tolist()], "precision": [_upper(np.linalg.inv(spread))]})
 
