@@ -4,9 +4,9 @@ Three patterns find labelled credentials: assignments to names such as
 ``password``, access keys and long hexadecimal runs. From a bounded sample of
 each kind a probabilistic automaton is inferred: the prefix tree of the sample
 is folded by merging states whose next characters are statistically compatible.
-Every other long run of letters and digits in the texts is then scored by its
-likelihood under the automata, and reported where it fits one as well as the
-labelled credentials do.
+Every other run in the texts that could be a labelled value is then scored by its
+likelihood under the automata. It is reported where it fits one as well as the
+labelled credentials do, and far better than it fits the texts' ordinary words.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from __future__ import annotations
 import hashlib
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.common import map_batches, stored, table
+from gamepulse.llm.common import map_batches, stored, table, utf8
 
 ASSIGN = re.compile(
     r"(?ai:(?:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -31,8 +33,10 @@ LEAST_VALUE = 12
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "format")
 
-#: Runs that may be credentials of a learned format: they hold a letter and a digit.
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Runs that may be credentials of a learned format: what a labelled value may be.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % LEAST_VALUE)
+#: How much likelier a run must be as a credential than as an ordinary word (logarithm).
+MARGIN = math.log(10_000)
 #: Labelled credentials of each kind from which its automaton is inferred, at most.
 LEARNED = 300
 #: Confidence of the test that keeps two states apart.
@@ -145,6 +149,41 @@ class FormatAutomaton:
         return total / (len(text) + 1)
 
 
+class OrdinaryText:
+    """Likelihood of a run by how often ordinary words hold each pair of neighbouring characters.
+
+    ``pairs`` maps codes (first byte * 256 + second) to counts.
+    """
+
+    def __init__(self, pairs: dict[int, int]):
+        counts = np.full((256, 256), 0.01)
+        counts.ravel()[list(pairs)] += list(pairs.values())
+        self.logs = np.log(counts / counts.sum(axis=1, keepdims=True)).tolist()
+
+    def log_likelihood(self, run: str) -> float:
+        """Of an ASCII run between two spaces."""
+        codes = f" {run} ".encode()
+        return sum(self.logs[a][b] for a, b in zip(codes, codes[1:]))
+
+
+def ordinary_text(docs: DataFrame, text_col: str = "text") -> OrdinaryText:
+    """Count neighbouring characters in all words too short for a credential."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << 16, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                data = np.frombuffer(b" %b " % b" ".join(x for x in text.as_py().split() if len(x) < LEAST_VALUE), np.uint8)
+                for start in range(0, len(data), 1 << 20):
+                    part = data[start : start + (1 << 20) + 1].astype(np.int64)
+                    total += np.bincount(part[:-1] * 256 + part[1:], minlength=1 << 16)
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"pair": found, "n": total[found]})
+
+    pairs = docs.select(utf8(text_col).alias("text")).mapInArrow(count, "pair long, n long")
+    return OrdinaryText({r.pair: r.n for r in pairs.groupBy("pair").agg(F.sum("n").alias("n")).collect()})
+
+
 def labelled_credentials(docs: DataFrame, text_col: str = "text", most: int = LEARNED) -> list[tuple[str, str]]:
     """At most ``most`` distinct credentials (kind, value) per kind, by smallest hash."""
 
@@ -172,18 +211,34 @@ def labelled_credentials(docs: DataFrame, text_col: str = "text", most: int = LE
 class SecretScanner:
     """Finds credentials by the fixed patterns and by learned formats."""
 
-    def __init__(self, labelled: list[tuple[str, str]]):
+    def __init__(self, labelled: list[tuple[str, str]], ordinary: OrdinaryText | None = None):
         kinds = sorted({kind for kind, _ in labelled})
         self.formats = [FormatAutomaton([value for k, value in labelled if k == kind]) for kind in kinds]
+        self.ordinary = ordinary or OrdinaryText({})
+
+    def fits(self, run: str) -> bool:
+        """Whether a run has a learned format and isn't an ordinary word."""
+        if len(run) < LEAST_VALUE:
+            return False
+        best = max((y for x in self.formats if (y := x.fit(run)) >= x.threshold), default=-math.inf)
+        return best > -math.inf and best * (len(run) + 1) >= self.ordinary.log_likelihood(run) + MARGIN
+
+    def parts(self, run: str) -> list[tuple[int, int]]:
+        """Where a run is a credential: the whole, without closing dots if it can be, or between dots."""
+        for end in sorted({len(run.rstrip(".")), len(run)}):
+            if self.fits(run[:end]):
+                return [(0, end)]
+        return [m.span() for m in re.finditer(r"[^.]+", run) if self.fits(m[0])] if "." in run else []
 
     def spans(self, text: str) -> tuple[list, list]:
         """The fixed patterns' spans, and all spans."""
         base = base_spans(text)
         added = []
         for m in CANDIDATE.finditer(text):
-            covered = any(start < m.end() and m.start() < end for _, start, end in base)
-            if not covered and any(x.fit(m[0]) >= x.threshold for x in self.formats):
-                added.append(("format", *m.span()))
+            for start, end in self.parts(m[0]):
+                start, end = m.start() + start, m.start() + end
+                if not any(a < end and start < b for _, a, b in base):
+                    added.append(("format", start, end))
         return base, in_order(base + added)
 
     def masked(self, text: str) -> str:
@@ -219,12 +274,18 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner, id_col: str = "doc_id"
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document."""
     docs = table(spark, tables_dir, "documents")
-    return scan_secrets(docs, SecretScanner(labelled_credentials(docs)))
+    return scan_secrets(docs, learn_scanner(docs))
+
+
+def learn_scanner(docs: DataFrame, text_col: str = "text") -> SecretScanner:
+    """A scanner for the formats of the credentials labelled in ``docs``."""
+    labelled = labelled_credentials(docs, text_col)
+    return SecretScanner(labelled, ordinary_text(docs, text_col) if labelled else None)
 
 
 def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every credential in its texts masked; missing texts stay missing."""
-    sent = docs.sparkSession.sparkContext.broadcast(SecretScanner(labelled_credentials(docs, text_col)))
+    sent = docs.sparkSession.sparkContext.broadcast(learn_scanner(docs, text_col))
 
     @F.pandas_udf("string")
     def masked(texts):
