@@ -2,7 +2,7 @@
 
 A text that resembles a licence template compresses far better when the template
 is given to zstandard as a raw dictionary. Blocks of text around words such as
-"license" are compressed with every template; the templates that save most are
+"license" are compressed with every template whose words they hold; all that save enough are
 then compared with the block word by word, and only those whose wording agrees
 are reported.
 """
@@ -18,43 +18,128 @@ from pyspark.sql import functions as F
 
 from gamepulse.llm.common import map_batches, table, utf8
 
+GNU = (
+    "under the terms of the GNU {0} as published by the Free Software Foundation, either version {1} of the License",
+    "licensed under the GNU {0}, version {1}",
+    "licensed under the GNU {0} version {1}",
+    "GNU {0} Version {1},",
+    "licensed under the {2}",
+    "License: {2}",
+)
+CREATIVE_COMMONS = (
+    "Licensed under CC {0} {2}",
+    "License: CC-{0}-{2}",
+    "licensed under a Creative Commons {1} {2} International License",
+    "licensed under a Creative Commons {1} {2} Unported License",
+    "licensed under the Creative Commons {1} {2} License",
+    "https://creativecommons.org/licenses/{0}/{2}",
+)
+NAMED = ("Licensed under the {0} License", "Released under the {0} License", "License: {0}")
+GNU_LICENSES = {
+    "GPL": ("General Public License", ("1", "2", "3")),
+    "LGPL": ("Lesser General Public License", ("2.1", "3")),
+    "AGPL": ("Affero General Public License", ("3",)),
+    "GFDL": ("Free Documentation License", ("1.1", "1.2", "1.3")),
+}
+CC_LICENSES = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 #: Licence notices by SPDX identifier: the statements and grants that name or make up a licence.
 TEMPLATES = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
+        "Released under the Apache License 2.0",
+        "License: Apache-2.0",
+        "Apache License Version 2.0, January 2004",
         "you may not use this file except in compliance with the License. You may obtain a copy of the License at",
     ),
+    "Apache-1.1": ("Licensed under the Apache Software License, Version 1.1", "The Apache Software License, Version 1.1"),
     "MIT": (
-        "Released under the MIT License",
-        "Licensed under the MIT License",
+        *(x.format("MIT") for x in NAMED),
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction",
     ),
-    "GPL-3.0": (
-        "This work is licensed under the GNU General Public License, version 3",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "ISC": (
+        *(x.format("ISC") for x in NAMED),
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ),
+    "0BSD": (
+        "Licensed under the Zero-Clause BSD License", "License: 0BSD",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\"",
     ),
-    "GPL-2.0": (
-        "This work is licensed under the GNU General Public License, version 2",
-        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License",
+    "BSD-4-Clause": (
+        *(x.format("BSD 4-Clause") for x in NAMED), "License: BSD-4-Clause",
+        "All advertising materials mentioning features or use of this software must display the following acknowledgement",
     ),
-    "LGPL-3.0": ("licensed under the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("licensed under the GNU Affero General Public License, version 3",),
     "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License",
+        *(x.format("BSD 3-Clause") for x in NAMED), "License: BSD-3-Clause",
         "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products",
     ),
-    "BSD-2-Clause": ("Licensed under the BSD 2-Clause License",),
-    "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    "CC0-1.0": ("released under CC0 1.0", "dedicated the work to the public domain by waiving all of his or her rights to the work worldwide"),
+    "BSD-2-Clause": (*(x.format("BSD 2-Clause") for x in NAMED), "License: BSD-2-Clause"),
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+        "Licensed under the Mozilla Public License 2.0", "Mozilla Public License Version 2.0", "License: MPL-2.0",
+    ),
+    "MPL-1.1": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
+        "Licensed under the Mozilla Public License 1.1", "License: MPL-1.1",
+    ),
+    "EPL-1.0": (
+        "made available under the terms of the Eclipse Public License v1.0", "Licensed under the Eclipse Public License 1.0",
+        "License: EPL-1.0",
+    ),
+    "EPL-2.0": (
+        "made available under the terms of the Eclipse Public License 2.0", "Licensed under the Eclipse Public License 2.0",
+        "Licensed under the Eclipse Public License v. 2.0", "License: EPL-2.0",
+    ),
+    "CDDL-1.0": (
+        "subject to the terms of the Common Development and Distribution License, Version 1.0",
+        "Licensed under the Common Development and Distribution License 1.0", "License: CDDL-1.0",
+    ),
+    "EUPL-1.2": ("Licensed under the European Union Public Licence 1.2", "Licensed under the EUPL, Version 1.2", "License: EUPL-1.2"),
+    "Artistic-2.0": ("Licensed under the Artistic License 2.0", "License: Artistic-2.0"),
+    "BSL-1.0": (
+        "Distributed under the Boost Software License, Version 1.0", "Licensed under the Boost Software License 1.0",
+        "License: BSL-1.0",
+    ),
+    "Zlib": (
+        *(x.format("zlib") for x in NAMED),
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter "
+        "it and redistribute it freely, subject to the following restrictions",
+    ),
+    "Unlicense": (
+        "Released under the Unlicense", "License: Unlicense",
+        "This is free and unencumbered software released into the public domain",
+    ),
+    "WTFPL": ("Do What The Fuck You Want To Public License", "License: WTFPL"),
+    "OFL-1.1": (
+        "This Font Software is licensed under the SIL Open Font License, Version 1.1",
+        "Licensed under the SIL Open Font License 1.1", "License: OFL-1.1",
+    ),
+    "ODbL-1.0": ("made available under the Open Database License", "Licensed under the Open Database License 1.0", "License: ODbL-1.0"),
+    "CC0-1.0": (
+        "released under CC0 1.0", "Licensed under CC0 1.0", "License: CC0-1.0", "Creative Commons CC0 1.0 Universal",
+        "dedicated the work to the public domain by waiving all of his or her rights to the work worldwide",
+    ),
+} | {
+    f"{short}-{version}{'' if '.' in version else '.0'}": tuple(
+        x.format(name, version, f"{short}-{version}{end}") for x in GNU for end in (("",) if "." in version or "{2}" not in x else ("", ".0"))
+    )
+    for short, (name, versions) in GNU_LICENSES.items() for version in versions
+} | {
+    f"CC-{short}-{version}": tuple(x.format(short, name, version) for x in CREATIVE_COMMONS)
+    for short, name in CC_LICENSES.items() for version in ("2.0", "2.5", "3.0", "4.0")
 }
 #: Lower-case words, one of which every template holds.
-CUES = (b"licen", b"permission", b"copyright", b"cc0", b"public domain")
-#: Templates compared in full, and the least share of the best possible saving.
-RANKED, LEAST_SAVING = 4, 0.5
+CUES = (b"licen", b"permission", b"copyright", b"cc0", b"public domain", b"advertising materials")
+#: Least share of the best possible saving at which a template is compared in full.
+LEAST_SAVING = 0.2
+#: Bytes by which compressed sizes vary anyway; short notices save hardly more.
+VARYING = 8
 #: Least share of a template's words that a notice keeps.
 LEAST_WORDING = 0.85
 #: Words after a cue that belong to its block, and before it.
@@ -97,41 +182,57 @@ def wording(template: list[str], block: list[str]) -> tuple[int, int, int] | Non
     return start, end, max(len(different), end - start - kept)
 
 
+def wordings(template: list[str], block: list[str], offset: int = 0) -> list[tuple[int, int, int]]:
+    """Every place of the template in a block, as ``wording`` gives it."""
+    if len(block) < LEAST_WORDING * len(template) or not (at := wording(template, block)):
+        return []
+    start, end, differing = at
+    before, after = wordings(template, block[:start], offset), wordings(template, block[end:], offset + end)
+    return [*before, (offset + start, offset + end, differing), *after]
+
+
+def closest(found: list[tuple[str, int, int, int]]) -> list[tuple[str, int, int, int]]:
+    """Of overlapping notices the closest in wording, then the longest."""
+    apart: list = []
+    for x in sorted(found, key=lambda x: x[1]):
+        while apart and x[1] < apart[-1][2]:
+            y = apart.pop()
+            x = min(y, x, key=lambda z: (z[3], z[1] - z[2]))
+        apart.append(x)
+    return apart
+
+
 @lru_cache(maxsize=4096)
 def match_block(block: str) -> tuple[tuple[str, int, int, int], ...]:
     """Licence notices (name, start, end, differing words) in a block of lower-case text."""
     plain, templates = _compressors()
     data = block.encode("utf-8", "replace")
     size = len(plain.compress(data))
-    saved = [(size - len(told.compress(data))) / best for _, _, told, best in templates]
-    ranked = sorted(range(len(saved)), key=lambda i: -saved[i])[:RANKED]
     places = list(WORD.finditer(block))
     words = [m[0] for m in places]
+    held = set(words)
     found = []
-    for name, template, _, _ in (templates[i] for i in ranked if saved[i] >= LEAST_SAVING):
-        if at := wording(template, words):
-            found.append((name, places[at[0]].start(), places[at[1] - 1].end(), at[2]))
-    found.sort(key=lambda x: (x[3], x[1] - x[2]))
-    apart: list = []
-    for x in found:  # of overlapping notices the closest in wording stays
-        if all(x[2] <= y[1] or x[1] >= y[2] for y in apart):
-            apart.append(x)
-    return tuple(sorted(apart, key=lambda x: x[1]))
+    for name, template, told, best in templates:
+        if sum(w in held for w in template) < LEAST_WORDING * len(template):
+            continue
+        if size - len(told.compress(data)) >= LEAST_SAVING * best - VARYING:
+            found += [(name, places[a].start(), places[b - 1].end(), n) for a, b, n in wordings(template, words)]
+    return tuple(closest(found))
 
 
 def find_licenses(text: str) -> list[dict]:
     """Licence notices in a text with their spans in code points."""
     lower = "".join(c.lower() if c.isascii() else c for c in text) if not text.isascii() else text.lower()
     cues = [m.start() for m in re.finditer("|".join(c.decode() for c in CUES), lower)]
-    found: dict = {}
+    found = set()
     for cue in cues:
         before = list(re.finditer(r"\S+", lower[max(0, cue - 400) : cue]))[-BEFORE:]
         start = max(0, cue - 400) + before[0].start() if before else cue
         after = re.compile(r"(?:\S+\s*){1,%d}" % AFTER).match(lower, cue, cue + 800)
         block = lower[start : after.end() if after else cue]
         for name, a, b, differing in match_block(block):
-            found[start + a] = {"license": name, "start": start + a, "end": start + b, "differing": differing}
-    return [found[k] for k in sorted(found)]
+            found.add((name, start + a, start + b, differing))
+    return [dict(zip(("license", "start", "end", "differing"), x, strict=True)) for x in closest(sorted(found))]
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
