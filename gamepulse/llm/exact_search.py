@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.llm.common import stored, table
@@ -28,25 +28,32 @@ BLOCK_BYTES, BLOCK_QUERIES = 8 << 20, 1024
 BIN_BITS = 11
 #: Scores up to this size are exact in floating point.
 EXACT = 1 << 53
+#: Largest whole component: products of vectors with up to 2,048 of them fit 64 bits.
+LARGEST = 1 << 26
 
 
-def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, units: int = UNITS) -> DataFrame:
-    """(vec_id, v) with components floor(units * x), without unusable rows."""
+def whole_vectors(vectors: DataFrame, id_col: str, vector_col: str, *others: Column, units: int = UNITS) -> DataFrame:
+    """(vec_id, v, others) with components floor(units * x), without unusable rows.
+
+    Unusable are rows without an id, and those with null or non-finite components
+    or some beyond ``LARGEST``, whose products don't fit 64 bits.
+    """
     x = F.col(vector_col)
     usable = F.col(id_col).isNotNull() & x.isNotNull() & F.forall(
-        x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c.cast("double")) < F.lit(float("inf")))
+        x, lambda c: c.isNotNull() & ~F.isnan(c) & (F.abs(c.cast("double")) < F.lit(LARGEST / units))
     )
     return vectors.where(usable).select(
         F.col(id_col).cast("long").alias("vec_id"),
         F.transform(x, lambda c: F.floor(units * c.cast("double"))).alias("v"),
+        *others,
     )
 
 
-def _matrix(lists: pa.ListArray, width: int, kind: type) -> np.ndarray:
+def as_matrix(lists: pa.ListArray, width: int, kind: type) -> np.ndarray:
     """Rows of equal width; shorter vectors are filled with zeros."""
     values, ends = lists.flatten().to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
     sizes = np.diff(ends)
-    if len(sizes) and (sizes == width).all():
+    if width and len(sizes) and (sizes == width).all():
         return values.reshape(-1, width).astype(kind)
     out = np.zeros((len(sizes), width), kind)
     for row, a, n in zip(out, ends - ends[0], sizes, strict=False):
@@ -68,7 +75,7 @@ class QueryBlock:
     def scores(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Candidate ids, scores (query x candidate) and which of these count."""
         ids = batch.column(0).to_numpy()
-        found = (self.vectors @ _matrix(batch.column(1), self.vectors.shape[1], self.kind).T).astype(np.int64)
+        found = (self.vectors @ as_matrix(batch.column(1), self.vectors.shape[1], self.kind).T).astype(np.int64)
         valid = np.ones(found.shape, bool)
         own = np.flatnonzero(np.isin(ids, self.ids))
         valid[:, own] = self.ids[:, None] != ids[own]
@@ -122,7 +129,7 @@ def top_k(
     Returns query_id, rank (from 1), vec_id and score; fewer rows where there
     are fewer candidates. Rows with the query's own id are no candidates. Ties
     go to the smaller id, and repeated rows each take a rank. Rows without an id
-    or with null or non-finite components take no part; a shorter vector counts
+    or with null, non-finite or huge components take no part; a shorter vector counts
     as filled up with zeros. Query ids are expected to be unique.
     """
     spark = vectors.sparkSession
@@ -136,7 +143,7 @@ def top_k(
         part = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().combine_chunks()
         if part.num_rows:
             ids = part["vec_id"].to_numpy()
-            matrix = _matrix(part["v"].combine_chunks(), width, np.int64)
+            matrix = as_matrix(part["v"].combine_chunks(), width, np.int64)
             _search(rows, QueryBlock(ids, matrix, int(largest), k)).write.mode("append").parquet(path)
     schema = "query_id long, vec_id long, score long"
     found = spark.read.schema(schema).parquet(path) if count else spark.createDataFrame([], schema)

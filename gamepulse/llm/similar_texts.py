@@ -39,10 +39,17 @@ MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0
 
 
 class WordHashes(dict):
+    """Remembers the 64-bit hashes of words; a full memory starts afresh."""
+
     def __missing__(self, word: bytes) -> int:
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
 
+    def of(self, words: list[bytes]) -> np.ndarray:
+        if len(self) > REMEMBERED:
+            self.clear()
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
 
 def shingles(text: bytes, n: int, hashes: WordHashes) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the text's word n-grams.
@@ -53,9 +60,7 @@ def shingles(text: bytes, n: int, hashes: WordHashes) -> np.ndarray:
     words = text.lower().split()
     if not words:
         return np.empty(0, np.uint64)
-    if len(hashes) > REMEMBERED:
-        hashes.clear()
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    codes = hashes.of(words)
     n = min(n, len(words))
     out = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
