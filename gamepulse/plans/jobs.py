@@ -16,7 +16,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.operators import calendar, dashboard, funnel, levels, quality, retention, sessions
+from gamepulse.operators import (
+    activity,
+    attempts,
+    calendar,
+    dashboard,
+    funnel,
+    levels,
+    prediction,
+    quality,
+    retention,
+    sessions,
+    skill,
+    visits,
+)
 from gamepulse.sinks import csv_export, storage
 from gamepulse.sinks import tables as table_sinks
 from gamepulse.sources import saved, schemas
@@ -126,6 +139,45 @@ def level_time_spent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return levels.level_time_spent(Tables(spark, tables_dir).game_events)
 
 
+# Players and levels ----------------------------------------------------------
+
+
+def active_players_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return activity.active_players_daily(t.game_events, t.devices)
+
+
+def player_flow_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return activity.player_flow_weekly(t.game_events, t.devices)
+
+
+def player_survival_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.player_survival_weekly(Tables(spark, tables_dir).devices)
+
+
+def level_attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attempts.level_attempts(Tables(spark, tables_dir).game_events)
+
+
+def level_tries_to_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return attempts.level_tries_to_complete(t.game_events, t.devices)
+
+
+def skill_adjusted_level_difficulty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return skill.skill_adjusted_level_difficulty(Tables(spark, tables_dir).game_events)
+
+
+def day7_return_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return prediction.day7_return_prediction(t.devices, t.game_events)
+
+
+def session_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visits.session_id_audit(Tables(spark, tables_dir).game_events)
+
+
 # Dashboard -------------------------------------------------------------------
 
 

@@ -1,12 +1,15 @@
--- Fails per start per (level, normalised country), straight from raw rows.
-SELECT level, country, level_starts, level_fails,
-       CAST(level_fails AS DOUBLE) / level_starts AS lose_rate,
-       round_even(CAST(level_fails AS DOUBLE) / level_starts * 100 * 100, 0) / 100 AS lose_rate_percent
-FROM (
-    SELECT e.level AS level, coalesce(nullif(d.country, ''), 'Unknown') AS country,
-           count(*) FILTER (WHERE e.event = 'level_started') AS level_starts,
-           count(*) FILTER (WHERE e.event = 'level_failed') AS level_fails
-    FROM game_events AS e LEFT JOIN devices AS d ON e.device_id = d.device_id
-    GROUP BY 1, 2
+-- Starts and fails come from separate pivots of per-country event counts; a level without a start has no rate.
+WITH homes AS (
+    SELECT device_id, CASE WHEN length(country) > 0 THEN country ELSE 'Unknown' END AS country FROM devices
+), starts AS (
+    SELECT level, coalesce(country, 'Unknown') AS country, count(*) AS level_starts
+    FROM (FROM game_events WHERE event = 'level_started') LEFT JOIN homes USING (device_id) GROUP BY ALL
+), fails AS (
+    SELECT level, coalesce(country, 'Unknown') AS country, count(*) AS n
+    FROM (FROM game_events WHERE event = 'level_failed') LEFT JOIN homes USING (device_id) GROUP BY ALL
+), both_counts AS (
+    SELECT s.*, coalesce(n, 0) AS level_fails
+    FROM starts AS s LEFT JOIN fails AS f ON f.level IS NOT DISTINCT FROM s.level AND f.country = s.country
 )
-WHERE level_starts > 0
+SELECT *, level_fails / level_starts AS lose_rate, round_even(10000 * (level_fails / level_starts), 0) / 100 AS lose_rate_percent
+FROM both_counts
