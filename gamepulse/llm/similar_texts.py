@@ -7,19 +7,21 @@ n-grams: two sets within the threshold always share one of their few rarest.
 Inside each region
 
 - the most typical document is the pivot, and the others are compared with it;
-- documents linked by now need no further comparison;
+- documents linked with one pivot need no comparison with each other;
 - the rest go on to the next level with a new pivot, and the last level compares
   what is left with each other inside windows given by the triangle inequality (sets of too different size,
   or with too many n-grams of their own before the first shared one, lie apart).
 
 Comparisons start from small sketches that bound the distance from below, so no
 link is lost, and only pairs that may be linked are compared n-gram by n-gram.
+Groups follow from all links in the end.
 Copies with equal sets count as one document throughout.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -174,13 +176,15 @@ class _Join:
             "sketches",
         )
         self.members = found.join(self.sketches.select("node", "size", "typical"), "node")
-        self.components = docs.sparkSession.createDataFrame([], "node long, component long")
+        self.sets: DataFrame | None = None
+        self.links: list[DataFrame] = []
+        #: (node, label): nodes with one label are known to be connected; others have their own.
+        self.labels = docs.sparkSession.createDataFrame([], "node long, label long")
 
     def labelled(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """``rows`` with the component of the node in ``column``, by now."""
-        known = self.components.select(F.col("node").alias("_node"), F.col("component").alias("_component"))
+        known = self.labels.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
         found = rows.join(known, F.col(column) == F.col("_node"), "left")
-        return found.withColumn(name, F.coalesce("_component", column)).drop("_node", "_component")
+        return found.withColumn(name, F.coalesce("_label", column)).drop("_node", "_label")
 
     def near(self, pairs: DataFrame) -> DataFrame:
         """Of distinct pairs (a, b), those whose sketches and sizes allow a link."""
@@ -200,16 +204,14 @@ class _Join:
         sizes = "100 * least(m, k) >= {0} * greatest(m, k)".format(percent)
         return map_batches(joined.where(sizes), "a long, b long, keep boolean", bound).where("keep").select("a", "b")
 
-    def sets_of(self, pairs: DataFrame) -> DataFrame:
-        """(node, grams) of the documents in ``pairs``, with 32 bits of every n-gram.
+    def read_sets(self) -> DataFrame:
+        """(node, grams) of all documents that share rare n-grams, with the full hash of every n-gram.
 
         The texts are read again, and a bit filter of the wanted rows spares the
         others the work. The filter may let through more; an exact join follows.
         """
         n, hashes = self.n, WordHashes()
-        nodes = pairs.select(F.col("a").alias("_node")).union(pairs.select("b")).distinct()
-        rows = self.sketches.select(F.col("node").alias("_node"), F.col("row_key").alias("_key"))
-        wanted = stored(rows.join(nodes, "_node", "left_semi"), "compared_rows")
+        wanted = self.sketches.select(F.col("node").alias("_node"), F.col("row_key").alias("_key"))
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = np.zeros(FILTER_BITS, bool)
@@ -229,48 +231,43 @@ class _Join:
             return {
                 "node": [xxhash.xxh3_64_intdigest(x.tobytes()) >> 1 for x in found],
                 "row_key": batch["row_key"].take(pa.array(chosen)),
-                "grams": [(x >> np.uint64(32)).astype("<u4").tobytes() for x in found],
+                "grams": [x.tobytes() for x in found],
             }
 
         picked = map_batches(self.docs.select("row_key", "text"), "node long, row_key long, grams binary", pick)
         same = (F.col("node") == F.col("_node")) & (F.col("row_key") == F.col("_key"))
-        return stored(picked.join(wanted, same, "left_semi").dropDuplicates(["node"]), "compared_sets")
+        return stored(picked.join(wanted, same, "left_semi").dropDuplicates(["node"]).select("node", "grams"), "compared_sets")
 
-    def compare(self, pairs: DataFrame) -> None:
-        """Compare pairs n-gram by n-gram, keep the links and bring the components up to date."""
-        pairs = stored(pairs, "compared_pairs")
+    def compare(self, pairs: DataFrame) -> bool:
+        """Compare pairs n-gram by n-gram and keep the links; False where there are none."""
+        pairs = stored(self.near(pairs), "compared_pairs")
         if pairs.isEmpty():
-            return
-        sets = self.sets_of(pairs)
-        joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-        joined = joined.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
+            return False
+        if self.sets is None:
+            self.sets = self.read_sets()
+        joined = pairs.join(self.sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
+        joined = joined.join(self.sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
         percent = self.percent
 
         def linked(batch: dict) -> dict:
             keep = []
-            for x, y in zip(batch["x"].to_pylist(), batch["y"].to_pylist(), strict=True):
-                x, y = np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")
-                both = np.sort(np.concatenate([x, y]))
+            for x, y in zip(batch["x"], batch["y"], strict=True):
+                both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
             return {"a": batch["a"], "b": batch["b"], "keep": keep}
 
         found = map_batches(joined, "a long, b long, keep boolean", linked).where("keep").select("a", "b")
-        self._merge(found)
-
-    def _merge(self, links: DataFrame) -> None:
-        """Join the components between which there are links (a, b)."""
-        between = self.labelled(self.labelled(links, "a", "ca"), "b", "cb").where("ca != cb")
-        edges = between.select(F.greatest("ca", "cb").alias("hi"), F.least("ca", "cb").alias("lo")).distinct()
-        edges = stored(edges, "component_links")
-        if edges.isEmpty():
-            return
-        moved = stored(connected(edges), "moved_components")
-        # A component that moves is named by one of its nodes, which may have been alone until now.
-        nodes = self.components.union(moved.select("node", "node")).distinct()
-        moved = moved.select(F.col("node").alias("_from"), F.col("component").alias("_to"))
-        nodes = nodes.join(moved, F.col("component") == F.col("_from"), "left")
-        self.components = stored(nodes.select("node", F.coalesce("_to", "component").alias("component")), "components")
+        self.links.append(stored(found, "links"))
+        return True
+
+    def relabel(self) -> None:
+        """Give every document the smallest label among the pivots ``b`` that it is linked with now."""
+        links = self.labelled(self.labelled(self.links[-1], "a", "la"), "b", "lb").where("la != lb")
+        moved = links.groupBy("la").agg(F.min("lb").alias("to")).select(F.col("la").alias("_from"), "to")
+        nodes = self.labels.union(moved.select("_from", "_from"))
+        after = nodes.join(moved, F.col("label") == F.col("_from"), "left")
+        self.labels = stored(after.groupBy("node").agg(F.min(F.coalesce("to", "label")).alias("label")), "labels")
 
     def _first_shared(self, x: str, y: str) -> str:
         """Holds at the rarest n-gram that two linked sets share: those before it are in one set only."""
@@ -279,29 +276,28 @@ class _Join:
         return f"{more} * ({x}.place + {y}.place) <= {less} * ({x}.size + {y}.size) and {sizes}"
 
     def run(self) -> DataFrame:
-        left = self.members
+        """(node, component) of all linked documents."""
+        left = self.members.withColumn("label", F.col("node"))
         for _ in range(PIVOT_LEVELS):
-            pivot = F.max_by(F.struct("node", "place", "size"), "typical").alias("p")
-            pivots = left.groupBy(F.col("key").alias("k")).agg(pivot).select("k", "p.*")
-            pairs = left.alias("x").join(pivots.alias("y"), F.expr(f"x.key = y.k and x.node != y.node and {self._first_shared('x', 'y')}"))
-            pairs = stored(self.near(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()), "near_pairs")
-            # First one pivot for each document; the others only where that left them apart.
-            self.compare(pairs.groupBy("a").agg(F.min("b").alias("b")))
-            self.compare(self.labelled(self.labelled(pairs, "a", "ca"), "b", "cb").where("ca != cb").select("a", "b"))
+            pivot = F.max_by(F.struct("node", "place", "size", "label"), "typical").alias("p")
+            pivots = stored(left.groupBy(F.col("key").alias("k")).agg(pivot).select("k", "p.*"), "pivots")
+            apart = F.expr(f"x.key = y.k and x.label != y.label and {self._first_shared('x', 'y')}")
+            pairs = left.alias("x").join(pivots.alias("y"), apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+            if self.compare(pairs.distinct()):
+                self.relabel()
             done = pivots.select("k", F.col("node").alias("done"))
-            left = left.join(done, (F.col("key") == F.col("k")) & (F.col("node") == F.col("done")), "left_anti")
-            left = stored(self._open(left), "region_members")
-        left = self.labelled(left, "node", "component")
-        apart = F.expr(f"x.key = y.key and x.node < y.node and x.component != y.component and {self._first_shared('x', 'y')}")
+            left = left.join(done, (F.col("key") == F.col("k")) & (F.col("node") == F.col("done")), "left_anti").drop("label")
+            left = self.labelled(left, "node", "label")
+            regions = left.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
+            left = stored(left.join(regions.select("key"), "key", "left_semi"), "region_members")
+        apart = F.expr(f"x.key = y.key and x.node < y.node and x.label != y.label and {self._first_shared('x', 'y')}")
         rest = left.alias("x").join(left.alias("y"), apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        self.compare(self.near(rest.distinct()))
-        return self.components
-
-    def _open(self, left: DataFrame) -> DataFrame:
-        """The members of regions that still hold more than one component."""
-        marked = self.labelled(left, "node", "component")
-        regions = marked.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-        return left.join(regions.select("key"), "key", "left_semi")
+        self.compare(rest.distinct())
+        if not self.links:
+            return self.docs.sparkSession.createDataFrame([], "node long, component long")
+        links = reduce(DataFrame.union, self.links)
+        edges = links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
+        return connected(stored(edges, "component_links"))
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
