@@ -45,13 +45,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, schema: str, function: Callable[[dict], dict]) -> DataFrame:
+def map_batches(df: DataFrame, schema: str | StructType, function: Callable[[dict], dict]) -> DataFrame:
     """Apply ``function`` to Arrow batches given and returned as column dicts.
 
-    Batches are cut to about 8 MB of data, so long texts never pile up in a
-    worker. A returned column may be a list, a numpy array or an Arrow array.
+    Spark hands over as many rows at once as
+    ``spark.sql.execution.arrow.maxRecordsPerBatch`` says (lower it for tables of
+    very long texts). They are cut to about 8 MB of data each, so that what
+    ``function`` makes of them stays small. A returned column may be a list, a
+    numpy array or an Arrow array.
     """
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    returned = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = to_arrow_schema(returned)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -65,4 +69,4 @@ def map_batches(df: DataFrame, schema: str, function: Callable[[dict], dict]) ->
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
-    return df.mapInArrow(run, StructType.fromDDL(schema))
+    return df.mapInArrow(run, returned)

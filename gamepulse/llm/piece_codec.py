@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from gamepulse.llm.common import map_batches, table
 
@@ -259,18 +260,18 @@ def encode_texts(docs: DataFrame, model: PieceModel, text_col: str = "text", ids
     A missing or empty text has no ids. A column of that name is replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf("array<int>")
-    def encoded(texts):
-        import pandas as pd
-
-        out = []
-        for start in range(0, len(texts), 1000):
-            part = texts.iloc[start : start + 1000].fillna("").tolist()
-            out += [np.frombuffer(x, "<i4") for x in sent.value.encode(part)]
-        return pd.Series(out, dtype=object)
-
-    return docs.withColumn(ids_col, encoded(F.col(text_col)))
+    others = docs.drop(ids_col)
+    schema = StructType([*others.schema.fields, StructField(ids_col, ArrayType(IntegerType()))])
+
+    def encode(batch: dict) -> dict:
+        found, texts = [], batch[text_col]
+        for start in range(0, len(texts), 500):
+            found += sent.value.encode([x or "" for x in texts.slice(start, 500).to_pylist()])
+        ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return batch | {ids_col: ids}
+
+    return map_batches(others, schema, encode)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

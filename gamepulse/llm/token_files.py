@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from functools import lru_cache
 
@@ -26,22 +25,33 @@ from gamepulse.sinks.storage import new_run_dir
 END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-#: Pieces whose ids a worker remembers; a full memory starts afresh.
-REMEMBERED = 500_000
-
-#: Unicode white space, which the tokenizer's own pattern calls \s.
-SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: Visible runs with the space before them, and white space between: the
-#: tokenizer never joins characters across these.
-PIECE = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+#: Size of the words that a worker remembers, counted as 40 bytes each and their length; a full memory starts afresh.
+REMEMBERED = 30 << 20
+#: New words that pass through the tokenizer at once.
+AT_ONCE = 10_000
 PUNCTUATION = ".,;:!?#$%&*"
 
 
+class _Places(dict):
+    """Gives every new key the next number, and lists new keys."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self[key] = place = len(self)
+        self.new.append(key)
+        return place
+
+
 class PieceEncoder:
     """Encodes texts to little-endian 32-bit ids with a byte-level tokenizer.
 
-    Each distinct piece of text passes through the tokenizer once and is then
-    looked up; the ids equal those of encoding whole texts.
+    The tokenizer never joins a visible character with one before a space. So
+    texts are cut at spaces, each distinct word passes through the tokenizer once,
+    with the space before it, and is then looked up. The ids equal those of encoding
+    whole texts; texts with neighbouring white space are encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -56,38 +66,62 @@ class PieceEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self.opens[[i for piece, i in vocabulary.items() if piece[0] == "Ġ"]] = True
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, pieces: set[str]) -> None:
-        parts = {piece: _without_punctuation(piece) for piece in pieces}
-        cores = {core for core in parts.values() if core not in self.known}
-        rests = {rest for piece, core in parts.items() if (rest := piece[len(core):]) not in self.known}
-        spaced = [x for x in cores if x[0] == " " and len(x) > 1 and not x[1].isspace()]
-        if spaced:  # one text of many words: only the first id of each word holds a space
-            ids = np.array(self._encode(["".join(spaced)])[0], "<u4")
+        self._forget()
+
+    def _forget(self) -> None:
+        #: Words after a space have a place among ``ids``; texts' first words and ends of words are kept apart.
+        self.places = _Places()
+        self.ids: list[bytes | None] = []
+        self.unspaced: dict[str, bytes] = {}
+        self.size = 0
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _spaced(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of distinct words that follow a space: in one text, only the first id of each holds a space."""
+        found: dict[str, bytes] = {}
+        for start in range(0, len(words), AT_ONCE):
+            part = words[start : start + AT_ONCE]
+            text = self.tokenizer.encode_batch_fast([" " + " ".join(part)], add_special_tokens=False)[0]
+            ids = np.array(text.ids, "<u4")
             data = ids.tobytes()
             ends = [*(4 * np.flatnonzero(self.opens[ids])).tolist(), len(data)]
-            self.known.update((x, data[a:b]) for x, a, b in zip(spaced, ends[:-1], ends[1:], strict=True))
-        others = [*cores.difference(spaced), *rests]
-        self.known.update((x, np.array(ids, "<u4").tobytes()) for x, ids in zip(others, self._encode(others), strict=True))
-        self.known.update((x, self.known[core] + self.known[x[len(core):]]) for x, core in parts.items() if x != core)
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            found.update((word, data[x:y]) for word, x, y in zip(part, ends[:-1], ends[1:], strict=True))
+        return found
+
+    def _without_space(self, text: str) -> bytes:
+        if text not in self.unspaced:
+            self.unspaced[text] = self._whole(text)
+            self.size += 40 + len(text)
+        return self.unspaced[text]
+
+    def _learn(self) -> None:
+        """Find the ids of the new words; None for those that begin with white space."""
+        new, places, known = self.places.new, self.places, self.ids
+        cores = [core if (core := w.rstrip(PUNCTUATION))[-1:].isalnum() else w for w in new]
+        wanted = set(cores)
+        found: dict[str, bytes | None] = {c: None for c in wanted if not c or c[0].isspace()}
+        found.update((c, known[place]) for c in wanted if (place := places.get(c, len(known))) < len(known))
+        found |= self._spaced([c for c in wanted if c not in found])
+        known += [
+            found[core] if core is word or found[core] is None else found[core] + self._without_space(word[len(core) :])
+            for word, core in zip(new, cores, strict=True)
+        ]
+        self.size += 40 * len(new) + sum(map(len, new))
+        new.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [PIECE.findall(text) for text in texts]
-        new = {piece for pieces in split for piece in pieces if piece not in self.known}
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = {piece for pieces in split for piece in pieces}
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
-
-
-def _without_punctuation(piece: str) -> str:
-    core = piece.rstrip(PUNCTUATION)
-    return core if core and core[-1].isalnum() else piece
+        if self.size > REMEMBERED:
+            self._forget()
+        split = [text.split(" ") for text in texts]
+        rows = [[*map(self.places.__getitem__, words[1:])] for words in split]
+        self._learn()
+        out = []
+        for text, words, row in zip(texts, split, rows, strict=True):
+            ids = [self._without_space(words[0]), *map(self.ids.__getitem__, row)]
+            out.append(self._whole(text) if None in ids else b"".join(ids))
+        return out
 
 
 @lru_cache(maxsize=2)
@@ -104,10 +138,12 @@ def write_token_files(
     The rows hold doc_id, ``ids`` (list), ``part`` (the place of the row's range
     of ids among the ranges) and ``place`` (an ascending number within it). A
     missing text is empty; missing ids come first; rows that share an id stay
-    next to each other, in order of their text. Other columns are not read.
+    next to each other, in an order given by their texts. Other columns are not read.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    # The hash spreads rows that share an id, or have none, over several tasks.
+    order = ["doc_id", F.xxhash64("text"), "text"]
+    ordered = rows.repartitionByRange(*order[:2]).sortWithinPartitions(*order)
 
     def encode(batch: dict) -> dict:
         encoder = _encoder(definition)
