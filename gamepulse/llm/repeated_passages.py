@@ -201,16 +201,18 @@ def _repeated_places(texts: DataFrame, window: int) -> DataFrame:
     places = stored(_places(texts, window, None), "anchored_passages")
     counts = stored(places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeated_anchors")
     limit = max(FREQUENT, places.count() // FREQUENT_SHARE)
-    often = np.sort(counts.where(F.col("n") > limit).select("anchor").toArrow()["anchor"].to_numpy().astype(np.int64).view(np.uint64))
+    frequent = counts.where(F.col("n") > limit).select("anchor")  # no more than FREQUENT_SHARE anchors
+    often = np.sort(frequent.toArrow()["anchor"].to_numpy().astype(np.int64).view(np.uint64))
     kept = places.join(counts.where(F.col("n") <= limit).select("anchor"), "anchor", "left_semi")
-    if len(often):  # no more than FREQUENT_SHARE anchors
-        runs = stored(_places(texts, window, often), "frequent_windows")
-        twice = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-        kept = kept.unionByName(runs.join(twice, "anchor", "left_semi"))
+    if len(often):
+        holders = places.join(F.broadcast(frequent), "anchor", "left_semi").select("row").distinct()
+        kept = kept.unionByName(_places(texts.join(holders, "row", "left_semi"), window, often))
     kept = stored(kept, "candidate_passages")
 
     one = [F.first(c).alias(c) for c in ("row", "start", "windows")]
-    distinct = stored(kept.groupBy("anchor", "passage").agg(F.count("*").alias("times"), *one), "distinct_passages")
+    distinct = kept.groupBy("anchor", "passage").agg(F.count("*").alias("times"), *one)
+    # A window that is its own anchor has to occur twice itself.
+    distinct = stored(distinct.where("times > 1 or anchor != passage"), "distinct_passages")
     wanted = distinct.groupBy("row").agg(F.collect_list(F.struct("anchor", "passage", "times", "start", "windows")).alias("found"))
     hashes = WordHashes()
 
