@@ -42,6 +42,11 @@ def _pairs(text: bytes) -> np.ndarray:
     return letters[:-1] * 256 + letters[1:]
 
 
+def primary_language(label: str) -> Column:
+    """The language of a label: ``en`` for en, EN, en-US and en_GB; empty where there is none."""
+    return F.coalesce(F.regexp_extract(F.lower(F.trim(label)), "^[a-z]+", 0), F.lit(""))
+
+
 class PairModel:
     """Log-probabilities of byte pairs per language.
 
@@ -75,10 +80,10 @@ def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str =
 
     Of each language, the texts with the smallest hashes are taken, so the
     sample is bounded and reruns agree. Copies count as one text, and each text
-    is learned from as a whole.
+    is learned from as a whole. Labels count by their language alone.
     """
-    rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    hashed = rows.select(F.col(lang_col).alias("l"), F.xxhash64(F.col(text_col)).alias("h"), utf8(text_col).alias("t"))
+    rows = labelled.where((primary_language(lang_col) != "") & F.col(text_col).isNotNull())
+    hashed = rows.select(primary_language(lang_col).alias("l"), F.xxhash64(F.col(text_col)).alias("h"), utf8(text_col).alias("t"))
     count = hashed.groupBy("l").agg(F.approx_count_distinct("h").alias("n")).withColumnRenamed("l", "ll")
     # About twice as many as needed, by hash, before the exact choice.
     share = F.pmod("h", F.lit(1 << 30)) < (2 * texts + 50) / F.col("n") * (1 << 30)
@@ -145,7 +150,7 @@ def identify_languages(rows: DataFrame, model: PairModel) -> DataFrame:
         " letters boolean, text_language string"
     )
     scored = stored(map_batches(rows, schema, weigh), "text_likelihoods").withColumn("all", F.lit(0))
-    primary = F.coalesce(F.regexp_extract(F.lower("declared"), "^[a-z]+", 0), F.lit(""))
+    primary = primary_language("declared")
     meant = F.when(primary.isin(languages), primary).otherwise(UNKNOWN)
     other = (1 - DECLARED_RIGHT) / max(1, len(languages))
     told = F.when(primary != "", F.array(*(
@@ -199,7 +204,8 @@ def drop_unknown_languages(docs: DataFrame) -> DataFrame:
 
     A document's ``lang`` is what it declares, and its ``source`` is its host.
     All columns of ``docs`` stay as they are. Every row is judged by itself, so
-    missing and repeated ids do no harm.
+    missing and repeated ids do no harm. Where no row is labelled there is no
+    language to know, and everything stays.
     """
     model = learn_languages(docs)
     if not model.languages:

@@ -10,8 +10,10 @@ are reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,16 +137,16 @@ TEMPLATES = {
     for short, name in CC_LICENSES.items() for version in ("2.0", "2.5", "3.0", "4.0")
 }
 #: Lower-case words, one of which every template holds.
-CUES = (b"licen", b"permission", b"copyright", b"cc0", b"public domain", b"advertising materials")
+CUES = (b"licen", b"permission", b"copyright", b"cc0", b"domain", b"advertising")
 #: Least share of the best possible saving at which a template is compared in full.
 LEAST_SAVING = 0.2
 #: Bytes by which compressed sizes vary anyway; short notices save hardly more.
 VARYING = 8
 #: Least share of a template's words that a notice keeps.
 LEAST_WORDING = 0.85
-#: Words after a cue that belong to its block, and before it.
-AFTER, BEFORE = 40, 24
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+#: Words on either side of a cue that belong to its block: as many as the longest notice may take up.
+AROUND = int(max(len(WORD.findall(notice)) for notices in TEMPLATES.values() for notice in notices) / LEAST_WORDING) + 1
 
 
 @lru_cache(maxsize=1)
@@ -191,48 +193,62 @@ def wordings(template: list[str], block: list[str], offset: int = 0) -> list[tup
     return [*before, (offset + start, offset + end, differing), *after]
 
 
-def closest(found: list[tuple[str, int, int, int]]) -> list[tuple[str, int, int, int]]:
-    """Of overlapping notices the closest in wording, then the longest."""
+def closest(found: list[tuple[str, int, int, int, int]]) -> list[tuple[str, int, int, int, int]]:
+    """Of overlapping notices the closest in wording, then the longest, then the one that saved most."""
     apart: list = []
     for x in sorted(found, key=lambda x: x[1]):
         while apart and x[1] < apart[-1][2]:
             y = apart.pop()
-            x = min(y, x, key=lambda z: (z[3], z[1] - z[2]))
+            x = min(y, x, key=lambda z: (z[3], z[1] - z[2], z[4]))
         apart.append(x)
     return apart
 
 
 @lru_cache(maxsize=4096)
-def match_block(block: str) -> tuple[tuple[str, int, int, int], ...]:
-    """Licence notices (name, start, end, differing words) in a block of lower-case text."""
+def match_block(block: str) -> tuple[tuple[str, int, int, int, int], ...]:
+    """Licence notices (name, start, end, differing words, rank) in a block of lower-case text.
+
+    Templates are ranked by the share of their best possible saving that they reach.
+    """
     plain, templates = _compressors()
     data = block.encode("utf-8", "replace")
     size = len(plain.compress(data))
     places = list(WORD.finditer(block))
     words = [m[0] for m in places]
     held = set(words)
-    found = []
+    savings = []
     for name, template, told, best in templates:
-        if sum(w in held for w in template) < LEAST_WORDING * len(template):
-            continue
-        if size - len(told.compress(data)) >= LEAST_SAVING * best - VARYING:
-            found += [(name, places[a].start(), places[b - 1].end(), n) for a, b, n in wordings(template, words)]
+        if sum(w in held for w in template) >= LEAST_WORDING * len(template):
+            saved = size - len(told.compress(data))
+            if saved >= LEAST_SAVING * best - VARYING:
+                savings.append((saved / max(1, best), name, template))
+    found = []
+    for rank, (_, name, template) in enumerate(sorted(savings, key=lambda x: -x[0])):
+        found += [(name, places[a].start(), places[b - 1].end(), n, rank) for a, b, n in wordings(template, words)]
     return tuple(closest(found))
 
 
 def find_licenses(text: str) -> list[dict]:
-    """Licence notices in a text with their spans in code points."""
+    """Licence notices in a text with their spans in code points.
+
+    White space of any length between words counts as a single space.
+    """
     lower = "".join(c.lower() if c.isascii() else c for c in text) if not text.isascii() else text.lower()
-    cues = [m.start() for m in re.finditer("|".join(c.decode() for c in CUES), lower)]
+    places = [m.span() for m in re.finditer(r"\S+", lower)]
+    spaced = " ".join(lower[a:b] for a, b in places)
+    starts = [0, *accumulate(b - a + 1 for a, b in places)]
+
+    def original(at: int) -> int:
+        word = bisect_right(starts, at) - 1
+        return places[word][0] + at - starts[word]
+
     found = set()
-    for cue in cues:
-        before = list(re.finditer(r"\S+", lower[max(0, cue - 400) : cue]))[-BEFORE:]
-        start = max(0, cue - 400) + before[0].start() if before else cue
-        after = re.compile(r"(?:\S+\s*){1,%d}" % AFTER).match(lower, cue, cue + 800)
-        block = lower[start : after.end() if after else cue]
-        for name, a, b, differing in match_block(block):
-            found.add((name, start + a, start + b, differing))
-    return [dict(zip(("license", "start", "end", "differing"), x, strict=True)) for x in closest(sorted(found))]
+    for cue in re.finditer("|".join(c.decode() for c in CUES), spaced):
+        word = bisect_right(starts, cue.start()) - 1
+        start, end = starts[max(0, word - AROUND)], starts[min(len(places), word + AROUND)] - 1
+        for name, a, b, differing, rank in match_block(spaced[start:end]):
+            found.add((name, original(start + a), original(start + b - 1) + 1, differing, rank))
+    return [dict(zip(("license", "start", "end", "differing"), x[:4], strict=True)) for x in closest(sorted(found))]
 
 
 def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

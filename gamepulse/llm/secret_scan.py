@@ -18,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.llm.common import map_batches, stored, table, utf8
@@ -39,6 +39,8 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{%d,}" % LEAST_V
 MARGIN = math.log(10_000)
 #: Labelled credentials of each kind from which its automaton is inferred, at most.
 LEARNED = 300
+#: Characters of these credentials in all. They are learned from whole or not at all.
+LEARNED_CHARACTERS = 100_000
 #: Confidence of the test that keeps two states apart.
 MERGE_ALPHA = 0.01
 #: Probability left in each state for characters never seen there.
@@ -185,7 +187,10 @@ def ordinary_text(docs: DataFrame, text_col: str = "text") -> OrdinaryText:
 
 
 def labelled_credentials(docs: DataFrame, text_col: str = "text", most: int = LEARNED) -> list[tuple[str, str]]:
-    """At most ``most`` distinct credentials (kind, value) per kind, by smallest hash."""
+    """At most ``most`` distinct credentials (kind, value) per kind, by smallest hash.
+
+    Those of a kind have ``LEARNED_CHARACTERS`` together at most.
+    """
 
     def collect(batch: dict) -> dict:
         rows = []
@@ -193,7 +198,7 @@ def labelled_credentials(docs: DataFrame, text_col: str = "text", most: int = LE
             for kind, start, end in base_spans(text):
                 rows.append((kind, ASSIGN.match(text, start)[1] if kind == "assign" else text[start:end]))
         rows = list(dict.fromkeys(rows))
-        return {"kind": [x for x, _ in rows], "value": [x[:200] for _, x in rows]}
+        return {"kind": [x for x, _ in rows], "value": [x for _, x in rows]}
 
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(text_col).cast("string").alias("text"))
     found = stored(map_batches(texts, "kind string, value string", collect), "labelled_credentials")
@@ -203,8 +208,10 @@ def labelled_credentials(docs: DataFrame, text_col: str = "text", most: int = LE
     kept: list[tuple[str, str]] = []
     for kind, count in sorted(counted):
         limit = int(min(1.0, (2 * most + 50) / max(1, count)) * (1 << 30))
-        rows = found.where((F.col("kind") == kind) & (F.pmod("h", F.lit(1 << 30)) <= limit)).select("value", "h").distinct()
-        kept += [(kind, row.value) for row in rows.orderBy("h", "value").limit(most).collect()]
+        near = (F.col("kind") == kind) & (F.length("value") <= LEARNED_CHARACTERS) & (F.pmod("h", F.lit(1 << 30)) <= limit)
+        rows = found.where(near).select("value", "h").distinct().orderBy("h", "value").limit(most)
+        so_far = F.sum(F.length("value")).over(Window.orderBy("h", "value"))  # over ``most`` rows
+        kept += [(kind, row.value) for row in rows.withColumn("size", so_far).where(F.col("size") <= LEARNED_CHARACTERS).collect()]
     return kept
 
 
