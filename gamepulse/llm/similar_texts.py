@@ -176,7 +176,6 @@ class _Join:
             "sketches",
         )
         self.members = found.join(self.sketches.select("node", "size", "typical"), "node")
-        self.sets: DataFrame | None = None
         self.links: list[DataFrame] = []
         #: (node, label): nodes with one label are known to be connected; others have their own.
         self.labels = docs.sparkSession.createDataFrame([], "node long, label long")
@@ -204,14 +203,16 @@ class _Join:
         sizes = "100 * least(m, k) >= {0} * greatest(m, k)".format(percent)
         return map_batches(joined.where(sizes), "a long, b long, keep boolean", bound).where("keep").select("a", "b")
 
-    def read_sets(self) -> DataFrame:
-        """(node, grams) of all documents that share rare n-grams, with the full hash of every n-gram.
+    def sets_of(self, pairs: DataFrame) -> DataFrame:
+        """(node, grams) of the documents in ``pairs``, with the full hash of every n-gram.
 
         The texts are read again, and a bit filter of the wanted rows spares the
         others the work. The filter may let through more; an exact join follows.
         """
         n, hashes = self.n, WordHashes()
-        wanted = self.sketches.select(F.col("node").alias("_node"), F.col("row_key").alias("_key"))
+        nodes = pairs.select(F.col("a").alias("_node")).union(pairs.select("b")).distinct()
+        rows = self.sketches.select(F.col("node").alias("_node"), F.col("row_key").alias("_key"))
+        wanted = stored(rows.join(nodes, "_node", "left_semi"), "compared_rows")
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = np.zeros(FILTER_BITS, bool)
@@ -243,10 +244,9 @@ class _Join:
         pairs = stored(self.near(pairs), "compared_pairs")
         if pairs.isEmpty():
             return False
-        if self.sets is None:
-            self.sets = self.read_sets()
-        joined = pairs.join(self.sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-        joined = joined.join(self.sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
+        sets = self.sets_of(pairs)
+        joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
+        joined = joined.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
         percent = self.percent
 
         def linked(batch: dict) -> dict:
