@@ -135,8 +135,8 @@ def write_token_files(
 ) -> None:
     """Encode every text, append ``end_id`` and write the ids in ascending id order.
 
-    The rows hold doc_id, ``ids`` (list), ``part`` (the place of the row's range
-    of ids among the ranges) and ``place`` (an ascending number within it). A
+    The rows hold doc_id, ``ids`` (list), ``n_tokens``, ``part`` (the place of the
+    row's range of ids among the ranges) and ``place`` (an ascending number within it). A
     missing text is empty; missing ids come first; rows that share an id stay
     next to each other, in an order given by their texts. Other columns are not read.
     """
@@ -151,9 +151,10 @@ def write_token_files(
         found = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
         ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
         values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-        return {"doc_id": batch["doc_id"], "ids": pa.ListArray.from_arrays(pa.array(ends), values)}
+        lists = pa.ListArray.from_arrays(pa.array(ends), values)
+        return {"doc_id": batch["doc_id"], "n_tokens": np.diff(ends), "ids": lists}
 
-    encoded = map_batches(ordered, "doc_id long, ids array<int>", encode)
+    encoded = map_batches(ordered, "doc_id long, n_tokens int, ids array<int>", encode)
     (
         encoded.withColumn("part", F.spark_partition_id())
         .withColumn("place", F.monotonically_increasing_id())
@@ -165,6 +166,14 @@ def write_token_files(
     )
 
 
+def read_tokens(spark: SparkSession, path: str, first_id: int, last_id: int) -> DataFrame:
+    """(doc_id, ids) of the stored documents with ids in this range.
+
+    Rows are stored in id order, so files, row groups and pages outside the range are skipped.
+    """
+    return spark.read.parquet(path).where(F.col("doc_id").between(first_id, last_id)).select("doc_id", "ids")
+
+
 def read_token_positions(spark: SparkSession, path: str) -> DataFrame:
     """Per stored document: ``start`` (ids of all documents before it), ``n_tokens``
     and ``ids_crc32`` (CRC-32 of its ids as little-endian unsigned 32-bit integers)."""
@@ -173,12 +182,12 @@ def read_token_positions(spark: SparkSession, path: str) -> DataFrame:
         ids = batch["ids"]
         ends, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4", copy=False)
         sums = [zlib.crc32(values[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-        return batch | {"n_tokens": np.diff(ends), "ids_crc32": sums}
+        return batch | {"ids_crc32": sums}
 
     stored = spark.read.parquet(path)
     rows = map_batches(stored, "doc_id long, part int, place long, n_tokens long, ids_crc32 long", digest)
     # Running totals in two steps: over the few ranges, and over the documents of each.
-    sizes = stored.groupBy(F.col("part").alias("p")).agg(F.sum(F.size("ids")).alias("total"))
+    sizes = stored.groupBy(F.col("part").alias("p")).agg(F.sum("n_tokens").alias("total"))
     before = F.coalesce(F.sum("total").over(Window.orderBy("p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     inside = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     return rows.join(sizes.select("p", before.alias("before")), F.col("part") == F.col("p")).select(
