@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.common import map_batches, stored, table, utf8
+from gamepulse.llm.common import map_batches, release_finished, stored, table, utf8
 
 #: Cells of the table of n-gram frequencies, and bits of the filter of wanted documents.
 CELLS, FILTER_BITS = 1 << 22, 1 << 23
@@ -157,6 +157,7 @@ def connected(edges: DataFrame) -> DataFrame:
             small.where("m != lowest").select("m", "lowest")
         )
         edges = stored(edges.distinct(), "component_links")
+        release_finished(edges.sparkSession)
 
 
 class _Join:
@@ -242,6 +243,7 @@ class _Join:
     def compare(self, pairs: DataFrame) -> bool:
         """Compare pairs n-gram by n-gram and keep the links; False where there are none."""
         pairs = stored(self.near(pairs), "compared_pairs")
+        release_finished(pairs.sparkSession)
         if pairs.isEmpty():
             return False
         sets = self.sets_of(pairs)
@@ -259,6 +261,7 @@ class _Join:
 
         found = map_batches(joined, "a long, b long, keep boolean", linked).where("keep").select("a", "b")
         self.links.append(stored(found, "links"))
+        release_finished(pairs.sparkSession)
         return True
 
     def relabel(self) -> None:
@@ -315,6 +318,7 @@ def _grouped(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str)
         F.col(id_col).cast("long").alias("doc_id"), _row_key(id_col, text_col).alias("row_key"), utf8(text_col).alias("text")
     )
     sets = stored(describe_sets(texts, n, percent), "ngram_sets")
+    release_finished(docs.sparkSession)
     join = _Join(texts, sets, n, percent)
     rows = sets.select("doc_id", "row_key", "n_shingles", "node")
     return stored(_with_component(rows, join.run()), "document_components")
