@@ -69,7 +69,9 @@ def number_sessions(spans: DataFrame, devices: DataFrame | None = None, grain: s
         "_pos", F.row_number().over(in_slice)
     )
 
-    per_slice = ranked.groupBy("device_id", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # Counting by duration asks for the same span columns as the numbering, so both read one shuffle.
+    size = F.count("session_duration_sec") + F.count_if(F.col("session_duration_sec").isNull())
+    per_slice = ranked.groupBy("device_id", "_slice").agg(size.alias("_n"))
     earlier = Window.partitionBy("device_id").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_slice.select(
         "device_id", "_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")

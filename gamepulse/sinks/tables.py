@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,18 +166,11 @@ class BatchVersions:
         nums = self.numbers()
         return None if not nums else self.spark.read.parquet(self.committed(nums[-1]))
 
-    def write(self, n: int, df: DataFrame, partition_by: Sequence[str] = ()) -> bool:
-        """Commit ``df`` as version ``n``; False when that version was already committed.
-
-        ``partition_by`` stores the version as one sub-folder per value, so a
-        reader can load single partitions of it.
-        """
+    def write(self, n: int, df: DataFrame) -> bool:
+        """Commit ``df`` as version ``n``; False when that version was already committed."""
         if self.committed(n) is not None:
             return False
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self._batch_dir(n)}/attempt={uuid.uuid4().hex}")
+        df.write.mode("errorifexists").parquet(f"{self._batch_dir(n)}/attempt={uuid.uuid4().hex}")
         return True
 
 
@@ -208,99 +201,46 @@ class PlayerTable:
         return self.current()
 
 
-class BucketedTable:
-    """Player tables kept in hash buckets of ``device_id``, where each batch rewrites only some buckets.
+class SpanStore:
+    """A stored session-span table that event batches are merged into.
 
-    A player's rows always share a bucket, so work that needs a player's whole
-    history (merging late rows, renumbering sessions) reads only the buckets
-    of the players a batch touches. Batch ``n`` writes each of its ``parts``
-    (for example spans and their share of a mart) as version ``n``, one
-    sub-folder per rewritten bucket; its manifest, committed last, names the
-    version holding each bucket and the parts that have rows there. Until the
-    manifest of ``n`` is committed, readers see batch ``n - 1``, so an
-    interrupted batch is simply redone. The manifest has one row per bucket.
+    A plain Parquet table, partitioned by a hash bucket of ``device_id``. A batch
+    reads and replaces only the buckets of the players that it touches. Merging
+    takes the earliest start and the latest end, so a batch that was merged before,
+    or only in part before a stop, is simply merged again. One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int, parts: Sequence[str] = ("spans",)):
-        self.spark, self.buckets = spark, buckets
-        root = root.rstrip("/")
-        self.parts = {p: BatchVersions(spark, f"{root}/{p}") for p in parts}
-        self.manifests = BatchVersions(spark, f"{root}/manifest")
-        self._loaded: dict[int, dict[int, tuple[int, frozenset[str]]]] = {}
-
-    def bucket(self):
-        """The bucket of each row's ``device_id``."""
-        return F.pmod(F.xxhash64("device_id"), F.lit(self.buckets)).cast("int")
-
-    def committed(self, n: int) -> bool:
-        return self.manifests.committed(n) is not None
-
-    def manifest(self, before: int) -> dict[int, tuple[int, frozenset[str]]]:
-        """Bucket -> (version, parts with rows) as of the latest batch committed before ``before``.
-
-        Batches commit in order, so the search starts at ``before - 1``. A
-        committed manifest never changes and is read once.
-        """
-        for n in range(before - 1, -1, -1):
-            if n in self._loaded:
-                return dict(self._loaded[n])
-            path = self.manifests.committed(n)
-            if path is None:
-                continue
-            rows = self.spark.read.parquet(path).collect()
-            if any(r["buckets"] != self.buckets for r in rows):
-                raise ValueError(f"this table is stored in {rows[0]['buckets']} buckets, not {self.buckets}")
-            self._loaded[n] = {r["bucket"]: (r["version"], frozenset(r["parts"])) for r in rows}
-            return dict(self._loaded[n])
-        return {}
-
-    def touched(self, df: DataFrame) -> set[int]:
-        """Buckets holding the players of ``df`` (at most ``buckets`` values)."""
-        return {r["b"] for r in df.select(self.bucket().alias("b")).distinct().collect()}
-
-    def read(self, part: str, before: int, buckets: set[int] | None = None) -> DataFrame | None:
-        """Rows of ``part`` in ``buckets`` (all when None) as of batch ``before - 1``; None when there are none."""
-        where = {
-            b: v for b, (v, present) in self.manifest(before).items()
-            if part in present and (buckets is None or b in buckets)
-        }
-        versions = self.parts[part]
-        roots = {v: versions.committed(v) for v in set(where.values())}
-        paths = [f"{roots[v]}/bucket={b}" for b, v in sorted(where.items())]
-        return self.spark.read.option("recursiveFileLookup", "true").parquet(*paths) if paths else None
-
-    def read_version(self, part: str, n: int) -> DataFrame | None:
-        """The rows batch ``n`` wrote to ``part``, with their ``bucket``; None when it wrote none."""
-        if not self.written(part, n):
-            return None
-        return self.spark.read.parquet(self.parts[part].committed(n))
-
-    def written(self, part: str, n: int) -> set[int]:
-        """Buckets that batch ``n`` wrote rows of ``part`` to."""
-        names = storage.list_names(self.spark, self.parts[part].committed(n))
-        return {int(name[len("bucket="):]) for name in names if name.startswith("bucket=")}
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.spark, self.path, self.buckets = spark, path, buckets
 
-    def write(self, n: int, part: str, df: DataFrame) -> None:
-        """Store ``df`` (with a ``bucket`` column) as batch ``n``'s rows of ``part``, once.
+    def bucket(self) -> Column:
+        return F.pmod(F.xxhash64("device_id"), F.lit(self.buckets)).cast("int").alias("bucket")
 
-        The rebalance hint groups rows by bucket before the write, so a bucket
-        becomes a few files rather than one per task; with adaptive execution
-        Spark also splits a heavy bucket (a very active player's) across tasks.
-        """
-        self.parts[part].write(n, df.hint("rebalance", "bucket"), partition_by=["bucket"])
-
-    def is_written(self, n: int, part: str) -> bool:
-        return self.parts[part].committed(n) is not None
-
-    def commit(self, n: int) -> None:
-        """Commit batch ``n``: every bucket it rewrote now points at version ``n``."""
-        after = self.manifest(n)
-        written = {p: self.written(p, n) for p in self.parts}
-        for b in set().union(*written.values()):
-            after[b] = (n, frozenset(p for p, bs in written.items() if b in bs))
-        rows = [(b, v, sorted(present), self.buckets) for b, (v, present) in sorted(after.items())]
-        schema = "bucket int, version long, parts array<string>, buckets int"
-        self.manifests.write(n, self.spark.createDataFrame(rows, schema))
+    def _stored(self) -> DataFrame | None:
+        if not storage.exists(self.spark, self.path):
+            return None
+        return self.spark.read.schema(f"{SPAN_SCHEMA}, bucket int").parquet(self.path)
+
+    def current(self) -> DataFrame:
+        stored = self._stored()
+        return self.spark.createDataFrame([], SPAN_SCHEMA) if stored is None else stored.select(*SPAN_COLUMNS)
+
+    def merge(self, events: DataFrame) -> None:
+        """Widen stored spans by the rows of a batch, and insert new ones."""
+        stored = self._stored()
+        if stored is not None:
+            touched = [r.bucket for r in events.select(self.bucket()).distinct().collect()]  # at most ``buckets`` numbers
+            stored = stored.where(F.col("bucket").isin(touched))
+        merged = merge_session_spans(stored, events).select("*", self.bucket())
+        # Stored first: the buckets can't be read and replaced in one step.
+        merged = materialize(merged, f"{storage.new_run_dir(self.spark, 'merged_spans')}/spans")
+        writer = merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(self.path)
+
+    def merge_all(self, batches: Iterable[DataFrame]) -> DataFrame:
+        for batch in batches:
+            self.merge(batch)
+        return self.current()
 
 
 SPAN_SCHEMA = (
@@ -309,58 +249,6 @@ SPAN_SCHEMA = (
 )
 
 
-class SpanStore:
-    """A stored session-span table that event batches are merged into, one batch at a time.
-
-    Spans live in a ``BucketedTable``: batch ``n`` reads the stored spans of
-    only the players it touches (their buckets), widens them and inserts new
-    ones, and commits those buckets as version ``n``. Rerunning after a stop
-    skips batches already committed and redoes only the interrupted one, so no
-    batch is lost or applied twice.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
-        self.spark = spark
-        self.table = BucketedTable(spark, root, buckets)
-
-    def applied_batches(self) -> int:
-        n = 0
-        while self.table.committed(n):
-            n += 1
-        return n
-
-    def current(self) -> DataFrame | None:
-        n = self.applied_batches()
-        if n == 0:
-            return None
-        spans = self.table.read("spans", n)
-        return self.spark.createDataFrame([], SPAN_SCHEMA) if spans is None else spans.select(*SPAN_COLUMNS)
-
-    def apply(self, n: int, batch_events: DataFrame) -> bool:
-        """Merge batch ``n``; returns False when it was already applied."""
-        if self.table.committed(n):
-            return False
-        if n > 0 and not self.table.committed(n - 1):
-            raise ValueError(f"batch {n - 1} must be applied before batch {n}")
-        if not self.table.is_written(n, "spans"):
-            stored = self.table.read("spans", n, self.table.touched(batch_events))
-            merged = merge_session_spans(stored, batch_events)
-            self.table.write(n, "spans", merged.withColumn("bucket", self.table.bucket()))
-        self.table.commit(n)
-        return True
-
-    def apply_all(self, batches: Iterable[DataFrame], first: int | None = None) -> DataFrame:
-        """Merge batches in order and return the stored spans.
-
-        ``first`` is the lasting number of the first batch; those already applied
-        are skipped, so a stopped run is repeated with the same ``first``. Without
-        it the batches are new and follow those already applied.
-        """
-        for n, batch in enumerate(batches, self.applied_batches() if first is None else first):
-            self.apply(n, batch)
-        return self.current()
-
-
 def save_players_bucketed(devices: DataFrame, table: str, buckets: int) -> DataFrame:
     """Store the player table as a catalog table bucketed and sorted by ``device_id``.
 

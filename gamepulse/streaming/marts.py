@@ -17,13 +17,11 @@ left off and a replayed micro-batch carries the same batch id and files.
   place, never duplicated.
 - Session duration: a late row can widen an earlier session and renumber
   all of that player's later sessions, so numbering needs the player's whole
-  span history. Spans are therefore stored in hash buckets of ``device_id``
-  (all of a player's sessions share one bucket), and a micro-batch rewrites
-  only the buckets its rows touch: their stored spans are widened with the
-  batch, renumbered with the batch operators (skew-safe numbering included)
-  and stored with the bucket's share of the mart. The published mart sums
-  the shares of all buckets, so a batch costs work proportional to the
-  history of the buckets it touches, not to all history.
+  span history. Spark's own streaming state keeps it, one small record for each
+  session of a player. For the players with new rows, the stream returns which
+  session numbers changed and by how much, and these changes are added to stored
+  totals like the other marts' counts. A batch costs work proportional to the
+  sessions of the players that it touches.
 
 No watermark is set: late rows must count whenever they arrive, so nothing is
 ever evicted.
@@ -31,13 +29,16 @@ ever evicted.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from gamepulse.functions.columns import percent, ratio
-from gamepulse.operators import levels, maintenance, retention, sessions
-from gamepulse.sinks.tables import BatchVersions, BucketedTable
+from gamepulse.functions.columns import normalized_country, percent, ratio
+from gamepulse.operators import levels, retention, sessions
+from gamepulse.sinks.tables import BatchVersions
 from gamepulse.sources import schemas
 
 
@@ -54,10 +55,17 @@ def watch(spark: SparkSession, folder: str, table: str, schema, max_files_per_tr
 
 
 class _AddCounts:
-    """foreachBatch handler: add one batch's counts to the stored totals and publish the mart."""
+    """foreachBatch handler: add one batch's counts to the stored totals and publish the mart.
+
+    A ``stateful`` batch is computed even where its totals are already stored,
+    because Spark's streaming state is only brought up to date by computing it.
+    """
 
-    def __init__(self, spark: SparkSession, state_root: str, publish_root: str, keys, counts, delta, finish):
+    def __init__(
+        self, spark: SparkSession, state_root: str, publish_root: str, keys, counts, delta, finish, stateful: bool = False
+    ):
         self.spark = spark
+        self.stateful = stateful
         self.state = BatchVersions(spark, state_root)
         self.published = BatchVersions(spark, publish_root)
         self.keys, self.counts, self.delta, self.finish = list(keys), list(counts), delta, finish
@@ -75,14 +83,16 @@ class _AddCounts:
                     *[F.sum(c).cast("long").alias(c) for c in self.counts]
                 )
             self.state.write(batch_id, totals)
+        elif self.stateful:
+            batch.write.format("noop").mode("overwrite").save()
         if self.published.committed(batch_id) is None:
             self.published.write(batch_id, self.finish(self.spark.read.parquet(self.state.committed(batch_id))))
 
 
 def _start_batches(
-    source: DataFrame, handler, checkpoint_dir: str, available_now: bool, processing_time: str | None
+    source: DataFrame, handler, checkpoint_dir: str, available_now: bool, processing_time: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    writer = source.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -155,72 +165,39 @@ def retention_stream(
     return _start_batches(devices, handler, checkpoint_dir, available_now, processing_time)
 
 
-class SessionBuckets:
-    """foreachBatch handler: merge a batch into the span buckets it touches and publish the mart.
+SPAN_STATE = "sessions array<bigint>, firsts array<bigint>, lasts array<bigint>"
+NUMBER_CHANGES = "device_id bigint, session_number bigint, sessions_count bigint, total_sec bigint"
 
-    Spans and each bucket's share of the mart (sessions and total seconds per
-    session number and country) are two parts of one ``BucketedTable``. Batch
-    ``n`` reads the stored spans of the buckets it touches, widens them,
-    renumbers those buckets with the batch operators, stores both parts and
-    commits; every step already done is skipped when a batch is replayed, so
-    a batch is merged exactly once. The mart is the sum of all shares.
-    """
 
-    def __init__(self, spark: SparkSession, state_root: str, publish_root: str, devices: DataFrame, buckets: int):
-        self.spark, self.devices = spark, devices
-        self.table = BucketedTable(spark, state_root, buckets, parts=("spans", "shares"))
-        self.published = BatchVersions(spark, publish_root)
+def numbered_durations(spans: dict[int, tuple[int, int]]) -> list[int]:
+    """Seconds of a player's valid sessions in the order of their numbers.
 
-    def _merge_spans(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read("spans", batch_id, self.table.touched(batch))
-        merged = maintenance.merge_session_spans(stored, batch)
-        self.table.write(batch_id, "spans", merged.withColumn("bucket", self.table.bucket()))
-
-    def _write_shares(self, batch_id: int) -> None:
-        spans = self.table.read_version("spans", batch_id)
-        if spans is None:
-            shares = self.spark.createDataFrame([], SHARE_SCHEMA)
-        else:
-            numbered = sessions.numbered_sessions(spans, self.devices)
-            shares = numbered.groupBy("bucket", "session_number", "country").agg(
-                F.count(F.lit(1)).alias("sessions_count"),
-                F.sum("session_duration_sec").alias("total_sec"),
-            )
-        self.table.write(batch_id, "shares", shares)
-
-    def _mart(self, batch_id: int) -> DataFrame:
-        shares = self.table.read("shares", batch_id + 1)
-        if shares is None:
-            return self.spark.createDataFrame([], MART_SCHEMA)
-        totals = shares.groupBy("session_number", "country").agg(
-            F.sum("sessions_count").cast("long").alias("sessions_count"),
-            F.sum("total_sec").alias("_total_sec"),
-        )
-        avg_sec = F.col("_total_sec").cast("double") / F.col("sessions_count").cast("double")
-        return totals.select(
-            "session_number",
-            "country",
-            "sessions_count",
-            avg_sec.alias("avg_session_duration_sec"),
-            (avg_sec / F.lit(60.0)).alias("avg_session_duration_min"),
-        )
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.table.committed(batch_id):
-            if not self.table.is_written(batch_id, "spans"):
-                self._merge_spans(batch, batch_id)
-            if not self.table.is_written(batch_id, "shares"):
-                self._write_shares(batch_id)
-            self.table.commit(batch_id)
-        if self.published.committed(batch_id) is None:
-            self.published.write(batch_id, self._mart(batch_id))
-
-
-MART_SCHEMA = (
-    "session_number bigint, country string, sessions_count bigint, "
-    "avg_session_duration_sec double, avg_session_duration_min double"
-)
-SHARE_SCHEMA = "bucket int, session_number bigint, country string, sessions_count bigint, total_sec bigint"
+    ``spans`` maps session ids to first and last time in microseconds.
+    """
+    ordered = sorted((first, session, last // 1_000_000 - first // 1_000_000) for session, (first, last) in spans.items())
+    return [sec for _, _, sec in ordered if sessions.MIN_SESSION_SEC <= sec <= sessions.MAX_SESSION_SEC]
+
+
+def change_numbers(key: tuple, frames: Iterator, state: GroupState) -> Iterator:
+    """Widen one player's spans in ``state`` by new rows; yield the numbers whose session changed."""
+    import pandas as pd
+
+    kept = state.get if state.exists else ([], [], [])
+    spans = {s: (first, last) for s, first, last in zip(*kept, strict=True)}
+    before = numbered_durations(spans)
+    for frame in frames:
+        found = frame["server_time"].astype("datetime64[us]").astype("int64").groupby(frame["session"]).agg(["min", "max"])
+        for session, first, last in found.itertuples():
+            known = spans.get(session, (first, last))
+            spans[int(session)] = (min(known[0], first), max(known[1], last))
+    state.update(([*spans], [int(x) for x, _ in spans.values()], [int(x) for _, x in spans.values()]))
+    after = numbered_durations(spans)
+    rows = []
+    for place in range(max(len(before), len(after))):
+        old, new = before[place : place + 1], after[place : place + 1]
+        if old != new:
+            rows.append((key[0], place + 1, len(new) - len(old), sum(new) - sum(old)))
+    yield pd.DataFrame(rows, columns=["device_id", "session_number", "sessions_count", "total_sec"])
 
 
 def session_duration_stream(
@@ -230,19 +207,36 @@ def session_duration_stream(
     publish_root: str,
     available_now: bool = True,
     processing_time: str | None = None,
-    buckets: int = 64,
 ) -> StreamingQuery:
-    """Maintain ``session_duration_by_number`` over a stream of event rows; see the module notes.
+    """Maintain ``session_duration_by_number`` over a stream of event rows; see the module notes."""
+    changes = events.select("device_id", "session", "server_time").groupBy("device_id").applyInPandasWithState(
+        change_numbers, NUMBER_CHANGES, SPAN_STATE, "update", GroupStateTimeout.NoTimeout
+    )
 
-    ``buckets`` sets how finely the span history is split: a batch rewrites
-    the buckets holding the players it touches, so more buckets mean smaller
-    rewrites for batches that touch few players, at the cost of more folders.
-    Keep it fixed for the life of a checkpoint.
-    """
-    handler = SessionBuckets(
-        events.sparkSession, f"{checkpoint_dir.rstrip('/')}/span_buckets", publish_root, devices, buckets
+    def delta(batch: DataFrame) -> DataFrame:
+        homes = batch.join(devices.select("device_id", "country"), "device_id", "left")
+        return homes.groupBy("session_number", normalized_country().alias("country")).agg(
+            F.sum("sessions_count").alias("sessions_count"), F.sum("total_sec").alias("total_sec")
+        )
+
+    def finish(totals: DataFrame) -> DataFrame:
+        mean = ratio("total_sec", "sessions_count")
+        return totals.where("sessions_count > 0").select(
+            "session_number", "country", "sessions_count",
+            mean.alias("avg_session_duration_sec"), (mean / F.lit(60.0)).alias("avg_session_duration_min"),
+        )
+
+    handler = _AddCounts(
+        events.sparkSession,
+        f"{checkpoint_dir.rstrip('/')}/mart_counts",
+        publish_root,
+        ["session_number", "country"],
+        ["sessions_count", "total_sec"],
+        delta,
+        finish,
+        stateful=True,
     )
-    return _start_batches(events, handler, checkpoint_dir, available_now, processing_time)
+    return _start_batches(changes, handler, checkpoint_dir, available_now, processing_time, "update")
 
 
 def published(spark: SparkSession, publish_root: str) -> DataFrame | None:

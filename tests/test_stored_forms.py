@@ -37,10 +37,10 @@ def test_later_batches_are_kept(spark, sf001, scratch_dir):
     events = Tables(spark, sf001).game_events
     odd = events.where("session % 2 = 1"), events.where("session % 2 = 0")
     store = SpanStore(spark, f"{scratch_dir}/spans", buckets=4)
-    store.apply_all([odd[0]])
-    store.apply_all([odd[1]])
-    assert rows_of(store.apply_all([odd[1]], first=1)) == rows_of(sessions.session_spans(events))
-    assert store.applied_batches() == 2
+    store.merge_all([odd[0]])
+    store.merge_all([odd[1]])
+    assert rows_of(SpanStore(spark, f"{scratch_dir}/spans", buckets=4).current()) == rows_of(sessions.session_spans(events))
+    assert rows_of(store.merge_all([odd[1]])) == rows_of(sessions.session_spans(events))
 
 
 def test_exports_keep_line_breaks_and_replace_older_files(spark, scratch_dir):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date, datetime
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from gamepulse.operators import calendar, levels, maintenance, retention, sessions
@@ -105,9 +104,7 @@ def test_span_store_is_idempotent_and_order_free(spark, sf001, tmp_path):
     bucket = F.pmod(F.xxhash64("server_date", "session"), F.lit(3))
     batches = [events.where(bucket == i) for i in (2, 0, 1)]
     store = table_sinks.SpanStore(spark, str(tmp_path / "spans"))
-    store.apply_all(batches)
-    assert store.apply(1, batches[1]) is False
-    got = store.current()
+    got = store.merge_all([*batches, batches[1]])
     want = sessions.session_spans(events)
     assert _rows(got) == _rows(want.select(*got.columns))
 
@@ -116,13 +113,14 @@ def test_span_store_widens_late_rows_and_rewrites_touched_buckets(spark, tmp_pat
     first = _session_rows(spark, [(d, 1, t) for d in range(20) for t in ("08:00:00", "08:00:30")])
     late = _session_rows(spark, [(3, 1, "07:59:00"), (3, 1, "08:00:10"), (3, 2, "09:00:00")])
     store = table_sinks.SpanStore(spark, str(tmp_path / "spans"), buckets=8)
-    assert store.apply(0, first)
-    # A stop after batch 1's spans were stored but before it was committed: applying it again finishes it once.
-    stored = store.table.read("spans", 1, store.table.touched(late))
-    store.table.write(1, "spans", maintenance.merge_session_spans(stored, late).withColumn("bucket", store.table.bucket()))
-    assert store.apply(1, late)
-    assert store.apply(1, late) is False
-    assert store.table.written("spans", 1) == store.table.touched(late)
+    store.merge(first)
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "spans").glob("bucket=*/*.parquet")}
+    store.merge(late)
+    kept = {p.parent.name for p, t in files.items() if p.exists() and p.stat().st_mtime_ns == t}
+    touched = f"bucket={late.select(store.bucket()).first().bucket}"
+    assert kept == {p.parent.name for p in files} - {touched} and len(kept) > 1
+    # A stop after some buckets were replaced: the batch is merged again and changes nothing.
+    store.merge(late)
     got = store.current()
     assert got.schema.simpleString() == (
         "struct<device_id:bigint,session:bigint,session_start:timestamp_ntz,"
@@ -185,7 +183,7 @@ def _session_rows(spark, rows):
     return spark.createDataFrame(out, schemas.GAME_EVENTS)
 
 
-def test_session_buckets_renumber_widen_and_replay(spark, tmp_path):
+def test_session_stream_renumbers_widens_and_restarts(spark, tmp_path):
     devices = spark.createDataFrame([(1, None, None, "AD"), (2, None, None, "")], schemas.DEVICES)
     first = _session_rows(spark, [
         (1, 10, "08:00:00"), (1, 10, "08:00:30"),  # 30 s
@@ -199,40 +197,32 @@ def test_session_buckets_renumber_widen_and_replay(spark, tmp_path):
         (2, 20, "08:00:50"),  # widens session 20 to 50 s: now valid
         (3, 40, "11:00:00"),  # widens session 40 past 4 h: now dropped
     ])
-    handler = streaming.SessionBuckets(spark, str(tmp_path / "state"), str(tmp_path / "pub"), devices, 4)
-    handler(first, 0)
-    assert _rows(streaming.published(spark, str(tmp_path / "pub"))) == _rows(
-        sessions.session_duration_by_number(first, devices)
-    )
-    # A stop after the spans of batch 1 were stored: the replay finishes the batch without merging it twice.
-    handler._merge_spans(second, 1)
-    handler(second, 1)
-    handler(second, 1)
-    both = first.unionByName(second)
-    assert _rows(streaming.published(spark, str(tmp_path / "pub"))) == _rows(
-        sessions.session_duration_by_number(both, devices)
-    )
-    spans = handler.table.read("spans", 2).select("device_id", "session", "session_duration_sec")
-    assert spans.count() == spans.select("device_id", "session").distinct().count()
-
-
-def test_session_batch_rewrites_only_touched_buckets(spark, tmp_path):
-    devices = spark.createDataFrame([(d, None, None, "AD") for d in range(40)], schemas.DEVICES)
-    first = _session_rows(spark, [(d, 1, t) for d in range(40) for t in ("08:00:00", "08:01:00")])
-    later = _session_rows(spark, [(7, 2, "09:00:00"), (7, 2, "09:02:00")])
-    handler = streaming.SessionBuckets(spark, str(tmp_path / "state"), str(tmp_path / "pub"), devices, 16)
-    handler(first, 0)
-    # A stop after batch 1's spans and shares were stored but before its manifest: the replay only commits.
-    handler._merge_spans(later, 1)
-    handler._write_shares(1)
-    handler(later, 1)
-    assert len(handler.table.written("spans", 0)) > 1
-    assert len(handler.table.written("spans", 1)) == 1
-    got = streaming.published(spark, str(tmp_path / "pub"))
-    assert _rows(got) == _rows(sessions.session_duration_by_number(first.unionByName(later), devices))
-    resized = streaming.SessionBuckets(spark, str(tmp_path / "state"), str(tmp_path / "pub"), devices, 8)
-    with pytest.raises(ValueError, match="16 buckets"):
-        resized(later, 2)
+    landing, ck, pub = str(tmp_path / "landing"), str(tmp_path / "ck"), str(tmp_path / "pub")
+    os.makedirs(landing)
+    seen = first.limit(0)
+    for name, rows in (("1", first), ("2", second), ("3", first)):
+        _land(rows, landing, f"game_events-{name}.parquet")
+        seen = seen.unionByName(rows)
+        for _ in range(2):  # a restart without new files changes nothing
+            streaming.session_duration_stream(streaming.event_source(spark, landing), devices, ck, pub).awaitTermination()
+        assert _rows(streaming.published(spark, pub)) == _rows(sessions.session_duration_by_number(seen, devices))
+
+
+def test_session_batch_is_repeated_after_a_stop(spark, tmp_path):
+    """The stream stops between computing a batch and committing it; the next start repeats it once."""
+    devices = spark.createDataFrame([(d, None, None, "AD") for d in range(9)], schemas.DEVICES)
+    rows = [_session_rows(spark, [(d, n, t) for d in range(9) for t in (f"0{n}:00:00", f"0{n}:01:0{d}")]) for n in (3, 2)]
+    landing, ck, pub = str(tmp_path / "landing"), str(tmp_path / "ck"), str(tmp_path / "pub")
+    os.makedirs(landing)
+    for n, batch in enumerate(rows):
+        _land(batch, landing, f"game_events-{n}.parquet")
+        streaming.session_duration_stream(streaming.event_source(spark, landing), devices, ck, pub).awaitTermination()
+    # Without its commit record the last batch counts as unfinished.
+    for name in ("1", ".1.crc"):
+        os.remove(os.path.join(ck, "commits", name))
+    streaming.session_duration_stream(streaming.event_source(spark, landing), devices, ck, pub).awaitTermination()
+    want = sessions.session_duration_by_number(rows[0].unionByName(rows[1]), devices)
+    assert _rows(streaming.published(spark, pub)) == _rows(want)
 
 
 def test_session_stream_empty_file_publishes_unchanged_mart(spark, sf001, tmp_path):
