@@ -20,12 +20,14 @@ from gamepulse.operators import (
     activity,
     attempts,
     calendar,
+    concurrency,
     dashboard,
     funnel,
     levels,
     prediction,
     quality,
     retention,
+    segments,
     sessions,
     skill,
     visits,
@@ -178,6 +180,15 @@ def session_id_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visits.session_id_audit(Tables(spark, tables_dir).game_events)
 
 
+def peak_concurrent_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return concurrency.peak_concurrent_players(t.game_events, t.devices)
+
+
+def player_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.player_segments(Tables(spark, tables_dir).game_events)
+
+
 # Dashboard -------------------------------------------------------------------
 
 

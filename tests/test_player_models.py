@@ -105,3 +105,41 @@ def test_nobody_to_learn_from(spark):
     events = spark.createDataFrame([(1, 1, t + timedelta(hours=1), t.date(), "app_start", 0, None)], schemas.GAME_EVENTS)
     found = day7_return_prediction(devices, events).where(F.col("came_back").isNull() & ~F.col("held_out"))
     assert [r.probability for r in found.collect()] == [0.5, 0.5]
+
+
+def test_segments_are_close_and_complete(spark, sf01):
+    found = jobs.player_segments(spark, sf01).toPandas()
+    events = Tables(spark, sf01).game_events
+    assert len(found) == events.select("device_id").distinct().count()
+    assert set(found["segment"]) == set(range(5))
+    measures = found[["active_days", "sessions", "failures", "furthest_level"]]
+    assert found.groupby(list(measures))["segment"].nunique().max() == 1
+    x = np.log1p(measures.to_numpy(float))
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+
+    def means(segment):
+        return np.array([x[segment == k].mean(axis=0) for k in range(5)])
+
+    def distances(centres):
+        return ((x[:, None] - centres) ** 2).sum(axis=2)
+
+    own = found["segment"].to_numpy()
+    to_means = distances(means(own))
+    assert (to_means.argmin(axis=1) != own).mean() <= 0.001
+    best, rng = np.inf, np.random.default_rng(1)
+    for _ in range(40):  # plain k-means from many random starts
+        segment = distances(x[rng.choice(len(x), 5, replace=False)]).argmin(axis=1)
+        for _ in range(60):
+            if len(set(segment)) < 5:
+                break
+            segment = distances(means(segment)).argmin(axis=1)
+        else:
+            best = min(best, distances(means(segment)).min(axis=1).sum())
+    assert to_means[np.arange(len(x)), own].sum() <= 1.05 * best
+
+
+def test_segments_of_few_players(spark):
+    t = datetime(2021, 11, 17)
+    events = [(d, 1, t, t.date(), "app_start", 0, None) for d in (1, 2)]
+    assert len({r.segment for r in jobs.segments.player_segments(spark.createDataFrame(events, schemas.GAME_EVENTS)).collect()}) == 1
+    assert jobs.segments.player_segments(spark.createDataFrame([], schemas.GAME_EVENTS)).collect() == []
