@@ -39,6 +39,8 @@ PAIRS = tuple(combinations_with_replacement(range(len(FEATURES)), 2))
 FLOORS = (0.12, 0.12, 0.6, 0.6)
 CORE_SHARE = 0.75
 STEPS = 4
+#: Quartiles of all features from which the search for the least determinant starts.
+STARTS = (1, 0, 2)
 #: Covariance of normal data over that of its closest three quarters, for 4 statistics.
 CONSISTENCY = 1.486
 #: Root of the 99.9% point of the chi-squared distribution with 4 degrees of freedom.
@@ -98,7 +100,7 @@ def _upper(matrix: np.ndarray) -> list[float]:
 
 
 def concentrate(bands: pd.DataFrame) -> pd.DataFrame:
-    """Next MCD estimate of one group from its sums per distance band."""
+    """Next estimate of one group and start from its sums per distance band, with the core's ``volume``."""
     bands = bands.sort_values("band")
     total = bands["n"].cumsum().to_numpy()
     core = bands[: int(np.searchsorted(total, CORE_SHARE * total[-1])) + 1]
@@ -108,40 +110,45 @@ def concentrate(bands: pd.DataFrame) -> pd.DataFrame:
     for i, j in PAIRS:
         spread[i, j] = spread[j, i] = core[f"s{i}{j}"].sum() / n / SCALE**2 - centre[i] * centre[j]
     spread = spread * CONSISTENCY + np.diag(np.square(FLOORS))
-    out = {"g0": [bands["g0"].iloc[0]], "g1": [bands["g1"].iloc[0]]}
-    return pd.DataFrame(out | {"centre": [centre.tolist()], "precision": [_upper(np.linalg.inv(spread))]})
+    out = {c: [bands[c].iloc[0]] for c in ("g0", "g1", "start")}
+    found = {"centre": [centre.tolist()], "precision": [_upper(np.linalg.inv(spread))], "volume": [np.linalg.slogdet(spread)[1]]}
+    return pd.DataFrame(out | found)
 
 
 def mcd_estimates(stats: DataFrame) -> DataFrame:
     """One row per group (g0, g1) with ``centre`` and ``precision``.
 
-    Starts from each feature's median and quartile range.
+    The core is searched from several starts, each with one quartile of every
+    feature as centre and the range between quartiles as spread. Of what they lead
+    to, the estimate with the least determinant stays (``volume`` is its logarithm).
     """
     quartiles = [F.percentile(f, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f) for f in FEATURES]
     spread = [
         F.pow((F.col(f)[2] - F.col(f)[0]) / SCALE / 1.349, 2) + floor**2
         for f, floor in zip(FEATURES, FLOORS, strict=True)
     ]
-    found = stats.groupBy("g0", "g1").agg(*quartiles).select(
-        "g0", "g1",
-        F.array(*(F.col(f)[1] / SCALE for f in FEATURES)).alias("centre"),
+    found = stats.groupBy("g0", "g1").agg(*quartiles).withColumn("start", F.explode(F.array(*map(F.lit, STARTS)))).select(
+        "g0", "g1", "start",
+        F.array(*(F.col(f)[F.col("start")] / SCALE for f in FEATURES)).alias("centre"),
         F.array(*(1 / spread[i] if i == j else F.lit(0.0) for i, j in PAIRS)).alias("precision"),
     )
+    schema = "g0 string, g1 string, start int, centre array<double>, precision array<double>, volume double"
     for _ in range(STEPS):
         sums = [F.sum(f).alias(f"s{i}") for i, f in enumerate(FEATURES)]
         sums += [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"s{i}{j}") for i, j in PAIRS]
         band = F.floor(16 * F.log2(1 + _squared_distance())).alias("band")
         found = (
             _with_estimate(stats, found)
-            .groupBy("g0", "g1", band).agg(F.count("*").alias("n"), *sums)
-            .groupBy("g0", "g1")
-            .applyInPandas(concentrate, "g0 string, g1 string, centre array<double>, precision array<double>")
+            .groupBy("g0", "g1", "start", band).agg(F.count("*").alias("n"), *sums)
+            .groupBy("g0", "g1", "start")
+            .applyInPandas(concentrate, schema)
         )
-    return found
+    least = F.min_by(F.struct("centre", "precision", "volume"), F.struct("volume", "start")).alias("least")
+    return found.groupBy("g0", "g1").agg(least).select("g0", "g1", "least.*")
 
 
 def _with_estimate(stats: DataFrame, estimates: DataFrame) -> DataFrame:
-    e = estimates.select(F.col("g0").alias("e0"), F.col("g1").alias("e1"), "centre", "precision")
+    e = estimates.withColumnsRenamed({"g0": "e0", "g1": "e1"})
     return stats.join(e, F.col("g0").eqNullSafe(F.col("e0")) & F.col("g1").eqNullSafe(F.col("e1")), "left")
 
 
