@@ -7,7 +7,6 @@ these, so texts travel to Python as UTF-8 bytes and are never decoded whole.
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -46,16 +45,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_finished(spark: SparkSession) -> None:
-    """Let Spark delete the shuffle files and broadcasts of steps whose results are stored.
-
-    Spark removes them once the driver's JVM has collected the objects they belong
-    to, which a driver with free memory may put off until a long job is over.
-    """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 def map_batches(df: DataFrame, schema: str | StructType, function: Callable[[dict], dict]) -> DataFrame:
     """Apply ``function`` to Arrow batches given and returned as column dicts.
 
