@@ -87,16 +87,22 @@ def load_partitioned_by_date(events: DataFrame, path: str) -> DataFrame:
     Dynamic partition overwrite replaces only the dates present in ``events``,
     so loading the same input again rewrites those dates instead of appending,
     and other dates stay as they were. Rows are grouped by date before the write,
-    so a date becomes a few files; adaptive execution splits large dates.
+    so a date becomes a few files; adaptive execution splits large dates. The
+    report reads the written table, from which only the loaded dates are taken.
     """
+    spark, loaded = events.sparkSession, Observation()
     (
         events.hint("rebalance", "server_date")
+        .observe(loaded, F.collect_set("server_date").alias("dates"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("server_date")
         .parquet(path)
     )
-    per_device = events.groupBy("server_date", "device_id").agg(F.count(F.lit(1)).alias("_n"))
+    written = spark.createDataFrame([], events.schema)
+    if dates := loaded.get["dates"]:
+        written = spark.read.schema(events.schema).parquet(path).where(F.col("server_date").isin(dates))
+    per_device = written.groupBy("server_date", "device_id").agg(F.count(F.lit(1)).alias("_n"))
     return per_device.groupBy("server_date").agg(
         F.sum("_n").cast("long").alias("rows"), F.count(F.lit(1)).alias("devices")
     )

@@ -49,7 +49,7 @@ def read_table_in_ranges(
         table,
         column=column,
         lowerBound=lo,
-        upperBound=hi + 1,
+        upperBound=hi,
         numPartitions=max(1, num_partitions),
         properties=props,
     )
