@@ -212,10 +212,11 @@ class PieceModel:
         """Ids of each text as little-endian 32-bit numbers."""
         known = self.__dict__.setdefault("known", {})
         split = [_words(text) for text in texts]
-        new = {word for words in split for word in words if word not in known}
+        distinct = set().union(*split)
+        new = distinct.difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = {word for words in split for word in words}
+            new = distinct
         by_length = defaultdict(list)
         for word in new:
             regular = len(word) <= LONGEST and SPACE not in word[1:]
