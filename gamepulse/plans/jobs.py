@@ -36,6 +36,7 @@ from gamepulse.sinks import csv_export, storage
 from gamepulse.sinks import tables as table_sinks
 from gamepulse.sources import saved, schemas
 from gamepulse.sources.tables import Tables
+from gamepulse.streaming import ingest
 from gamepulse.streaming import marts as streaming_marts
 
 LOG = logging.getLogger(__name__)
@@ -521,3 +522,12 @@ def cohort_retention_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         RETENTION_MART,
         lambda ck, pub: streaming_marts.retention_stream(devices, ck, pub),
     )
+
+
+def clean_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land all event files in a clean table; per date, what became of the received rows."""
+    out = output_dir(spark, "clean_event_ingest")
+    store = ingest.EventStore(spark, out)
+    query = ingest.ingest_stream(streaming_marts.event_source(spark, tables_dir), store, f"{out}/checkpoint")
+    query.awaitTermination()
+    return store.report()

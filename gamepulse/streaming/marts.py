@@ -89,7 +89,7 @@ class _AddCounts:
             self.published.write(batch_id, self.finish(self.spark.read.parquet(self.state.committed(batch_id))))
 
 
-def _start_batches(
+def start_batches(
     source: DataFrame, handler, checkpoint_dir: str, available_now: bool, processing_time: str | None, mode: str = "append"
 ) -> StreamingQuery:
     writer = source.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
@@ -125,7 +125,7 @@ def lose_rate_stream(
         delta,
         lambda totals: levels.with_lose_rate(totals, ["level", "country"]),
     )
-    return _start_batches(events, handler, checkpoint_dir, available_now, processing_time)
+    return start_batches(events, handler, checkpoint_dir, available_now, processing_time)
 
 
 def retention_stream(
@@ -162,7 +162,7 @@ def retention_stream(
         delta,
         finish,
     )
-    return _start_batches(devices, handler, checkpoint_dir, available_now, processing_time)
+    return start_batches(devices, handler, checkpoint_dir, available_now, processing_time)
 
 
 SPAN_STATE = "sessions array<bigint>, firsts array<bigint>, lasts array<bigint>"
@@ -236,7 +236,7 @@ def session_duration_stream(
         finish,
         stateful=True,
     )
-    return _start_batches(changes, handler, checkpoint_dir, available_now, processing_time, "update")
+    return start_batches(changes, handler, checkpoint_dir, available_now, processing_time, "update")
 
 
 def published(spark: SparkSession, publish_root: str) -> DataFrame | None:

@@ -11,6 +11,7 @@ from gamepulse.operators import calendar, levels, maintenance, retention, sessio
 from gamepulse.sinks import tables as table_sinks
 from gamepulse.sources import schemas
 from gamepulse.sources.tables import Tables
+from gamepulse.streaming import ingest
 from gamepulse.streaming import marts as streaming
 
 
@@ -235,3 +236,45 @@ def test_session_stream_empty_file_publishes_unchanged_mart(spark, sf001, tmp_pa
     _land(events.limit(0), landing, "game_events-2.parquet")
     streaming.session_duration_stream(streaming.event_source(spark, landing), devices, ck, pub).awaitTermination()
     assert _rows(streaming.published(spark, pub)) == _rows(sessions.session_duration_by_number(events, devices))
+
+
+def test_ingest_mends_names_and_drops_retries_across_batches(spark, tmp_path):
+    def row(event, level=1, param1=None, day=1):
+        return (7, 1, datetime(2026, 3, day, 8), date(2026, 3, day), event, level, param1)
+
+    landing, store = str(tmp_path / "landing"), ingest.EventStore(spark, str(tmp_path / "store"))
+    os.makedirs(landing)
+    files = [
+        [row("level_failed", 1, 5.0), row(" LEVEL_Failed\t", 1, 5.0), row("level_fail"), row("app_start", None)],
+        [row("Level_failed", 1, 5.0), row("level_fail"), row("level_started", None), row("app_start", 0, day=2)],
+    ]
+    for number, rows in enumerate(files):
+        _land(spark.createDataFrame(rows, schemas.GAME_EVENTS), landing, f"game_events-{number}.parquet")
+        ingest.ingest_stream(streaming.event_source(spark, landing), store, str(tmp_path / "ck")).awaitTermination()
+    expected = [(date(2026, 3, 1), 7, 3, 2, 2), (date(2026, 3, 2), 1, 0, 0, 1)]
+    assert [tuple(r) for r in _rows(store.report())] == expected
+    store.add(spark.createDataFrame(files[1], schemas.GAME_EVENTS), 1)  # repeated after a stop
+    assert [tuple(r) for r in _rows(store.report())] == expected
+    assert sorted(r.event for r in store.clean().collect()) == ["app_start", "app_start", "level_failed"]
+    assert {(r.event, r.reason) for r in store.quarantined().collect()} == {
+        ("level_fail", "unknown_event"), ("level_started", "missing_level")
+    }
+
+
+def test_ingest_does_not_depend_on_how_files_are_split(spark, sf001, tmp_path):
+    events = Tables(spark, sf001).game_events
+    whole, split = (ingest.EventStore(spark, str(tmp_path / name)) for name in ("whole", "split"))
+    whole.add(events, 0)
+    part = F.pmod(F.xxhash64("server_time", "event"), F.lit(3))
+    for batch in range(3):
+        split.add(events.where(part == 2 - batch), batch)
+    assert _rows(split.report()) == _rows(whole.report())
+    assert _rows(split.clean()) == _rows(whole.clean())
+    assert _rows(whole.clean()) == _rows(whole.clean().distinct())
+
+
+def test_ingest_without_rows(spark, tmp_path):
+    store = ingest.EventStore(spark, str(tmp_path / "store"))
+    assert store.report().collect() == []
+    store.add(spark.createDataFrame([], schemas.GAME_EVENTS), 0)
+    assert store.report().collect() == [] and store.clean().collect() == []
