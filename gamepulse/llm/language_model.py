@@ -2,10 +2,14 @@
 
 The model predicts each token from the two before it: context vectors of the
 frequent words are weighted, added and multiplied with the vectors of possible
-next tokens. It is trained in numpy with noise-contrastive estimation. Every
-task runs over the training texts of its partition, and the parameters are
-averaged by the number of tokens seen. Afterwards matrix products over all pairs
-of context words give the exact normaliser, so probabilities add up to one.
+next tokens. It is trained in numpy with noise-contrastive estimation, in rounds
+that share out the training texts: every task learns from its own texts of the
+round, and the average of all tasks, by tokens seen, is where the next round starts.
+Afterwards matrix products over all pairs of context words give the exact
+normaliser, so probabilities add up to one.
+
+The more different words the training texts hold, the more of them the network
+tells apart, up to the number whose normalisers (4 bytes a pair) suit a task.
 
 Words outside the frequent ones share one class; within it a word has its share
 of the training counts. These counts cover all training texts. The commonest go
@@ -14,6 +18,7 @@ to every task, and the rest stay in a stored table that rare words are joined wi
 
 from __future__ import annotations
 
+import copy
 import math
 from collections import Counter
 from collections.abc import Iterator
@@ -29,12 +34,15 @@ from gamepulse.llm.common import stored, table, utf8
 
 #: Texts whose id hashes to HELD_OUT modulo FOLDS are kept out of training.
 FOLDS, HELD_OUT = 7, 2
-#: Token classes of the network: frequent words, all other words, and the end of a text.
-CLASSES, WIDTH = 512, 24
-OTHER, END = CLASSES - 2, CLASSES - 1
+#: Least and most token classes of the network, and different training words for each class.
+#: The last two classes are all other words and the end of a text.
+FEWEST, MOST, WORDS_PER_CLASS = 512, 2048, 64
+WIDTH = 24
 #: Words whose counts are sent to every task (16 bytes each), and words a worker remembers.
 COMMON, REMEMBERED = 1 << 18, 500_000
-BATCH, NOISE, NOISE_PER_TOKEN, RATE = 8192, 32, 8, 0.08
+ROUNDS, BATCH, NOISE, NOISE_PER_TOKEN, RATE = 3, 1024, 32, 8, 0.2
+#: Training tokens that make a task worthwhile, and parameters sent in one row.
+TASK_TOKENS, BLOCK = 1_000_000, 1024
 
 
 def word_key(word: bytes) -> int:
@@ -47,14 +55,11 @@ class WordRanks(dict):
 
     def __init__(self, keys: np.ndarray):
         super().__init__()
-        self.order = np.argsort(keys)
-        self.sorted = keys[self.order]
+        self.ranks = dict(zip(keys.tolist(), range(len(keys)), strict=True))
 
     def __missing__(self, word: bytes) -> int:
         key = word_key(word)
-        place = int(np.searchsorted(self.sorted, key))
-        found = place < len(self.sorted) and self.sorted[place] == key
-        self[word] = value = int(self.order[place]) if found else key
+        self[word] = value = self.ranks.get(key, key)
         return value
 
     def codes(self, text: bytes) -> np.ndarray:
@@ -64,28 +69,37 @@ class WordRanks(dict):
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
 
+def class_count(distinct: int) -> int:
+    return min(MOST, max(FEWEST, distinct // WORDS_PER_CLASS))
+
+
+def _share(scores: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(scores)), in place."""
+    np.clip(scores, -30, 30, out=scores)
+    np.exp(scores, out=scores)
+    scores += 1
+    return np.reciprocal(scores, out=scores)
+
+
 def _by_row(index: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
-    """Sums of ``values`` per index."""
-    order = np.argsort(index, kind="stable")
-    found, starts = np.unique(index[order], return_index=True)
-    out = np.zeros((rows, *values.shape[1:]), values.dtype)
-    out[found] = np.add.reduceat(values[order], starts, axis=0)
-    return out
+    """Sums of the rows of ``values`` per index."""
+    width = values.shape[1]
+    cells = (index[:, None] * width + np.arange(width)).ravel()
+    return np.bincount(cells, values.ravel(), rows * width).reshape(rows, width).astype(np.float32)
 
 
 class LogBilinear:
-    """Parameters: context vectors R, target vectors Q, position weights C and biases b."""
+    """Parameters: context vectors R, target vectors Q with a bias each, and position weights C."""
 
-    NAMES = ("R", "Q", "C", "b")
+    NAMES = ("R", "Q", "C")
 
     def __init__(self, shares: np.ndarray):
         random = np.random.default_rng(7)
-        self.shares = np.maximum(shares, 1e-9).astype(np.float32)
-        self.shares /= self.shares.sum()
-        self.R = random.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32)
-        self.Q = random.normal(0, 0.1, (CLASSES, WIDTH)).astype(np.float32)
+        self.shares = np.maximum(shares, 1e-9) / np.maximum(shares, 1e-9).sum()
+        self.R = random.normal(0, 0.1, (len(shares), WIDTH)).astype(np.float32)
+        self.Q = random.normal(0, 0.1, (len(shares), WIDTH + 1)).astype(np.float32)
+        self.Q[:, WIDTH] = np.log(self.shares)
         self.C = np.ones((2, WIDTH), np.float32)
-        self.b = np.log(self.shares)
 
     def parameters(self) -> np.ndarray:
         return np.concatenate([getattr(self, name).ravel() for name in self.NAMES])
@@ -97,49 +111,63 @@ class LogBilinear:
             setattr(self, name, values[start : start + old.size].reshape(old.shape).astype(np.float32))
             start += old.size
 
+    def contexts(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Context vectors, with a one that meets the bias."""
+        out = np.ones((len(first), WIDTH + 1), np.float32)
+        out[:, :WIDTH] = self.R[first] * self.C[0] + self.R[second] * self.C[1]
+        return out
+
+    def normalisers(self) -> np.ndarray:
+        """Log of the summed exponentials of all tokens' scores, by nearest and second word."""
+        near = (self.R * self.C[0]) @ self.Q[:, :WIDTH].T + self.Q[:, WIDTH]
+        far = (self.R * self.C[1]) @ self.Q[:, :WIDTH].T
+        tops = near.max(axis=1, keepdims=True), far.max(axis=1, keepdims=True)
+        sums = np.exp(near - tops[0]) @ np.exp(far - tops[1]).T
+        return np.log(sums) + tops[0] + tops[1].T
+
+
+class Learner:
+    """Trains a model in place; step sizes shrink with the squares of earlier steps."""
+
+    def __init__(self, model: LogBilinear):
+        self.model, self.random = model, np.random.default_rng(11)
+        self.squares = {name: np.full_like(getattr(model, name), 1e-3) for name in model.NAMES}
+        self.limits = np.cumsum(model.shares)[:-1]
+        self.noise_offset = np.log(NOISE_PER_TOKEN * model.shares).astype(np.float32)
+
+    def _step(self, name: str, step: np.ndarray) -> None:
+        self.squares[name] += step * step
+        step *= RATE
+        step /= np.sqrt(self.squares[name])
+        parameters = getattr(self.model, name)
+        parameters += step
+
     def train(self, classes: np.ndarray) -> None:
         """One pass of noise-contrastive estimation over a stream of classes with ends."""
-        random = np.random.default_rng(len(classes))
-        squares = {name: np.full_like(getattr(self, name), 1e-3) for name in self.NAMES}
-        noise_offset = np.log(NOISE_PER_TOKEN * self.shares)
-        weight = NOISE_PER_TOKEN / NOISE
-        first, second = _contexts(classes)
+        m, offset = self.model, self.noise_offset
+        before = _contexts(classes, len(m.shares) - 1)
         for start in range(0, len(classes), BATCH):
-            cut = slice(start, start + BATCH)
-            target, one, two = classes[cut], first[cut], second[cut]
-            noise = random.choice(CLASSES, NOISE, p=self.shares.astype(float) / self.shares.astype(float).sum())
-            r1, r2, q = self.R[one], self.R[two], self.Q[target]
-            context = r1 * self.C[0] + r2 * self.C[1]
-            right = (context * q).sum(axis=1) + self.b[target] - noise_offset[target]
-            wrong = context @ self.Q[noise].T + (self.b - noise_offset)[noise]
-            up = 1 / (1 + np.exp(np.clip(right, -30, 30)))
-            down = -weight / (1 + np.exp(np.clip(-wrong, -30, 30)))
-            back = up[:, None] * q + down @ self.Q[noise]
-            steps = {
-                "Q": _by_row(target, up[:, None] * context, CLASSES) + _by_row(noise, down.T @ context, CLASSES),
-                "R": _by_row(one, back * self.C[0], CLASSES) + _by_row(two, back * self.C[1], CLASSES),
-                "C": np.stack([(back * r1).sum(axis=0), (back * r2).sum(axis=0)]),
-                "b": np.bincount(target, up, CLASSES) + np.bincount(noise, down.sum(axis=0), CLASSES),
-            }
-            for name, step in steps.items():
-                step = (step / len(target)).astype(np.float32)
-                squares[name] += step * step
-                setattr(self, name, getattr(self, name) + RATE * step / np.sqrt(squares[name]))
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores by (nearest word, token) and (second word, token), and the normaliser of each context."""
-        near = (self.R * self.C[0]) @ self.Q.T + self.b
-        far = (self.R * self.C[1]) @ self.Q.T
-        weights = np.exp(near - near.max(axis=1, keepdims=True))
-        sums = weights @ np.exp(far - far.max(axis=1, keepdims=True)).T
-        normal = np.log(sums) + near.max(axis=1)[:, None] + far.max(axis=1)[None, :]
-        return near, far, normal.astype(np.float32)
-
-
-def _contexts(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            target, one, two = (x[start : start + BATCH] for x in (classes, *before))
+            noise = np.searchsorted(self.limits, self.random.random(NOISE), side="right")
+            context, q, q_noise = m.contexts(one, two), m.Q[target], m.Q[noise]
+            right = np.einsum("ij,ij->i", context, q) - offset[target]
+            wrong = offset[noise] - context @ q_noise.T
+            up = _share(right) / len(target)
+            down = _share(wrong)
+            down *= -NOISE_PER_TOKEN / NOISE / len(target)
+            back = (up[:, None] * q + down @ q_noise)[:, :WIDTH]
+            weights = np.stack([(back * m.R[x]).sum(axis=0) for x in (one, two)])
+            pulls = np.concatenate([back * m.C[0], back * m.C[1]])
+            pushes = np.concatenate([up[:, None] * context, down.T @ context])
+            self._step("Q", _by_row(np.concatenate([target, noise]), pushes, len(m.Q)))
+            self._step("R", _by_row(np.concatenate([one, two]), pulls, len(m.R)))
+            self._step("C", weights)
+
+
+def _contexts(classes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The nearest and second class before each token; what lies before a text counts as its end."""
-    first = np.concatenate([[END], classes[:-1]])
-    second = np.where(first == END, END, np.concatenate([[END], first[:-1]]))
+    first = np.concatenate([[end], classes[:-1]])
+    second = np.where(first == end, end, np.concatenate([[end], first[:-1]]))
     return first, second
 
 
@@ -147,23 +175,30 @@ class Scorer:
     """A trained model with the counts it needs for one text at a time."""
 
     def __init__(self, model: LogBilinear, keys: np.ndarray, counts: np.ndarray, totals: dict):
-        self.near, self.far, self.normal = model.tables()
+        self.model, self.normal, self.other = model, model.normalisers(), len(model.shares) - 2
         self.keys, self.logs, self.totals = keys, np.log10(counts + 1.0), totals
         self.ranks: WordRanks | None = None
 
+    def network(self, classes: np.ndarray) -> float:
+        """Natural log probability of the classes of a text, its end included."""
+        total, (first, second) = 0.0, _contexts(classes, self.other + 1)
+        for start in range(0, len(classes), 8192):
+            target, one, two = (x[start : start + 8192] for x in (classes, first, second))
+            scores = np.einsum("ij,ij->i", self.model.contexts(one, two), self.model.Q[target])
+            total += float((scores - self.normal[one, two]).sum(dtype=np.float64))
+        return total
+
     def score(self, text: bytes) -> tuple[int, int, float, float, np.ndarray]:
         """Tokens, known common tokens, their part of both scores, and the keys of rare words."""
         self.ranks = self.ranks or WordRanks(self.keys)
         codes = self.ranks.codes(text)
         common = codes[codes >= 0]
-        classes = np.append(np.where((codes >= 0) & (codes < OTHER), codes, OTHER), END)
-        first, second = _contexts(classes)
-        network = self.near[first, classes] + self.far[second, classes] - self.normal[first, second]
+        classes = np.append(np.where((codes >= 0) & (codes < self.other), codes, self.other), self.other + 1)
         tokens, known = len(classes), len(common) + (self.totals["texts"] > 0)
         logs = self.logs[common]
         base = logs.sum() + math.log10(self.totals["texts"] + 1) - tokens * math.log10(self.totals["tokens"] + self.totals["distinct"] + 1)
-        others = int((classes == OTHER).sum())
-        model = float(network.sum(dtype=np.float64)) / math.log(10) + logs[common >= OTHER].sum() - others * math.log10(self.totals["others"])
+        others = int((classes == self.other).sum())
+        model = self.network(classes) / math.log(10) + logs[common >= self.other].sum() - others * math.log10(self.totals["others"])
         return tokens, known, base, model, codes[codes < 0]
 
 
@@ -188,37 +223,55 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def train_model(texts: DataFrame, keys: np.ndarray, shares: np.ndarray) -> LogBilinear:
-    """Train on the column ``text``: one pass in every partition, then the weighted average."""
-    model = LogBilinear(shares)
-    sent = texts.sparkSession.sparkContext.broadcast((model, keys[:OTHER]))
+def train_round(texts: DataFrame, model: LogBilinear, keys: np.ndarray) -> None:
+    """Train ``model`` on the column ``text``: one pass in every partition, then the weighted average."""
+    sent = texts.sparkSession.sparkContext.broadcast((model, keys))
+    size = len(model.parameters())
+    blocks = -(-size // BLOCK)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, known = sent.value
-        ranks, own, tokens = WordRanks(known), LogBilinear(start.shares), 0
+        own, ranks, tokens = copy.deepcopy(start), WordRanks(known), 0
+        learner = Learner(own)
         for batch in batches:
             parts = []
             for text in batch["text"]:
                 codes = ranks.codes(text.as_py())
-                parts += [np.where(codes >= 0, codes, OTHER), [END]]
+                parts += [np.where(codes >= 0, codes, len(known)), [len(known) + 1]]
             classes = np.concatenate(parts).astype(np.int64)
-            own.train(classes)
+            learner.train(classes)
             tokens += len(classes)
         if tokens:
-            yield pa.RecordBatch.from_pydict({"tokens": [float(tokens)], "sums": [own.parameters().astype(float) * tokens]})
+            values = np.zeros(blocks * BLOCK)
+            values[:size] = own.parameters()
+            yield block_rows(np.arange(blocks), np.full(blocks, float(tokens)), values * tokens)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, sums = 0.0, 0.0
+        tokens, sums = np.zeros(blocks), np.zeros((blocks, BLOCK))
         for batch in batches:
-            for row in batch.to_pylist():
-                tokens, sums = tokens + row["tokens"], sums + np.array(row["sums"])
-        if tokens:
-            yield pa.RecordBatch.from_pydict({"tokens": [tokens], "sums": [sums]})
+            np.add.at(tokens, batch["block"].to_numpy(), batch["tokens"].to_numpy())
+            np.add.at(sums, batch["block"].to_numpy(), batch["sums"].flatten().to_numpy().reshape(-1, BLOCK))
+        found = np.flatnonzero(tokens)
+        yield block_rows(found, tokens[found], sums[found].ravel())
+
+    def block_rows(block: np.ndarray, tokens: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+        starts = np.arange(0, len(sums) + 1, BLOCK, dtype=np.int32)
+        return pa.RecordBatch.from_pydict({"block": block, "tokens": tokens, "sums": pa.ListArray.from_arrays(starts, sums)})
+
+    schema = "block long, tokens double, sums array<double>"
+    found = texts.mapInArrow(learn, schema).repartition(8, "block").mapInArrow(add, schema).orderBy("block").toArrow()
+    if found.num_rows:
+        sums = found["sums"].combine_chunks().flatten().to_numpy().reshape(-1, BLOCK)
+        model.set_parameters((sums / found["tokens"].to_numpy()[:, None]).ravel())
+    sent.unpersist()
 
-    schema = "tokens double, sums array<double>"
-    found = texts.mapInArrow(learn, schema).repartition(8).mapInArrow(add, schema).collect()
-    if found:
-        model.set_parameters(sum(np.array(r.sums) for r in found) / sum(r.tokens for r in found))
+
+def train_model(texts: DataFrame, keys: np.ndarray, shares: np.ndarray) -> LogBilinear:
+    """Train on the column ``text``; each round takes its share of the texts. ``keys`` are the network's words."""
+    model = LogBilinear(shares)
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, int(shares.sum()) // TASK_TOKENS)
+    for number in range(ROUNDS):
+        train_round(texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number).coalesce(tasks), model, keys)
     return model
 
 
@@ -243,14 +296,12 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     texts = training.count()
     common = counts.orderBy(F.desc("count"), "key").limit(COMMON).toArrow()
     keys, often = common["key"].to_numpy(), common["count"].to_numpy()
-    network = np.zeros(CLASSES)
-    network[: min(OTHER, len(often))] = often[:OTHER]
-    others = words - int(often[:OTHER].sum())
-    network[OTHER], network[END] = others, texts
-    model = train_model(training.select("text"), keys, network + 0.5)
+    named = min(class_count(distinct) - 2, len(keys))
+    others = words - int(often[:named].sum())
+    model = train_model(training.select("text"), keys[:named], np.append(often[:named], [others, texts]) + 0.5)
     totals = {
         "texts": texts, "tokens": words + texts, "distinct": distinct + (texts > 0),
-        "others": others + max(0, distinct - OTHER) + 1,
+        "others": others + distinct - named + 1,
     }
     sent = spark.sparkContext.broadcast(Scorer(model, keys, often, totals))
 
