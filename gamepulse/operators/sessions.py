@@ -44,11 +44,24 @@ def session_spans(events: DataFrame) -> DataFrame:
         F.min("server_time").alias("session_start"),
         F.max("server_time").alias("session_end"),
     )
+    return with_duration(spans)
+
+
+def with_duration(spans: DataFrame) -> DataFrame:
     return spans.withColumn(
         "session_duration_sec", seconds_between("session_start", "session_end").cast("long")
     )
 
 
+def joined_spans(parts: DataFrame) -> DataFrame:
+    """The whole span of each session from parts of it (device_id, session, session_start, session_end)."""
+    spans = parts.groupBy("device_id", "session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+    )
+    return with_duration(spans)
+
+
 def is_valid_duration(min_sec: int = MIN_SESSION_SEC, max_sec: int = MAX_SESSION_SEC):
     """Both bounds inclusive."""
     return F.col("session_duration_sec").between(min_sec, max_sec)

@@ -17,11 +17,11 @@ left off and a replayed micro-batch carries the same batch id and files.
   place, never duplicated.
 - Session duration: a late row can widen an earlier session and renumber
   all of that player's later sessions, so numbering needs the player's whole
-  span history. Spark's own streaming state keeps it, one small record for each
-  session of a player. For the players with new rows, the stream returns which
-  session numbers changed and by how much, and these changes are added to stored
-  totals like the other marts' counts. A batch costs work proportional to the
-  sessions of the players that it touches.
+  span history. Each batch is first reduced to its session spans, which are
+  stored; a session's parts from several batches are joined when they are read.
+  The players with new rows are then numbered without and with the new spans, and
+  the difference is added to stored totals like the other marts' counts. A batch
+  reads the stored spans once, but only numbers the sessions of its own players.
 
 No watermark is set: late rows must count whenever they arrive, so nothing is
 ever evicted.
@@ -29,12 +29,9 @@ ever evicted.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gamepulse.functions.columns import normalized_country, percent, ratio
 from gamepulse.operators import levels, retention, sessions
@@ -55,17 +52,10 @@ def watch(spark: SparkSession, folder: str, table: str, schema, max_files_per_tr
 
 
 class _AddCounts:
-    """foreachBatch handler: add one batch's counts to the stored totals and publish the mart.
-
-    A ``stateful`` batch is computed even where its totals are already stored,
-    because Spark's streaming state is only brought up to date by computing it.
-    """
+    """foreachBatch handler: add one batch's counts to the stored totals and publish the mart."""
 
-    def __init__(
-        self, spark: SparkSession, state_root: str, publish_root: str, keys, counts, delta, finish, stateful: bool = False
-    ):
+    def __init__(self, spark: SparkSession, state_root: str, publish_root: str, keys, counts, delta, finish):
         self.spark = spark
-        self.stateful = stateful
         self.state = BatchVersions(spark, state_root)
         self.published = BatchVersions(spark, publish_root)
         self.keys, self.counts, self.delta, self.finish = list(keys), list(counts), delta, finish
@@ -76,23 +66,21 @@ class _AddCounts:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.state.committed(batch_id) is None:
-            totals = self.delta(batch)
+            totals = self.delta(batch, batch_id)
             previous = self._totals_before(batch_id)
             if previous is not None:
                 totals = totals.unionByName(previous).groupBy(*self.keys).agg(
                     *[F.sum(c).cast("long").alias(c) for c in self.counts]
                 )
             self.state.write(batch_id, totals)
-        elif self.stateful:
-            batch.write.format("noop").mode("overwrite").save()
         if self.published.committed(batch_id) is None:
             self.published.write(batch_id, self.finish(self.spark.read.parquet(self.state.committed(batch_id))))
 
 
 def start_batches(
-    source: DataFrame, handler, checkpoint_dir: str, available_now: bool, processing_time: str | None, mode: str = "append"
+    source: DataFrame, handler, checkpoint_dir: str, available_now: bool, processing_time: str | None
 ) -> StreamingQuery:
-    writer = source.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
+    writer = source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -110,7 +98,7 @@ def lose_rate_stream(
 ) -> StreamingQuery:
     """Maintain ``lose_rate_by_level`` over a stream of event rows; see the module notes."""
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def delta(batch: DataFrame, batch_id: int) -> DataFrame:
         per_player = levels.with_country(levels.attempts_per_player(batch), devices)
         return per_player.groupBy("level", "country").agg(
             F.sum("starts").cast("long").alias("level_starts"), F.sum("fails").cast("long").alias("level_fails")
@@ -137,7 +125,7 @@ def retention_stream(
 ) -> StreamingQuery:
     """Maintain ``cohort_retention`` over a stream of arriving player rows."""
 
-    def delta(batch: DataFrame) -> DataFrame:
+    def delta(batch: DataFrame, batch_id: int) -> DataFrame:
         return retention.cohort_retention(batch).select("first_date", "country", "installs", "retained_d1", "retained_d7")
 
     def finish(totals: DataFrame) -> DataFrame:
@@ -165,39 +153,28 @@ def retention_stream(
     return start_batches(devices, handler, checkpoint_dir, available_now, processing_time)
 
 
-SPAN_STATE = "sessions array<bigint>, firsts array<bigint>, lasts array<bigint>"
-NUMBER_CHANGES = "device_id bigint, session_number bigint, sessions_count bigint, total_sec bigint"
+def change_of_numbers(earlier: DataFrame | None, added: DataFrame, devices: DataFrame) -> DataFrame:
+    """How new spans change the count and seconds of each session number and country.
 
-
-def numbered_durations(spans: dict[int, tuple[int, int]]) -> list[int]:
-    """Seconds of a player's valid sessions in the order of their numbers.
-
-    ``spans`` maps session ids to first and last time in microseconds.
+    ``earlier`` and ``added`` hold device_id, session, session_start and session_end;
+    a session may be in both, and several times in ``earlier``.
     """
-    ordered = sorted((first, session, last // 1_000_000 - first // 1_000_000) for session, (first, last) in spans.items())
-    return [sec for _, _, sec in ordered if sessions.MIN_SESSION_SEC <= sec <= sessions.MAX_SESSION_SEC]
-
-
-def change_numbers(key: tuple, frames: Iterator, state: GroupState) -> Iterator:
-    """Widen one player's spans in ``state`` by new rows; yield the numbers whose session changed."""
-    import pandas as pd
-
-    kept = state.get if state.exists else ([], [], [])
-    spans = {s: (first, last) for s, first, last in zip(*kept, strict=True)}
-    before = numbered_durations(spans)
-    for frame in frames:
-        found = frame["server_time"].astype("datetime64[us]").astype("int64").groupby(frame["session"]).agg(["min", "max"])
-        for session, first, last in found.itertuples():
-            known = spans.get(session, (first, last))
-            spans[int(session)] = (min(known[0], first), max(known[1], last))
-    state.update(([*spans], [int(x) for x, _ in spans.values()], [int(x) for _, x in spans.values()]))
-    after = numbered_durations(spans)
-    rows = []
-    for place in range(max(len(before), len(after))):
-        old, new = before[place : place + 1], after[place : place + 1]
-        if old != new:
-            rows.append((key[0], place + 1, len(new) - len(old), sum(new) - sum(old)))
-    yield pd.DataFrame(rows, columns=["device_id", "session_number", "sessions_count", "total_sec"])
+
+    def numbered(spans: DataFrame, sign: int) -> DataFrame:
+        valid = sessions.numbered_sessions(spans, devices)
+        return valid.select("session_number", "country", F.lit(sign).alias("n"), (sign * F.col("session_duration_sec")).alias("sec"))
+
+    if earlier is None:
+        changes = numbered(sessions.with_duration(added), 1)
+    else:
+        players = added.select(F.col("device_id").alias("_player")).distinct()
+        known = earlier.join(players, F.col("device_id").eqNullSafe(F.col("_player")), "left_semi")
+        changes = numbered(sessions.joined_spans(known), -1).unionByName(
+            numbered(sessions.joined_spans(known.unionByName(added)), 1)
+        )
+    return changes.groupBy("session_number", "country").agg(
+        F.sum("n").alias("sessions_count"), F.sum("sec").alias("total_sec")
+    )
 
 
 def session_duration_stream(
@@ -209,15 +186,14 @@ def session_duration_stream(
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Maintain ``session_duration_by_number`` over a stream of event rows; see the module notes."""
-    changes = events.select("device_id", "session", "server_time").groupBy("device_id").applyInPandasWithState(
-        change_numbers, NUMBER_CHANGES, SPAN_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    spark = events.sparkSession
+    spans = BatchVersions(spark, f"{checkpoint_dir.rstrip('/')}/session_spans")
 
-    def delta(batch: DataFrame) -> DataFrame:
-        homes = batch.join(devices.select("device_id", "country"), "device_id", "left")
-        return homes.groupBy("session_number", normalized_country().alias("country")).agg(
-            F.sum("sessions_count").alias("sessions_count"), F.sum("total_sec").alias("total_sec")
-        )
+    def delta(batch: DataFrame, batch_id: int) -> DataFrame:
+        spans.write(batch_id, sessions.session_spans(batch).drop("session_duration_sec"))
+        earlier = [spans.committed(n) for n in spans.numbers() if n < batch_id]
+        added = spark.read.parquet(spans.committed(batch_id))
+        return change_of_numbers(spark.read.parquet(*earlier) if earlier else None, added, devices)
 
     def finish(totals: DataFrame) -> DataFrame:
         mean = ratio("total_sec", "sessions_count")
@@ -227,16 +203,15 @@ def session_duration_stream(
         )
 
     handler = _AddCounts(
-        events.sparkSession,
+        spark,
         f"{checkpoint_dir.rstrip('/')}/mart_counts",
         publish_root,
         ["session_number", "country"],
         ["sessions_count", "total_sec"],
         delta,
         finish,
-        stateful=True,
     )
-    return start_batches(changes, handler, checkpoint_dir, available_now, processing_time, "update")
+    return start_batches(events, handler, checkpoint_dir, available_now, processing_time)
 
 
 def published(spark: SparkSession, publish_root: str) -> DataFrame | None:

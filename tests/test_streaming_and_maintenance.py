@@ -226,6 +226,17 @@ def test_session_batch_is_repeated_after_a_stop(spark, tmp_path):
     assert _rows(streaming.published(spark, pub)) == _rows(want)
 
 
+def test_session_stream_needs_no_state_per_player(spark, sf001, tmp_path):
+    """Rows are reduced to spans by built-in functions, not handed to Python player by player."""
+    t = Tables(spark, sf001)
+    query = streaming.session_duration_stream(
+        streaming.event_source(spark, sf001), t.devices, str(tmp_path / "ck"), str(tmp_path / "pub")
+    )
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows >= t.game_events.count()
+    assert not query.lastProgress.stateOperators
+
+
 def test_session_stream_empty_file_publishes_unchanged_mart(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     events, devices = t.game_events, t.devices
