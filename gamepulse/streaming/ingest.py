@@ -9,6 +9,9 @@ landed earlier under its own dates; the stored table is the memory, and nothing
 has to be kept in streaming state for good. Each batch writes partitions of its
 own. A batch that is repeated after a stop replaces them and is compared with
 earlier batches only, so rows are neither lost nor doubled.
+
+Rows are moved between tasks once: dealt by ranges of date and a slice of the date's
+rows, equal ones meet and each task writes few dates.
 """
 
 from __future__ import annotations
@@ -25,6 +28,8 @@ from gamepulse.streaming.marts import start_batches
 
 OUTER_SPACE = " \t\r\n"
 COLUMNS = schemas.GAME_EVENTS.fieldNames()
+#: Parts of a date's rows that can go to different tasks.
+SLICES = 4096
 
 
 def mended_names(events: DataFrame) -> DataFrame:
@@ -33,6 +38,14 @@ def mended_names(events: DataFrame) -> DataFrame:
     return events.withColumn("event", F.when(name.isin(*KNOWN_EVENTS), name).otherwise(F.col("event")))
 
 
+def new_rows(events: DataFrame, earlier: DataFrame) -> DataFrame:
+    """One of each of the different rows in ``events`` that ``earlier`` doesn't hold."""
+    both = events.select(*COLUMNS, F.lit(False).alias("_known")).unionByName(earlier.select(*COLUMNS, F.lit(True).alias("_known")))
+    part = F.pmod(F.xxhash64("device_id", "server_time"), F.lit(SLICES)).cast("short")
+    dealt = both.withColumn("_slice", part).repartitionByRange("server_date", "_slice")
+    return dealt.groupBy(*COLUMNS, "_slice").agg(F.max("_known").alias("_known")).where("not _known").select(*COLUMNS)
+
+
 class EventStore:
     """The clean event table, the table of unusable rows, and the counts of received rows.
 
@@ -65,10 +78,13 @@ class EventStore:
         _replace(per_date.coalesce(1), self.received, "batch")
         dates = [r.server_date for r in self._received().where(F.col("batch") == batch).collect()]  # calendar days
         earlier = self.rows().where((F.col("batch") < batch) & F.col("server_date").isin(dates))
-        fresh = mended_names(events).select(*COLUMNS).subtract(earlier.select(*COLUMNS))
+        _replace(self.landed(events, earlier, batch), self.table, "kind", "reason", "batch", "server_date")
+
+    @staticmethod
+    def landed(events: DataFrame, earlier: DataFrame, batch: int) -> DataFrame:
+        """The rows that a batch adds to the stored table."""
         kind = F.when(F.col("reason") == VALID, "clean").otherwise("quarantine")
-        landed = quarantine_reason(fresh).withColumns({"kind": kind, "batch": F.lit(batch)})
-        _replace(landed.hint("rebalance", "server_date"), self.table, "kind", "reason", "batch", "server_date")
+        return quarantine_reason(new_rows(mended_names(events), earlier)).withColumns({"kind": kind, "batch": F.lit(batch)})
 
     def _received(self) -> DataFrame:
         return self._read(self.received, "server_date date, received bigint, batch bigint")

@@ -284,6 +284,14 @@ def test_ingest_does_not_depend_on_how_files_are_split(spark, sf001, tmp_path):
     assert _rows(whole.clean()) == _rows(whole.clean().distinct())
 
 
+def test_ingest_moves_rows_between_tasks_once(spark, sf001, capsys):
+    events = Tables(spark, sf001).game_events
+    fresh = ingest.EventStore.landed(events.where("level is null or level < 5"), events.where("level = 3"), 1)
+    fresh.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert fresh.count() == events.where("level is null or level < 5 and level != 3").distinct().count()
+
+
 def test_ingest_without_rows(spark, tmp_path):
     store = ingest.EventStore(spark, str(tmp_path / "store"))
     assert store.report().collect() == []
