@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,26 +33,14 @@ AT_ONCE = 10_000
 PUNCTUATION = ".,;:!?#$%&*"
 
 
-class _Places(dict):
-    """Gives every new key the next number, and lists new keys."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, key: str) -> int:
-        self[key] = place = len(self)
-        self.new.append(key)
-        return place
-
-
 class PieceEncoder:
     """Encodes texts to little-endian 32-bit ids with a byte-level tokenizer.
 
     The tokenizer never joins a visible character with one before a space. So
     texts are cut at spaces, each distinct word passes through the tokenizer once,
-    with the space before it, and is then looked up. The ids equal those of encoding
-    whole texts; texts with neighbouring white space are encoded whole.
+    with the space before it, and its ids are then copied to all its places. The ids
+    equal those of encoding whole texts; texts with neighbouring white space are
+    encoded whole.
     """
 
     def __init__(self, definition: str):
@@ -69,9 +58,9 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        #: Words after a space have a place among ``ids``; texts' first words and ends of words are kept apart.
-        self.places = _Places()
-        self.ids: list[bytes | None] = []
+        #: Ids of words after a space (None for those that begin with white space); texts' first
+        #: words and ends of words are kept apart.
+        self.spaced: dict[str, bytes | None] = {}
         self.unspaced: dict[str, bytes] = {}
         self.size = 0
 
@@ -96,32 +85,36 @@ class PieceEncoder:
             self.size += 40 + len(text)
         return self.unspaced[text]
 
-    def _learn(self) -> None:
-        """Find the ids of the new words; None for those that begin with white space."""
-        new, places, known = self.places.new, self.places, self.ids
+    def _learn(self, new: list[str]) -> None:
+        """Find the ids of new words."""
         cores = [core if (core := w.rstrip(PUNCTUATION))[-1:].isalnum() else w for w in new]
-        wanted = set(cores)
-        found: dict[str, bytes | None] = {c: None for c in wanted if not c or c[0].isspace()}
-        found.update((c, known[place]) for c in wanted if (place := places.get(c, len(known))) < len(known))
-        found |= self._spaced([c for c in wanted if c not in found])
-        known += [
-            found[core] if core is word or found[core] is None else found[core] + self._without_space(word[len(core) :])
-            for word, core in zip(new, cores, strict=True)
-        ]
+        found = {c: self.spaced.get(c) for c in cores}
+        found |= self._spaced([c for c, ids in found.items() if ids is None and c and not c[0].isspace()])
+        for word, core in zip(new, cores, strict=True):
+            ids = found[core]
+            self.spaced[word] = ids if core is word or ids is None else ids + self._without_space(word[len(core) :])
         self.size += 40 * len(new) + sum(map(len, new))
-        new.clear()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
         if self.size > REMEMBERED:
             self._forget()
-        split = [text.split(" ") for text in texts]
-        rows = [[*map(self.places.__getitem__, words[1:])] for words in split]
-        self._learn()
-        out = []
-        for text, words, row in zip(texts, split, rows, strict=True):
-            ids = [self._without_space(words[0]), *map(self.ids.__getitem__, row)]
-            out.append(self._whole(text) if None in ids else b"".join(ids))
-        return out
+        split = pc.split_pattern(texts, " ")
+        starts = split.offsets.to_numpy()
+        coded = split.values.dictionary_encode()
+        words, places = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        self._learn([w for w in words if w not in self.spaced])
+        ids = [*map(self.spaced.__getitem__, words), b""]
+        # Each text's first word has an entry of its own, which holds the whole text where that is needed.
+        first = [self._without_space(words[i]) for i in places[starts[:-1]].tolist()]
+        places[starts[:-1]] = np.arange(len(ids), len(ids) + len(first))
+        unknown = np.array([x is None for x in ids + first], bool)
+        for i in np.unique(np.searchsorted(starts, np.flatnonzero(unknown[places]), "right") - 1).tolist():
+            first[i] = self._whole(texts[i].as_py())
+            places[starts[i] + 1 : starts[i + 1]] = len(words)
+        joined = pa.array(ids + first, pa.binary()).take(pa.array(places))
+        ends = np.frombuffer(joined.buffers()[1], np.int32, len(joined) + 1)[starts]
+        return np.frombuffer(joined.buffers()[2] or b"", "<i4", ends[-1] // 4), ends[1:] // 4
 
 
 @lru_cache(maxsize=2)
@@ -147,10 +140,9 @@ def write_token_files(
 
     def encode(batch: dict) -> dict:
         encoder = _encoder(definition)
-        end = np.array([end_id], "<u4").tobytes()
-        found = [ids + end for ids in encoder.encode(batch["text"].to_pylist())]
-        ends = np.cumsum([0, *(len(x) // 4 for x in found)], dtype=np.int32)
-        values = pa.array(np.frombuffer(b"".join(found), "<i4"))
+        ids, ends = encoder.encode(batch["text"])
+        values = pa.array(np.insert(ids, ends, end_id))
+        ends = np.append(0, ends + np.arange(1, len(ends) + 1)).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(ends), values)
         return {"doc_id": batch["doc_id"], "n_tokens": np.diff(ends), "ids": lists}
 
