@@ -2,15 +2,15 @@
 
 The join works in the metric space of n-gram sets under the Jaccard distance.
 Texts that have nothing to do with each other all lie at distance one, where no
-pivot tells them apart, so the space is first cut into regions around rare
-n-grams: two sets within the threshold always share one of their few rarest.
-Inside each region
+pivot tells them apart, so the space is first cut into regions. With its n-grams
+ordered from rare to frequent, a set lies in one region for each two neighbours
+among the first of them. Two sets within the threshold differ in so few n-grams
+that some two neighbours are the same in both, while other texts hardly ever
+meet, however many there are. Inside each region
 
 - the most typical document is the pivot, and the others are compared with it;
 - documents linked with one pivot need no comparison with each other;
-- the rest go on to the next level with a new pivot, and the last level compares
-  what is left with each other inside windows given by the triangle inequality (sets of too different size,
-  or with too many n-grams of their own before the first shared one, lie apart).
+- those that differ in their pivots are compared with each other.
 
 Comparisons start from small sketches that bound the distance from below, so no
 link is lost, and only pairs that may be linked are compared n-gram by n-gram.
@@ -21,22 +21,20 @@ Copies with equal sets count as one document throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamepulse.llm.common import map_batches, stored, table, utf8
 
 #: Cells of the table of n-gram frequencies, and bits of the filter of wanted documents.
-CELLS, FILTER_BITS = 1 << 22, 1 << 23
+CELLS, FILTER_BITS = 1 << 22, 1 << 25
 #: Bits of a set's sketch.
 SKETCH_BITS = 512
 REMEMBERED = 500_000
-PIVOT_LEVELS = 2
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -106,31 +104,45 @@ def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:
     return np.frombuffer(found[0].data, np.uint8) if found else np.zeros(CELLS, np.uint8)
 
 
+def region_keys(ordered: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of the regions of a set whose n-grams are ``ordered`` alike for all sets.
+
+    Linked sets of which one lacks ``d`` n-grams of the other, or the other way
+    round, share more than ``d + 1`` if ``percent`` is 75 or more. Not every two of
+    these can then have a differing one between them, and the first two that have
+    none are among the ``2 * spare + 3`` first. Below 75%, single n-grams are the keys.
+    """
+    spare = len(ordered) - -(-percent * len(ordered) // 100)
+    if percent < 75:
+        return ordered[: spare + 1]
+    first = ordered[: 2 * spare + 3]
+    return (first[:-1] * MIXERS[0]) ^ (first[1:] * MIXERS[1])
+
+
 def describe_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Of (doc_id, row_key, text): the set's size, ``node`` (a hash of the set, null if empty), its rarest
-    n-grams as ``keys``, a sketch, and how typical its n-grams are."""
+    """Of (doc_id, row_key, text): the set's size, ``node`` (null if empty), the ``keys`` of its regions and a sketch.
+
+    A node is a hash of the set below eight bits that are the smaller, the more
+    typical its n-grams are. So the smallest node of a region is its pivot.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(ngram_frequencies(docs.select("text"), n))
     hashes = WordHashes()
 
     def describe(batch: dict) -> dict:
-        out: dict = {k: [] for k in ("n_shingles", "node", "keys", "sketch", "typical")}
+        out: dict = {k: [] for k in ("n_shingles", "node", "keys", "sketch")}
         for text in batch["text"].to_pylist():
             found = shingles(text, n, hashes)
             size = len(found)
             often = sent.value[(found & np.uint64(CELLS - 1)).astype(np.int64)]
-            rarest = np.argsort(often, kind="stable")[: size - -(-percent * size // 100) + 1]
-            node = xxhash.xxh3_64_intdigest(found.tobytes()) >> 1
             parity = np.bincount((found >> np.uint64(40)).astype(np.int64) & (SKETCH_BITS - 1), minlength=SKETCH_BITS) & 1
-            typical = int(1000 * often.mean()) if size else 0
+            rare = 255 - int(often.mean()) if size else 0
             out["n_shingles"].append(size)
-            out["node"].append(node if size else None)
-            out["keys"].append(found[rarest].view(np.int64))
-            out["sketch"].append(np.packbits(parity.astype(bool)).tobytes() if size else b"")
-            # The node's last bits make the order of documents complete.
-            out["typical"].append((typical << 40) + (node & ((1 << 40) - 1)))
+            out["node"].append((rare << 55) + (_hash(found) >> 9) if size else None)
+            out["keys"].append(region_keys(found[np.argsort(often, kind="stable")], percent).view(np.int64))
+            out["sketch"].append(np.packbits(parity.astype(bool)).view(np.int64))
         return batch | out
 
-    schema = "doc_id long, row_key long, n_shingles long, node long, keys array<long>, sketch binary, typical long"
+    schema = "doc_id long, row_key long, n_shingles long, node long, keys array<long>, sketch array<long>"
     return map_batches(docs, schema, describe)
 
 
@@ -160,68 +172,46 @@ def connected(edges: DataFrame) -> DataFrame:
 
 
 class _Join:
-    """The documents that share rare n-grams with others, and the links found so far."""
+    """Compares documents by their sketches, then by their sets."""
 
     def __init__(self, docs: DataFrame, sets: DataFrame, n: int, percent: int):
-        self.docs, self.n, self.percent = docs, n, percent
-        keys = sets.select(F.posexplode("keys").alias("place", "key"), "node")
-        shared = keys.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("key")
-        found = stored(keys.join(shared, "key").distinct(), "region_members")
-        nodes = found.select("node").distinct()
+        self.docs, self.sets, self.n, self.percent = docs, sets, n, percent
+        one = sets.where("node is not null").groupBy("node")
         self.sketches = stored(
-            sets.join(nodes, "node").groupBy("node").agg(
-                F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key"),
-                F.first("n_shingles").alias("size"), F.first("typical").alias("typical"),
-            ),
+            one.agg(F.first("sketch").alias("sketch"), F.min("row_key").alias("row_key"), F.first("n_shingles").alias("size")),
             "sketches",
         )
-        self.members = found.join(self.sketches.select("node", "size", "typical"), "node")
-        self.links: list[DataFrame] = []
-        #: (node, label): nodes with one label are known to be connected; others have their own.
-        self.labels = docs.sparkSession.createDataFrame([], "node long, label long")
-
-    def labelled(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        known = self.labels.select(F.col("node").alias("_node"), F.col("label").alias("_label"))
-        found = rows.join(known, F.col(column) == F.col("_node"), "left")
-        return found.withColumn(name, F.coalesce("_label", column)).drop("_node", "_label")
-
-    def near(self, pairs: DataFrame) -> DataFrame:
-        """Of distinct pairs (a, b), those whose sketches and sizes allow a link."""
-        s = self.sketches.select("node", "sketch", "size")
-        joined = pairs.join(s.select(F.col("node").alias("a"), F.col("sketch").alias("x"), F.col("size").alias("m")), "a")
-        joined = joined.join(s.select(F.col("node").alias("b"), F.col("sketch").alias("y"), F.col("size").alias("k")), "b")
-        percent = self.percent
 
-        def bound(batch: dict) -> dict:
-            x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64) for c in "xy")
-            apart = np.bitwise_count(x ^ y).sum(axis=1).astype(np.int64)
-            total = batch["m"].to_numpy() + batch["k"].to_numpy()
-            # Sets of these sizes share at most (total - apart) / 2 n-grams.
-            keep = pa.array(100 * (total - apart) >= percent * (total + apart))
-            return {"a": batch["a"], "b": batch["b"], "keep": keep}
+    def described(self, rows: DataFrame, column: str) -> DataFrame:
+        """``rows`` with the struct ``{column}_set`` of what is known about the set of the node in ``column``."""
+        known = self.sketches.select(F.col("node").alias(column), F.struct("sketch", "row_key", "size").alias(f"{column}_set"))
+        return rows.join(known, column)
 
-        sizes = "100 * least(m, k) >= {0} * greatest(m, k)".format(percent)
-        return map_batches(joined.where(sizes), "a long, b long, keep boolean", bound).where("keep").select("a", "b")
+    def near(self, x: str, y: str) -> str:
+        """Holds if the sizes and sketches of two described sets allow a link."""
+        apart = " + ".join(f"bit_count({x}.sketch[{i}] ^ {y}.sketch[{i}])" for i in range(SKETCH_BITS // 64))
+        sizes = f"100 * least({x}.size, {y}.size) >= {self.percent} * greatest({x}.size, {y}.size)"
+        # Sets of these sizes share at most (both sizes - apart) / 2 n-grams.
+        return f"{sizes} and {100 - self.percent} * ({x}.size + {y}.size) >= {100 + self.percent} * ({apart})"
 
     def sets_of(self, pairs: DataFrame) -> DataFrame:
-        """(node, grams) of the documents in ``pairs``, with the full hash of every n-gram.
+        """(node, grams) of the documents in ``pairs`` and a few others, with the full hash of every n-gram.
 
-        The texts are read again, and a bit filter of the wanted rows spares the
-        others the work. The filter may let through more; an exact join follows.
+        The texts are read again, and a bit filter of the wanted rows spares
+        nearly all others the work.
         """
         n, hashes = self.n, WordHashes()
-        nodes = pairs.select(F.col("a").alias("_node")).union(pairs.select("b")).distinct()
-        rows = self.sketches.select(F.col("node").alias("_node"), F.col("row_key").alias("_key"))
-        wanted = stored(rows.join(nodes, "_node", "left_semi"), "compared_rows")
 
         def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = np.zeros(FILTER_BITS, bool)
             for batch in batches:
-                bits[_slots(batch["_key"].to_numpy())] = True
-            yield pa.RecordBatch.from_pydict({"data": [np.packbits(bits, bitorder="little").tobytes()]})
+                for column in batch.columns:
+                    bits[_slots(column.to_numpy())] = True
+            if bits.any():
+                yield pa.RecordBatch.from_pydict({"data": [np.packbits(bits, bitorder="little").tobytes()]})
 
         bits = np.zeros(FILTER_BITS // 8, np.uint8)
-        for part in wanted.select("_key").repartition(8, "_key").mapInArrow(mark, "data binary").collect():
+        for part in pairs.select("p", "q").coalesce(4).mapInArrow(mark, "data binary").toLocalIterator():
             bits |= np.frombuffer(part.data, np.uint8)
         sent = self.docs.sparkSession.sparkContext.broadcast(bits)
 
@@ -229,24 +219,17 @@ class _Join:
             slots = _slots(batch["row_key"].to_numpy())
             chosen = np.flatnonzero(sent.value[slots >> 3] >> (slots & 7) & 1)
             found = [shingles(batch["text"][i].as_py(), n, hashes) for i in chosen.tolist()]
-            return {
-                "node": [xxhash.xxh3_64_intdigest(x.tobytes()) >> 1 for x in found],
-                "row_key": batch["row_key"].take(pa.array(chosen)),
-                "grams": [x.tobytes() for x in found],
-            }
-
-        picked = map_batches(self.docs.select("row_key", "text"), "node long, row_key long, grams binary", pick)
-        same = (F.col("node") == F.col("_node")) & (F.col("row_key") == F.col("_key"))
-        return stored(picked.join(wanted, same, "left_semi").dropDuplicates(["node"]).select("node", "grams"), "compared_sets")
-
-    def compare(self, pairs: DataFrame) -> bool:
-        """Compare pairs n-gram by n-gram and keep the links; False where there are none."""
-        pairs = stored(self.near(pairs), "compared_pairs")
-        if pairs.isEmpty():
-            return False
+            return {"row_key": batch["row_key"].take(pa.array(chosen)), "grams": [x.tobytes() for x in found]}
+
+        picked = map_batches(self.docs.select("row_key", "text"), "row_key long, grams binary", pick)
+        return stored(picked.dropDuplicates(["row_key"]), "compared_sets")
+
+    def links(self, pairs: DataFrame) -> DataFrame:
+        """The linked pairs (a, b) of the distinct ``pairs`` (a, b, and their row keys p, q), compared n-gram by n-gram."""
+        pairs = stored(pairs, "compared_pairs")
         sets = self.sets_of(pairs)
-        joined = pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
-        joined = joined.join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
+        joined = pairs.join(sets.select(F.col("row_key").alias("p"), F.col("grams").alias("x")), "p")
+        joined = joined.join(sets.select(F.col("row_key").alias("q"), F.col("grams").alias("y")), "q")
         percent = self.percent
 
         def linked(batch: dict) -> dict:
@@ -255,49 +238,45 @@ class _Join:
                 both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(both) - shared))
-            return {"a": batch["a"], "b": batch["b"], "keep": keep}
-
-        found = map_batches(joined, "a long, b long, keep boolean", linked).where("keep").select("a", "b")
-        self.links.append(stored(found, "links"))
-        return True
-
-    def relabel(self) -> None:
-        """Give every document the smallest label among the pivots ``b`` that it is linked with now."""
-        links = self.labelled(self.labelled(self.links[-1], "a", "la"), "b", "lb").where("la != lb")
-        moved = links.groupBy("la").agg(F.min("lb").alias("to")).select(F.col("la").alias("_from"), "to")
-        nodes = self.labels.union(moved.select("_from", "_from"))
-        after = nodes.join(moved, F.col("label") == F.col("_from"), "left")
-        self.labels = stored(after.groupBy("node").agg(F.min(F.coalesce("to", "label")).alias("label")), "labels")
-
-    def _first_shared(self, x: str, y: str) -> str:
-        """Holds at the rarest n-gram that two linked sets share: those before it are in one set only."""
-        less, more = 100 - self.percent, 100 + self.percent
-        sizes = f"100 * least({x}.size, {y}.size) >= {self.percent} * greatest({x}.size, {y}.size)"
-        return f"{more} * ({x}.place + {y}.place) <= {less} * ({x}.size + {y}.size) and {sizes}"
+            return {c: batch[c].filter(pa.array(keep, pa.bool_())) for c in "ab"}
+
+        return stored(map_batches(joined, "a long, b long", linked), "links")
 
     def run(self) -> DataFrame:
         """(node, component) of all linked documents."""
-        left = self.members.withColumn("label", F.col("node"))
-        for _ in range(PIVOT_LEVELS):
-            pivot = F.max_by(F.struct("node", "place", "size", "label"), "typical").alias("p")
-            pivots = stored(left.groupBy(F.col("key").alias("k")).agg(pivot).select("k", "p.*"), "pivots")
-            apart = F.expr(f"x.key = y.k and x.label != y.label and {self._first_shared('x', 'y')}")
-            pairs = left.alias("x").join(pivots.alias("y"), apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-            if self.compare(pairs.distinct()):
-                self.relabel()
-            done = pivots.select("k", F.col("node").alias("done"))
-            left = left.join(done, (F.col("key") == F.col("k")) & (F.col("node") == F.col("done")), "left_anti").drop("label")
-            left = self.labelled(left, "node", "label")
-            regions = left.groupBy("key").agg(F.min("label").alias("lo"), F.max("label").alias("hi")).where("lo != hi")
-            left = stored(left.join(regions.select("key"), "key", "left_semi"), "region_members")
-        apart = F.expr(f"x.key = y.key and x.node < y.node and x.label != y.label and {self._first_shared('x', 'y')}")
-        rest = left.alias("x").join(left.alias("y"), apart).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        self.compare(rest.distinct())
-        if not self.links:
-            return self.docs.sparkSession.createDataFrame([], "node long, component long")
-        links = reduce(DataFrame.union, self.links)
-        edges = links.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct()
-        return connected(stored(edges, "component_links"))
+        region = Window.partitionBy("key")
+        keys = self.sets.select("node", F.explode("keys").alias("key"))
+        pivots = keys.withColumn("pivot", F.min("node").over(region)).where("node != pivot")
+        members = stored(pivots.distinct(), "region_members")
+        pairs = members.select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct()
+        pairs = self.described(self.described(pairs, "a"), "b").where(self.near("a_set", "b_set"))
+        first = self.links(pairs.select("a", "b", F.col("a_set.row_key").alias("p"), F.col("b_set.row_key").alias("q")))
+        # A document takes the label of its most typical pivot, and that of the pivot's own pivot.
+        up = stored(first.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up")), "labels")
+        top = up.select(F.col("node").alias("up"), F.col("up").alias("top"))
+        labels = up.join(top, "up", "left").select("node", F.coalesce("top", "up").alias("label"))
+        rest = members.select("key", "node").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        rest = rest.withColumns({"least": F.min("label").over(region), "most": F.max("label").over(region)})
+        # Regions of the same documents become one.
+        alike = F.bit_xor(F.xxhash64("node")).over(region).alias("key")
+        rest = stored(rest.where("least != most").select(alike, "node", "label").distinct(), "region_members")
+        before = Window.partitionBy("node").orderBy("key").rowsBetween(-8, -1)
+        rest = self.described(rest.withColumn("before", F.collect_list("key").over(before)), "node")
+        # Documents that share much but are not linked can be many, and meet in many regions. The join itself
+        # leaves out pairs that are far apart, and those that have just met in another region.
+        apart = F.expr(
+            f"x.key = y.key and x.node > y.node and x.label != y.label and {self.near('x.node_set', 'y.node_set')}"
+            " and not arrays_overlap(x.before, y.before)"
+        )
+        others = rest.alias("x").join(rest.alias("y"), apart).selectExpr(
+            "x.node as a", "y.node as b", "x.node_set.row_key as p", "y.node_set.row_key as q"
+        )
+        links = first.union(self.links(others.distinct()))
+        return connected(stored(links.select(F.col("a").alias("hi"), F.col("b").alias("lo")).distinct(), "component_links"))
+
+
+def _hash(found: np.ndarray) -> int:
+    return xxhash.xxh3_64_intdigest(found.tobytes())
 
 
 def _slots(keys: np.ndarray) -> np.ndarray:
