@@ -7,6 +7,7 @@ these, so texts travel to Python as UTF-8 bytes and are never decoded whole.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -45,6 +46,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_memory() -> None:
+    """Give memory that Arrow, numpy and Python have freed back to the system.
+
+    Spark reuses its Python workers, and each would otherwise stay as large as the
+    largest task it has run.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it, and only glibc needs it
+    if trim:
+        trim(0)
+
+
 def map_batches(df: DataFrame, schema: str | StructType, function: Callable[[dict], dict]) -> DataFrame:
     """Apply ``function`` to Arrow batches given and returned as column dicts.
 
@@ -57,7 +70,7 @@ def map_batches(df: DataFrame, schema: str | StructType, function: Callable[[dic
     returned = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(returned)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def applied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             step = max(1, int(batch.num_rows * (8 << 20) / max(batch.nbytes, 8 << 20)))
             for start in range(0, batch.num_rows, step):
@@ -69,4 +82,9 @@ def map_batches(df: DataFrame, schema: str | StructType, function: Callable[[dic
                 ]
                 yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from applied(batches)
+        release_memory()
+
     return df.mapInArrow(run, returned)

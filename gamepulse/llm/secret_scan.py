@@ -294,8 +294,8 @@ def mask_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with every credential in its texts masked; missing texts stay missing."""
     sent = docs.sparkSession.sparkContext.broadcast(learn_scanner(docs, text_col))
 
-    @F.pandas_udf("string")
-    def masked(texts):
-        return texts.map(sent.value.masked, na_action="ignore")
+    def mask(batch: dict) -> dict:
+        texts = batch[text_col].to_pylist()
+        return batch | {text_col: [x if x is None else sent.value.masked(x) for x in texts]}
 
-    return docs.withColumn(text_col, masked(F.col(text_col)))
+    return map_batches(docs, docs.schema, mask)

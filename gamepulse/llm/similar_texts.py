@@ -34,7 +34,8 @@ from gamepulse.llm.common import map_batches, stored, table, utf8
 CELLS, FILTER_BITS = 1 << 22, 1 << 25
 #: Bits of a set's sketch.
 SKETCH_BITS = 512
-REMEMBERED = 500_000
+#: Words whose hashes a task remembers. More of them save hardly any time.
+REMEMBERED = 100_000
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
 
 
@@ -69,6 +70,16 @@ def shingles(text: bytes, n: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(out)
 
 
+def count_cells(cells: np.ndarray, found: np.ndarray) -> None:
+    """Add the n-grams ``found`` to the counts in ``cells``, which stop at 65535.
+
+    Only the cells of these n-grams are touched: numbers for all cells would take
+    many times the memory of the table itself.
+    """
+    places, times = np.unique((found & np.uint64(len(cells) - 1)).astype(np.int64), return_counts=True)
+    cells[places] = np.minimum(cells[places] + times, 65535)
+
+
 def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:
     """About how many texts hold an n-gram, by the last bits of its hash.
 
@@ -81,8 +92,7 @@ def ngram_frequencies(texts: DataFrame, n: int) -> np.ndarray:
         for batch in batches:
             for start in range(0, batch.num_rows, 2000):
                 found = [shingles(x.as_py(), n, hashes) for x in batch["text"].slice(start, 2000)]
-                more = np.bincount((np.concatenate(found) & np.uint64(CELLS - 1)).astype(np.int64), minlength=CELLS)
-                cells = np.minimum(cells + more, 65535).astype(np.uint16)
+                count_cells(cells, np.concatenate(found))
         if cells.any():
             yield pa.RecordBatch.from_pydict({"data": [cells.tobytes()]})
 
